@@ -152,3 +152,32 @@ def history_integrity(history: DataFrame) -> DataFrame:
         "inverted_versions",
     )
     return out.where("open_versions > 1 OR overlapping_pairs > 0 OR inverted_versions > 0")
+
+
+# Reference SQL (DuckDB) for the history checks; the tests compare with it.
+OPEN_HISTORY_VERSIONS_SQL = """
+SELECT line_item_id, item_status, shipping_carrier, fulfillment_center, return_reason,
+  valid_from AS state_started_at
+FROM line_item_history WHERE valid_to IS NULL
+"""
+
+HISTORY_INTEGRITY_SQL = """
+WITH s AS (
+  SELECT line_item_id,
+    count(*) FILTER (WHERE valid_to IS NULL) AS open_versions,
+    count(*) FILTER (WHERE valid_to < valid_from) AS inverted_versions
+  FROM line_item_history GROUP BY line_item_id
+), iv AS (
+  SELECT row_number() OVER () AS rid, line_item_id, valid_from, valid_to FROM line_item_history
+  WHERE valid_to IS NULL OR valid_to > valid_from
+), p AS (
+  SELECT a.line_item_id, count(*) AS overlapping_pairs
+  FROM iv a JOIN iv b ON a.line_item_id = b.line_item_id AND a.rid < b.rid
+   AND a.valid_from < coalesce(b.valid_to, TIMESTAMP '9999-12-31')
+   AND b.valid_from < coalesce(a.valid_to, TIMESTAMP '9999-12-31')
+  GROUP BY a.line_item_id
+)
+SELECT s.line_item_id, open_versions, coalesce(overlapping_pairs, 0) AS overlapping_pairs, inverted_versions
+FROM s LEFT JOIN p USING (line_item_id)
+WHERE open_versions > 1 OR coalesce(overlapping_pairs, 0) > 0 OR inverted_versions > 0
+"""

@@ -204,3 +204,64 @@ def gate_replay(raw: DataFrame, ts: str = "order_timestamp", loaded: str = "_ing
         .select("run_date", "ingestion_date", "daily_order_count", "moving_average_7d",
                 out_of_band(low=low, high=high).alias("out_of_band"))
     )
+
+
+# Reference SQL (DuckDB, tables as views by name) stating what the volume
+# queries return; the tests compare the operators with it.
+ORDER_DATE_SQL = "CAST(substr(replace(order_timestamp, ' ', 'T'), 1, 10) AS DATE)"
+
+DAILY_ORDER_COUNTS_SQL = f"""
+SELECT {ORDER_DATE_SQL} AS order_date, count(order_id) AS order_count
+FROM raw_orders GROUP BY 1
+"""
+
+DAILY_VOLUME_SQL = f"""
+WITH c AS (
+  SELECT {ORDER_DATE_SQL} AS ingestion_date, count(order_id) AS daily_order_count
+  FROM raw_orders GROUP BY 1
+)
+SELECT ingestion_date, daily_order_count,
+  CAST(round(avg(CAST(daily_order_count AS DECIMAL(20,0))) OVER (
+    ORDER BY ingestion_date ASC NULLS LAST ROWS BETWEEN 6 PRECEDING AND CURRENT ROW), 2) AS DECIMAL(23,2))
+    AS moving_average_7d
+FROM c
+"""
+
+LOAD_VOLUME_SQL = """
+WITH c AS (
+  SELECT CAST(_ingestion_timestamp AS DATE) AS load_date, count(*) AS load_row_count
+  FROM raw_orders GROUP BY 1
+)
+SELECT load_date, load_row_count,
+  avg(load_row_count) OVER (ORDER BY load_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS trailing_mean_7
+FROM c
+"""
+
+LATEST_VOLUME_DAY_SQL = f"""
+SELECT * FROM ({DAILY_VOLUME_SQL}) v ORDER BY ingestion_date DESC NULLS FIRST LIMIT 1
+"""
+
+VOLUME_GATE_SQL = f"""
+SELECT * FROM ({LATEST_VOLUME_DAY_SQL}) l
+WHERE daily_order_count < moving_average_7d * 0.5 OR daily_order_count > moving_average_7d * 2.0
+"""
+
+VOLUME_ANOMALY_DAYS_SQL = f"""
+SELECT * FROM ({DAILY_VOLUME_SQL}) v
+WHERE daily_order_count < moving_average_7d * 0.5 OR daily_order_count > moving_average_7d * 2.0
+"""
+
+LATE_ARRIVALS_SQL = f"""
+WITH r AS (
+  SELECT {ORDER_DATE_SQL} AS order_date, CAST(_ingestion_timestamp AS DATE) AS load_date FROM raw_orders
+)
+SELECT order_date, count(*) AS total_rows,
+  count(*) FILTER (WHERE load_date > order_date) AS late_rows,
+  CAST(max(date_diff('day', order_date, load_date)) FILTER (WHERE load_date > order_date) AS INTEGER) AS max_lag_days
+FROM r GROUP BY order_date
+"""
+
+ORDER_TIME_DATES_SQL = f"""
+SELECT DISTINCT order_timestamp, {ORDER_DATE_SQL} AS order_date
+FROM raw_orders WHERE order_timestamp IS NOT NULL
+"""

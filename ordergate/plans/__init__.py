@@ -1 +1 @@
-"""End-to-end jobs: gated ingest, nightly chain, and table-folder entry points."""
+"""Whole jobs: operators wired to tables in a folder."""
