@@ -12,6 +12,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordergate.operators import contract
 from ordergate.operators import history as hist
 from ordergate.operators import shred, transitions, volume
 from ordergate.sources.tables import TableStore, read_table, table_scan, work_dir
@@ -192,3 +193,60 @@ def key_lookup(spark: SparkSession, folder: str) -> DataFrame:
 def item_audit_trail(spark: SparkSession, folder: str) -> DataFrame:
     h = _history(spark, folder)
     return transitions.item_audit_trail(h, transitions.busiest_key(h))
+
+
+# --- contract -----------------------------------------------------------------
+
+def _payloads(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "order_payloads")
+
+
+def _rules(spark: SparkSession, folder: str) -> list[tuple[str, str, str]]:
+    return contract.load_rules(read_table(spark, folder, "contract_rules"))
+
+
+def contract_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return contract.contract_violations(_payloads(spark, folder), _rules(spark, folder))
+
+
+def contract_types(spark: SparkSession, folder: str) -> DataFrame:
+    return contract_violations(spark, folder).where(contract.violations_by(rule="type"))
+
+
+def contract_required(spark: SparkSession, folder: str) -> DataFrame:
+    return contract_violations(spark, folder).where(contract.violations_by(rule="required"))
+
+
+def contract_nullable(spark: SparkSession, folder: str) -> DataFrame:
+    return contract.nullable_violations(_payloads(spark, folder), _rules(spark, folder))
+
+
+def contract_nested_object(spark: SparkSession, folder: str) -> DataFrame:
+    v = contract_violations(spark, folder)
+    return v.where(contract.violations_by(exact_path="$.shipping_address")
+                   | contract.violations_by(path_prefix="$.shipping_address."))
+
+
+def contract_array_items(spark: SparkSession, folder: str) -> DataFrame:
+    return contract_violations(spark, folder).where(contract.violations_by(path_prefix="$.line_items["))
+
+
+def contract_min_items(spark: SparkSession, folder: str) -> DataFrame:
+    return contract_violations(spark, folder).where(contract.violations_by(rule="minItems"))
+
+
+def contract_datetime_format(spark: SparkSession, folder: str) -> DataFrame:
+    return contract.datetime_format_violations(_payloads(spark, folder))
+
+
+def contract_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-file verdicts; ``contract.enforce_gate`` raises on the same report."""
+    return contract.gate_report(_payloads(spark, folder), _rules(spark, folder))
+
+
+def contract_violation_report(spark: SparkSession, folder: str) -> DataFrame:
+    return contract.violation_report(contract_violations(spark, folder))
+
+
+def json_batch_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return contract.batch_scan(_payloads(spark, folder))
