@@ -7,7 +7,7 @@ cannot tell a missing key from an explicit null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Closing element appended after a document before parsing.  The parser stops
@@ -15,17 +15,21 @@ from pyspark.sql import functions as F
 # document is parsed as the first element of a two-element array: any text
 # after the document's value, a second value or a truncation changes the
 # array and is caught.
-_SENTINEL = "\u0001ordergate-end-of-document\u0001"
+_SENTINEL = "~ordergate:end-of-document:7f3a9c~"
 
 
-def parse_document(text: Column | str) -> Column:
-    """The document as a variant when the text is exactly one JSON value, else null.
+def wrap_document(text: Column | str) -> Column:
+    """The document parsed as the first element of ``[doc, sentinel]`` (null if that fails)."""
+    col = F.col(text) if isinstance(text, str) else text
+    return F.try_parse_json(F.concat(F.lit("["), col, F.lit('\n,"' + _SENTINEL + '"]')))
 
-    White space around the value is allowed; trailing text, a second value,
-    truncation, ``NaN`` and duplicate keys give null.
+
+def unwrap_document(wrapped: Column) -> Column:
+    """The document from ``wrap_document`` output when it was exactly one JSON value.
+
+    ``wrapped`` should be a column computed once (a staged projection), since
+    it is referenced several times here.
     """
-    col = F.col(text) if isinstance(text, str) else text
-    wrapped = F.try_parse_json(F.concat(F.lit("["), col, F.lit('\n,"' + _SENTINEL + '"]')))
     whole = (
         wrapped.isNotNull()
         & (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_SENTINEL))
@@ -34,6 +38,20 @@ def parse_document(text: Column | str) -> Column:
     return F.when(whole, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
+def parse_document(text: Column | str) -> Column:
+    """The document as a variant when the text is exactly one JSON value, else null.
+
+    White space around the value is allowed; trailing text, a second value,
+    truncation, ``NaN`` and duplicate keys give null.
+    """
+    return unwrap_document(wrap_document(text))
+
+
+def with_document(df: DataFrame, text: str = "doc", out: str = "_v") -> DataFrame:
+    """Add the parsed document as ``out``, parsing each text once."""
+    return df.withColumn("_w", wrap_document(text)).withColumn(out, unwrap_document(F.col("_w"))).drop("_w")
+
+
 def json_path(path: str, key: str) -> str:
     """Variant path of ``key`` under ``path``, quoting the key."""
     escaped = key.replace("\\", "\\\\").replace("'", "\\'")
@@ -45,33 +63,35 @@ def member(value: Column, key: str) -> Column:
     return F.try_variant_get(value, json_path("$", key), "variant")
 
 
-def kind(value: Column) -> Column:
-    """JSON kind of a variant: object, array, string, boolean, integer, fraction or null.
+def kind_from_schema(schema: Column, value: Column) -> Column:
+    """JSON kind from a value's ``schema_of_variant`` text (computed once, beforehand).
 
-    ``integer`` is a number with zero fraction, whatever way it was written
-    (``2`` and ``2.0``); ``fraction`` is any other number.  A missing value
-    (SQL null) has no kind.
+    Kinds: object, array, string, boolean, integer (a number with zero
+    fraction, however written: ``2`` and ``2.0``), fraction (any other number)
+    and null.  A missing value (SQL null) has no kind.
     """
-    schema = F.schema_of_variant(value)
-    head = F.regexp_extract(schema, r"^([A-Z]+)", 1)
     as_double = F.try_variant_get(value, "$", "double")
-    integral_double = as_double.isNotNull() & (as_double == F.floor(as_double)) & ~F.isnan(as_double)
     return (
-        F.when(value.isNull(), F.lit(None).cast("string"))
-        .when(F.is_variant_null(value), F.lit("null"))
-        .when(head == "OBJECT", F.lit("object"))
-        .when(head == "ARRAY", F.lit("array"))
-        .when(head == "STRING", F.lit("string"))
-        .when(head == "BOOLEAN", F.lit("boolean"))
-        .when(head.isin("TINYINT", "SMALLINT", "INT", "BIGINT"), F.lit("integer"))
-        .when(schema.rlike(r"^DECIMAL\(\d+,0\)$"), F.lit("integer"))
-        .when(head == "DECIMAL", F.lit("fraction"))
-        .when(head.isin("DOUBLE", "FLOAT") & integral_double, F.lit("integer"))
-        .when(head.isin("DOUBLE", "FLOAT"), F.lit("fraction"))
-        .otherwise(F.lower(head))
+        F.when(schema.isNull(), F.lit(None).cast("string"))
+        .when(schema == "VOID", F.lit("null"))
+        .when(schema.startswith("OBJECT"), F.lit("object"))
+        .when(schema.startswith("ARRAY"), F.lit("array"))
+        .when(schema == "STRING", F.lit("string"))
+        .when(schema == "BOOLEAN", F.lit("boolean"))
+        .when(schema.isin("TINYINT", "SMALLINT", "INT", "BIGINT"), F.lit("integer"))
+        .when(schema.startswith("DECIMAL") & schema.endswith(",0)"), F.lit("integer"))
+        .when(schema.startswith("DECIMAL"), F.lit("fraction"))
+        .when(schema.isin("DOUBLE", "FLOAT") & (as_double == F.floor(as_double)), F.lit("integer"))
+        .when(schema.isin("DOUBLE", "FLOAT"), F.lit("fraction"))
+        .otherwise(F.lower(schema))
     )
 
 
+def kind(value: Column) -> Column:
+    """JSON kind of a variant (see ``kind_from_schema``); stage the value first when reused."""
+    return kind_from_schema(F.schema_of_variant(value), value)
+
+
 def matches_type(k: Column, type_names: list[str]) -> Column:
     """Whether a kind satisfies any of the contract's type names."""
     allowed = set()

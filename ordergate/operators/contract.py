@@ -17,7 +17,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordergate.functions.kinds import kind, matches_type, member, parse_document
+from ordergate.functions.kinds import (
+    json_path, kind_from_schema, matches_type, member, unwrap_document, with_document, wrap_document,
+)
 
 KEYWORDS = {"type", "required", "minItems", "format"}
 
@@ -109,55 +111,159 @@ def rfc3339_invalid(text: Column) -> Column:
     return ~(shape & wall.isNotNull() & offset_ok)
 
 
-def _check(node: Node, value: Column, path: Column, check_formats: bool) -> Column:
-    """``array<struct<path,rule>>`` of violations of ``node`` by ``value`` at ``path``."""
-    parts: list[Column] = []
-    k = kind(value)
-    present = value.isNotNull()
-    if node.types is not None:
-        parts.append(F.array(F.when(present & ~matches_type(k, node.types), _v(path, "type", k == "null"))))
-    is_object = k == "object"
-    is_array = k == "array"
-    for key in node.required:
-        missing = is_object & member(value, key).isNull()
-        parts.append(F.array(F.when(missing, _v(F.concat(path, F.lit("." + key)), "required"))))
-    if node.min_items is not None:
-        size = F.array_size(F.try_variant_get(value, "$", "array<variant>"))
-        parts.append(F.array(F.when(is_array & (size < node.min_items), _v(path, "minItems"))))
-    if check_formats:
-        for fmt in node.formats:
-            if fmt != "date-time":
-                raise ContractError(f"unsupported format {fmt!r}")
-            text = F.try_variant_get(value, "$", "string")
-            parts.append(F.array(F.when((k == "string") & rfc3339_invalid(text), _v(path, "format"))))
-    for key, child in node.children.items():
-        sub = _check(child, member(value, key), F.concat(path, F.lit("." + key)), check_formats)
-        parts.append(F.when(is_object, sub).otherwise(F.array().cast(f"array<{VIOLATION}>")))
-    if node.items is not None:
-        elements = F.try_variant_get(value, "$", "array<variant>")
-        sub = F.flatten(F.transform(
-            elements,
-            lambda e, i: _check(node.items, e, F.concat(path, F.lit("["), i.cast("string"), F.lit("]")), check_formats),
-        ))
-        parts.append(F.when(is_array, sub).otherwise(F.array().cast(f"array<{VIOLATION}>")))
-    if not parts:
-        return F.array().cast(f"array<{VIOLATION}>")
-    combined = F.concat(*[p.cast(f"array<{VIOLATION}>") for p in parts])
-    return F.filter(combined, lambda x: x.isNotNull())
-
-
-def violations_column(rules: list[tuple[str, str, str]], doc: Column, check_formats: bool = False) -> Column:
-    """Per document, every violation; an unparseable document gives only ``('$', 'parse')``."""
-    tree = build_tree(rules)
-    v = parse_document(doc)
-    return F.when(v.isNull(), F.array(_v(F.lit("$"), "parse"))).otherwise(
-        _check(tree, v, F.lit("$"), check_formats)
-    )
+def _path_text(steps: list[str]) -> str:
+    return "$" + "".join("." + k for k in steps)
+
+
+def _variant_path(steps: list[str]) -> str:
+    path = "$"
+    for k in steps:
+        path = json_path(path, k)
+    return path
+
+
+def let(value: Column, body) -> Column:
+    """Bind ``value`` once and evaluate ``body(bound)``.
+
+    Spark inlines projections into their consumers, which would repeat an
+    expensive expression (a JSON parse) at every reference.  A lambda over a
+    one-element array evaluates its argument once and hands the body a cheap
+    variable instead.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+class CompiledContract:
+    """The contract tree turned into staged projections over a documents table.
+
+    Each stage is its own projection, so an expensive value -- the parse, a
+    path lookup, a ``schema_of_variant`` -- is computed once per document (or
+    per array element) and later stages only read columns and struct fields.
+    """
+
+    def __init__(self, rules: list[tuple[str, str, str]], check_formats: bool = False):
+        self.tree = build_tree(rules)
+        self.check_formats = check_formats
+        self.nodes: list[tuple[list[str], Node]] = []
+        self.items: list[tuple[int, Node, list[tuple[list[str], Node]]]] = []
+        self._collect(self.tree, [])
+
+    @staticmethod
+    def _complete(node: Node) -> None:
+        for key in node.required:
+            node.children.setdefault(key, Node())
+
+    def _collect(self, node: Node, steps: list[str]) -> None:
+        self._complete(node)
+        idx = len(self.nodes)
+        self.nodes.append((steps, node))
+        for key, child in node.children.items():
+            self._collect(child, steps + [key])
+        if node.items is not None:
+            inner: list[tuple[list[str], Node]] = []
+            self._collect_element(node.items, [], inner)
+            self.items.append((idx, node.items, inner))
+
+    def _collect_element(self, node: Node, steps: list[str], out: list) -> None:
+        self._complete(node)
+        if node.items is not None:
+            raise ContractError("arrays nested inside array elements are not supported")
+        out.append((steps, node))
+        for key, child in node.children.items():
+            self._collect_element(child, steps + [key], out)
+
+    # -- per-node rules, shared by document-level and element-level nodes --
+    def _rules_for(self, node: Node, path: Column, value: Column, k: Column, child_value) -> list[Column]:
+        parts = []
+        if node.types is not None:
+            parts.append(F.when(value.isNotNull() & ~matches_type(k, node.types), _v(path, "type", k == "null")))
+        for key in node.required:
+            parts.append(F.when((k == "object") & child_value(key).isNull(),
+                                _v(F.concat(path, F.lit("." + key)), "required")))
+        if node.min_items is not None:
+            size = F.array_size(F.try_variant_get(value, "$", "array<variant>"))
+            parts.append(F.when((k == "array") & (size < node.min_items), _v(path, "minItems")))
+        if self.check_formats:
+            for fmt in node.formats:
+                if fmt != "date-time":
+                    raise ContractError(f"unsupported format {fmt!r}")
+                text = F.try_variant_get(value, "$", "string")
+                parts.append(F.when((k == "string") & rfc3339_invalid(text), _v(path, "format")))
+        return parts
+
+    def _node_rules(self, nodes, path_of, value_of) -> Column:
+        """Violations of a list of nodes whose values come from ``value_of(steps)``.
+
+        Values, their schemas and their kinds are each bound once with ``let``.
+        """
+        n = len(nodes)
+        index = {tuple(steps): i for i, (steps, _) in enumerate(nodes)}
+        values = F.struct(*[value_of(steps).alias(f"x{i}") for i, (steps, _) in enumerate(nodes)])
+
+        def with_kinds(x):
+            kinds = F.struct(*[kind_from_schema(F.schema_of_variant(x[f"x{i}"]), x[f"x{i}"]).alias(f"k{i}")
+                               for i in range(n)])
+
+            def rules(k):
+                parts = []
+                for i, (steps, node) in enumerate(nodes):
+                    parts.extend(self._rules_for(
+                        node, path_of(steps), x[f"x{i}"], k[f"k{i}"],
+                        lambda key, steps=steps: x[f"x{index[tuple(steps + [key])]}"],
+                    ))
+                return F.array(*parts) if parts else F.array().cast(f"array<{VIOLATION}>")
+
+            return let(kinds, rules)
+
+        return let(values, with_kinds)
+
+    def _document_rules(self, v: Column) -> Column:
+        arrays = [self._node_rules(self.nodes, lambda steps: F.lit(_path_text(steps)),
+                                   lambda steps: v if not steps else F.try_variant_get(v, _variant_path(steps), "variant"))]
+        for parent, _, inner in self.items:
+            base = _path_text(self.nodes[parent][0])
+            parent_steps = self.nodes[parent][0]
+            parent_value = v if not parent_steps else F.try_variant_get(v, _variant_path(parent_steps), "variant")
+            elements = F.try_variant_get(parent_value, "$", "array<variant>")
+
+            def per_element(e, pos, inner=inner, base=base):
+                prefix = F.concat(F.lit(base + "["), pos.cast("string"), F.lit("]"))
+                return self._node_rules(
+                    inner, lambda steps: F.concat(prefix, F.lit("".join("." + s for s in steps))),
+                    lambda steps: e if not steps else F.try_variant_get(e, _variant_path(steps), "variant"),
+                )
+
+            arrays.append(F.coalesce(F.flatten(F.transform(elements, _two_args(per_element))),
+                                     F.array().cast(f"array<{VIOLATION}>")))
+        combined = F.concat(*[a.cast(f"array<{VIOLATION}>") for a in arrays])
+        return F.filter(combined, lambda x: x.isNotNull())
+
+    def column(self, text: Column) -> Column:
+        """Per document, ``array<struct<path, rule, null_value>>`` of every violation.
+
+        A text that is not exactly one JSON value gives only ``('$', 'parse')``.
+        The whole check is one expression: the document is parsed once, and no
+        shuffle or Python is involved.
+        """
+        return let(wrap_document(text), lambda w: let(unwrap_document(w), lambda v: F.when(
+            v.isNull(), F.array(_v(F.lit("$"), "parse")).cast(f"array<{VIOLATION}>")
+        ).otherwise(self._document_rules(v))))
+
+    def violations(self, docs: DataFrame, text: str = "doc", out: str = "violations") -> DataFrame:
+        """``docs`` plus ``out``, the violations of each document."""
+        return docs.withColumn(out, self.column(F.col(text)))
+
+
+def _two_args(fn):
+    def call(e, pos):
+        return fn(e, pos)
+    return call
 
 
 def violation_rows(payloads: DataFrame, rules: list[tuple[str, str, str]], check_formats: bool = False) -> DataFrame:
     """``payload_id, path, rule, null_value`` for every violation."""
-    return payloads.select("payload_id", F.inline(violations_column(rules, F.col("doc"), check_formats)))
+    checked = CompiledContract(rules, check_formats).violations(payloads.select("payload_id", "doc"))
+    return checked.select("payload_id", F.inline("violations"))
 
 
 def contract_violations(payloads: DataFrame, rules: list[tuple[str, str, str]], check_formats: bool = False) -> DataFrame:
@@ -188,12 +294,12 @@ def nullable_violations(payloads: DataFrame, rules: list[tuple[str, str, str]])
 
 def datetime_format_violations(payloads: DataFrame, path_key: str = "order_timestamp") -> DataFrame:
     """Documents whose order time is a string but not an RFC 3339 date-time."""
-    v = parse_document(F.col("doc"))
-    value = member(v, path_key)
-    text = F.try_variant_get(value, "$", "string")
+    df = with_document(payloads.select("payload_id", "doc"), "doc", "_v")
+    df = df.select("payload_id", member(F.col("_v"), path_key).alias("_x"))
+    text = F.try_variant_get(F.col("_x"), "$", "string")
     return (
-        payloads.select("payload_id", kind(value).alias("k"), text.alias(path_key))
-        .where((F.col("k") == "string") & rfc3339_invalid(F.col(path_key)))
+        df.select("payload_id", (F.schema_of_variant("_x") == "STRING").alias("_str"), text.alias(path_key))
+        .where(F.col("_str") & rfc3339_invalid(F.col(path_key)))
         .select("payload_id", path_key)
     )
 
@@ -204,9 +310,9 @@ def gate_report(payloads: DataFrame, rules: list[tuple[str, str, str]], check_fo
     Each document is judged in place (one scan); only a per-file count is
     shuffled, after a map-side partial aggregate.
     """
-    bad = F.size(violations_column(rules, F.col("doc"), check_formats)) > 0
+    checked = CompiledContract(rules, check_formats).violations(payloads.select("batch_file", "doc"))
     return (
-        payloads.select("batch_file", bad.alias("bad"))
+        checked.select("batch_file", (F.size("violations") > 0).alias("bad"))
         .groupBy("batch_file")
         .agg(F.count(F.lit(1)).alias("document_count"),
              F.count(F.when(F.col("bad"), 1)).alias("invalid_document_count"))
@@ -235,10 +341,11 @@ def violation_report(violations: DataFrame) -> DataFrame:
 def batch_scan(payloads: DataFrame) -> DataFrame:
     """Every inbound document with its file and position, whether it parses as one
     JSON object, and its number of distinct top-level keys (null when not)."""
-    v = parse_document(F.col("doc"))
-    keys = F.try_variant_get(v, "$", "map<string,variant>")
-    return payloads.select(
+    df = with_document(payloads.select("payload_id", "batch_file", "doc_index", "doc"), "doc", "_v")
+    keys = F.try_variant_get(F.col("_v"), "$", "map<string,variant>")
+    df = df.select("payload_id", "batch_file", "doc_index", keys.alias("_m"))
+    return df.select(
         "payload_id", "batch_file", "doc_index",
-        keys.isNotNull().alias("parsed"),
-        F.size(keys).cast("int").alias("top_level_keys"),
-    ).withColumn("top_level_keys", F.when(F.col("parsed"), F.col("top_level_keys")))
+        F.col("_m").isNotNull().alias("parsed"),
+        F.when(F.col("_m").isNotNull(), F.size("_m")).cast("int").alias("top_level_keys"),
+    )
