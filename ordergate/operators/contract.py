@@ -146,6 +146,7 @@ class CompiledContract:
         self.check_formats = check_formats
         self.nodes: list[tuple[list[str], Node]] = []
         self.items: list[tuple[int, Node, list[tuple[list[str], Node]]]] = []
+        self._columns: dict[str, Column] = {}
         self._collect(self.tree, [])
 
     @staticmethod
@@ -251,7 +252,9 @@ class CompiledContract:
 
     def violations(self, docs: DataFrame, text: str = "doc", out: str = "violations") -> DataFrame:
         """``docs`` plus ``out``, the violations of each document."""
-        return docs.withColumn(out, self.column(F.col(text)))
+        if text not in self._columns:
+            self._columns[text] = self.column(F.col(text))
+        return docs.withColumn(out, self._columns[text])
 
 
 def _two_args(fn):
@@ -260,9 +263,20 @@ def _two_args(fn):
     return call
 
 
+_COMPILED: dict = {}
+
+
+def compiled(rules: list[tuple[str, str, str]], check_formats: bool = False) -> CompiledContract:
+    """The compiled contract for these rules, built once per process."""
+    key = (tuple(rules), check_formats)
+    if key not in _COMPILED:
+        _COMPILED[key] = CompiledContract(rules, check_formats)
+    return _COMPILED[key]
+
+
 def violation_rows(payloads: DataFrame, rules: list[tuple[str, str, str]], check_formats: bool = False) -> DataFrame:
     """``payload_id, path, rule, null_value`` for every violation."""
-    checked = CompiledContract(rules, check_formats).violations(payloads.select("payload_id", "doc"))
+    checked = compiled(rules, check_formats).violations(payloads.select("payload_id", "doc"))
     return checked.select("payload_id", F.inline("violations"))
 
 
@@ -310,7 +324,7 @@ def gate_report(payloads: DataFrame, rules: list[tuple[str, str, str]], check_fo
     Each document is judged in place (one scan); only a per-file count is
     shuffled, after a map-side partial aggregate.
     """
-    checked = CompiledContract(rules, check_formats).violations(payloads.select("batch_file", "doc"))
+    checked = compiled(rules, check_formats).violations(payloads.select("batch_file", "doc"))
     return (
         checked.select("batch_file", (F.size("violations") > 0).alias("bad"))
         .groupBy("batch_file")

@@ -9,22 +9,32 @@ and return what they wrote, read back.
 from __future__ import annotations
 
 import hashlib
+import os
+import uuid
+
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ordergate.operators import contract
+from ordergate.operators import contract, drift
 from ordergate.operators import history as hist
 from ordergate.operators import shred, transitions, volume
-from ordergate.sources.tables import TableStore, read_table, table_scan, work_dir
+from ordergate.plans import ingest
+from ordergate.sources.tables import TableStore, ensure_raw_table as _ensure_raw_table
+from ordergate.sources.tables import ingestion_stamp as _ingestion_stamp
+from ordergate.sources.tables import read_table, table_scan, work_dir
+
+log = logging.getLogger(__name__)
 
 # Run time of the next history run over the stored history.
 NEXT_HISTORY_RUN = "2026-07-01 02:00:00"
 
 
 def store_for(spark: SparkSession, folder: str) -> TableStore:
-    """The table store this folder's jobs write to, under the shared work folder."""
+    """A fresh table store for one run over this folder, under the shared work folder."""
     tag = hashlib.sha1(folder.encode("utf-8")).hexdigest()[:12]
-    return TableStore(spark, f"{work_dir(spark).rstrip('/')}/ordergate/{tag}")
+    return TableStore(spark, f"{work_dir(spark).rstrip('/')}/ordergate/{tag}/run-{uuid.uuid4().hex}")
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -250,3 +260,85 @@ def contract_violation_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def json_batch_scan(spark: SparkSession, folder: str) -> DataFrame:
     return contract.batch_scan(_payloads(spark, folder))
+
+
+# --- drift and loading ------------------------------------------------------------
+
+def _raw_types(spark: SparkSession, folder: str) -> dict[str, str]:
+    return {f.name: f.dataType.simpleString() for f in _raw(spark, folder).schema.fields}
+
+
+def _loadable(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents of batch files whose every document passes the contract."""
+    payloads = _payloads(spark, folder)
+    passing = contract.gate_report(payloads, _rules(spark, folder)).where("passes").select("batch_file")
+    return payloads.join(passing, "batch_file", "left_semi")
+
+
+def drift_detect(spark: SparkSession, folder: str) -> DataFrame:
+    values = drift.top_level_values(_loadable(spark, folder))
+    return drift.new_columns(values, list(_raw_types(spark, folder)))
+
+
+def drift_infer_types(spark: SparkSession, folder: str) -> DataFrame:
+    values = drift.top_level_values(_loadable(spark, folder))
+    return drift.infer_types(values, drift.new_columns(values, list(_raw_types(spark, folder))))
+
+
+def drift_evolve(spark: SparkSession, folder: str) -> DataFrame:
+    """Widen a run's raw table with the new columns and return its schema as rows."""
+    store = store_for(spark, folder)
+    _ensure_raw_table(store, ingest.RAW, existing=os.path.join(folder, "raw_orders.parquet"))
+    added = [(r["column_name"], r["data_type"])
+             for r in drift_infer_types(spark, folder).orderBy("column_name").collect()]
+    store.add_columns(ingest.RAW, added)
+    for name, type_name in added:
+        log.info("added column %s %s to %s", name, type_name, ingest.RAW)
+    return drift.evolved_schema(spark, store.schema(ingest.RAW), [])
+
+
+def drift_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    return drift.name_collisions(drift.top_level_values(_payloads(spark, folder)))
+
+
+def lossy_values(spark: SparkSession, folder: str) -> DataFrame:
+    values = drift.top_level_values(_payloads(spark, folder))
+    return drift.lossy_values(values, _raw_types(spark, folder))
+
+
+def ensure_raw_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Register the landing table in a run's store (twice: the second call changes nothing)."""
+    store = store_for(spark, folder)
+    existing = os.path.join(folder, "raw_orders.parquet")
+    _ensure_raw_table(store, ingest.RAW, existing=existing)
+    table = _ensure_raw_table(store, ingest.RAW, existing=existing)
+    return table.select("_ingestion_timestamp", "event_id", "order_id", "customer_id", "order_timestamp", "line_items")
+
+
+def ingestion_stamp(spark: SparkSession, folder: str) -> DataFrame:
+    from ordergate.functions.kinds import with_document
+    docs = with_document(_payloads(spark, folder).select("payload_id", "doc"), "doc", "_v")
+    objects = docs.where(F.try_variant_get(F.col("_v"), "$", "map<string,variant>").isNotNull())
+    return _ingestion_stamp(objects.select("payload_id")).select("payload_id", "_ingestion_timestamp")
+
+
+def _ingest(spark: SparkSession, folder: str, check_volume: bool) -> tuple[ingest.IngestResult, TableStore]:
+    store = store_for(spark, folder)
+    result = ingest.gated_ingest(spark, store, _payloads(spark, folder), _rules(spark, folder),
+                                 existing_raw=os.path.join(folder, "raw_orders.parquet"), check_volume=check_volume)
+    return result, store
+
+
+def gated_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the inbound files into a run's copy of the raw table; per-file outcomes."""
+    result, _ = _ingest(spark, folder, check_volume=True)
+    return result.outcomes
+
+
+def append_by_name(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows the gated load appends, in the raw table's original sixteen columns."""
+    result, _ = _ingest(spark, folder, check_volume=False)
+    base = [f.name for f in _raw(spark, folder).schema.fields]
+    if result.appended is None:
+        return _raw(spark, folder).limit(0)
+    return result.appended.select(*base)

@@ -1,13 +1,13 @@
 """Table access: scans, the landing table, appends and whole-table replacement.
 
 Tables are Parquet folders.  A folder path is always an argument; nothing here
-names a fixed location.  Writes go to a fresh folder and are published by
-replacing a small pointer file, so a reader sees either the old or the new
-content, never a mix, and a failed run leaves the previous version readable.
+names a fixed location.  Writes go to fresh folders and are published by
+replacing a small pointer file (see ``TableStore``).
 """
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 
@@ -89,12 +89,16 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
 
 
 class TableStore:
-    """Versioned Parquet tables under one root folder.
-
-    ``<root>/<name>/v-<id>/`` holds one complete version; ``<root>/<name>/CURRENT``
-    names the version readers use.  ``replace`` writes a whole new version first
-    and only then moves the pointer, so replacing is all-or-nothing.  ``append``
-    adds files to the current version without rewriting earlier ones.
+    """Parquet tables under one root folder, each described by a manifest.
+
+    A table is a schema plus a list of Parquet folders ("parts").  The manifest
+    is a small JSON file; ``<root>/<name>/CURRENT`` names the manifest readers
+    use, so every change -- replace, append, add columns -- is published by
+    writing the data first and moving that pointer last.  A failed run leaves
+    the previous version readable, and readers never see old and new rows
+    mixed.  Adding columns only widens the schema: Parquet reads a missing
+    column as null, so no existing file is rewritten.  An existing folder can be
+    registered as a table without copying it.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -104,56 +108,83 @@ class TableStore:
     def _pointer(self, name: str) -> str:
         return f"{self.root}/{name}/CURRENT"
 
-    def current_path(self, name: str) -> str | None:
-        version = _read_text(self.spark, self._pointer(name))
-        return None if version is None else f"{self.root}/{name}/{version}"
+    def manifest(self, name: str) -> dict | None:
+        current = _read_text(self.spark, self._pointer(name))
+        if current is None:
+            return None
+        return json.loads(_read_text(self.spark, f"{self.root}/{name}/{current}"))
+
+    def _publish(self, name: str, schema: StructType, parts: list[str]) -> None:
+        manifest_name = f"manifest-{uuid.uuid4().hex}.json"
+        _write_text(self.spark, f"{self.root}/{name}/{manifest_name}",
+                    json.dumps({"schema": schema.jsonValue(), "parts": parts}))
+        _write_text(self.spark, self._pointer(name), manifest_name)
 
     def exists(self, name: str) -> bool:
-        return self.current_path(name) is not None
+        return self.manifest(name) is not None
 
-    def read(self, name: str) -> DataFrame:
-        path = self.current_path(name)
-        if path is None:
+    def schema(self, name: str) -> StructType:
+        m = self.manifest(name)
+        if m is None:
             raise FileNotFoundError(f"table {name!r} does not exist under {self.root}")
-        return self.spark.read.parquet(path)
+        return StructType.fromJson(m["schema"])
 
-    def schema(self, name: str) -> StructType:
-        return self.read(name).schema
+    def parts(self, name: str) -> list[str]:
+        m = self.manifest(name)
+        return [] if m is None else list(m["parts"])
+
+    def read(self, name: str) -> DataFrame:
+        schema = self.schema(name)
+        parts = self.parts(name)
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*parts)
+
+    def register(self, name: str, path: str) -> DataFrame:
+        """Make existing Parquet data at ``path`` the table's content, without copying."""
+        schema = self.spark.read.parquet(path).schema
+        self._publish(name, schema, [path])
+        return self.read(name)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Write ``rows`` as the table's complete new content, then publish it."""
-        version = f"v-{uuid.uuid4().hex}"
-        rows.write.mode("errorifexists").parquet(f"{self.root}/{name}/{version}")
-        _write_text(self.spark, self._pointer(name), version)
+        path = f"{self.root}/{name}/v-{uuid.uuid4().hex}"
+        rows.write.mode("errorifexists").parquet(path)
+        self._publish(name, rows.schema, [path])
         return self.read(name)
 
     def create_if_absent(self, name: str, schema: StructType) -> DataFrame:
         """Create an empty table with ``schema`` unless the table already exists."""
         if not self.exists(name):
-            self.replace(name, self.spark.createDataFrame([], schema))
+            self._publish(name, schema, [])
         return self.read(name)
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Append ``rows`` (already in the table's columns) to the current version."""
-        path = self.current_path(name)
-        if path is None:
-            raise FileNotFoundError(f"table {name!r} does not exist under {self.root}")
-        rows.write.mode("append").parquet(path)
-
-    def add_columns(self, name: str, columns: list[tuple[str, str]]) -> DataFrame:
-        """Widen a table with new nullable columns; existing rows read null in them.
+    def append(self, name: str, rows: DataFrame, part_id: str | None = None) -> bool:
+        """Append ``rows`` (already in the table's columns) as a new part.
 
-        Parquet files are self-describing, so the existing files stay as written:
-        the new version is a copy of the old rows with null columns added.  The
-        copy is needed only when columns are added, which is rare.
+        With ``part_id`` the append is idempotent: a part already published
+        under that id is not written again, so a replayed batch lands once.
+        Returns whether anything was appended.
         """
-        if not columns:
-            return self.read(name)
-        current = self.read(name)
-        widened = current.select(
-            "*", *[F.lit(None).cast(dtype).alias(col) for col, dtype in columns]
-        )
-        return self.replace(name, widened)
+        schema = self.schema(name)
+        parts = self.parts(name)
+        path = f"{self.root}/{name}/a-{part_id if part_id is not None else uuid.uuid4().hex}"
+        if path in parts:
+            return False
+        rows.write.mode("overwrite").parquet(path)
+        self._publish(name, schema, parts + [path])
+        return True
+
+    def add_columns(self, name: str, columns: list[tuple[str, str]]) -> DataFrame:
+        """Widen a table with new nullable columns; existing rows read null in them."""
+        schema = self.schema(name)
+        known = {f.name for f in schema.fields}
+        fresh = [(c, t) for c, t in columns if c not in known]
+        if fresh:
+            widened = StructType(schema.fields + list(StructType.fromDDL(
+                ", ".join(f"`{c}` {t}" for c, t in fresh)).fields))
+            self._publish(name, widened, self.parts(name))
+        return self.read(name)
 
 
 def raw_table_schema(extra: list[tuple[str, str]] | None = None) -> StructType:
@@ -162,13 +193,19 @@ def raw_table_schema(extra: list[tuple[str, str]] | None = None) -> StructType:
     return StructType.fromDDL(", ".join(f"`{c}` {t}" for c, t in cols))
 
 
-def ensure_raw_table(store: TableStore, name: str, columns: list[tuple[str, str]] | None = None) -> DataFrame:
+def ensure_raw_table(store: TableStore, name: str, columns: list[tuple[str, str]] | None = None,
+                     existing: str | None = None) -> DataFrame:
     """Create the landing table with the base order columns if it is absent.
 
     An existing table keeps every row and column as stored; calling twice
-    changes nothing.
+    changes nothing.  ``existing`` names Parquet data that already holds the
+    table's rows; it is registered in place rather than copied.
     """
-    return store.create_if_absent(name, raw_table_schema(columns))
+    if not store.exists(name):
+        if existing is not None:
+            return store.register(name, existing)
+        return store.create_if_absent(name, raw_table_schema(columns))
+    return store.read(name)
 
 
 def ingestion_stamp(rows: DataFrame, at: str | None = None, column: str = "_ingestion_timestamp") -> DataFrame:
@@ -198,8 +235,8 @@ def align_by_name(rows: DataFrame, target: StructType) -> DataFrame:
     )
 
 
-def append_by_name(store: TableStore, name: str, rows: DataFrame) -> DataFrame:
+def append_by_name(store: TableStore, name: str, rows: DataFrame, part_id: str | None = None) -> DataFrame:
     """Append rows to a table, matching columns by name; no deduplication."""
     aligned = align_by_name(rows, store.schema(name))
-    store.append(name, aligned)
+    store.append(name, aligned, part_id)
     return aligned
