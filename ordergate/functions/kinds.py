@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 # document is parsed as the first element of a two-element array: any text
 # after the document's value, a second value or a truncation changes the
 # array and is caught.
-_SENTINEL = "~ordergate:end-of-document:7f3a9c~"
+DOCUMENT_END = "~ordergate:end-of-document:7f3a9c~"
 
 
 def wrap_document(text: Column | str) -> Column:
     """The document parsed as the first element of ``[doc, sentinel]`` (null if that fails)."""
     col = F.col(text) if isinstance(text, str) else text
-    return F.try_parse_json(F.concat(F.lit("["), col, F.lit('\n,"' + _SENTINEL + '"]')))
+    return F.try_parse_json(F.concat(F.lit("["), col, F.lit('\n,"' + DOCUMENT_END + '"]')))
 
 
 def unwrap_document(wrapped: Column) -> Column:
@@ -32,7 +32,7 @@ def unwrap_document(wrapped: Column) -> Column:
     """
     whole = (
         wrapped.isNotNull()
-        & (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_SENTINEL))
+        & (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(DOCUMENT_END))
         & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
     )
     return F.when(whole, F.try_variant_get(wrapped, "$[0]", "variant"))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordergate.functions.kinds import (
-    json_path, kind_from_schema, matches_type, member, unwrap_document, with_document, wrap_document,
+    DOCUMENT_END, member, with_document,
 )
 
 KEYWORDS = {"type", "required", "minItems", "format"}
@@ -111,6 +111,14 @@ def rfc3339_invalid(text: Column) -> Column:
     return ~(shape & wall.isNotNull() & offset_ok)
 
 
+RFC3339_INVALID_SQL = (
+    "NOT ({t} RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[Tt][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\\\.[0-9]+)?([Zz]|[+-][0-9]{{2}}:[0-9]{{2}})$' "
+    "AND try_to_timestamp(regexp_replace(substring({t}, 1, 19), '[Tt]', ' '), 'yyyy-MM-dd HH:mm:ss') IS NOT NULL "
+    "AND coalesce(CAST(regexp_extract({t}, '([+-])([0-9]{{2}}):([0-9]{{2}})$', 2) AS INT), 0) <= 23 "
+    "AND coalesce(CAST(regexp_extract({t}, '([+-])([0-9]{{2}}):([0-9]{{2}})$', 3) AS INT), 0) <= 59)"
+)
+
+
 def _path_text(steps: list[str]) -> str:
     return "$" + "".join("." + k for k in steps)
 
@@ -122,23 +130,78 @@ def _variant_path(steps: list[str]) -> str:
     return path
 
 
-def let(value: Column, body) -> Column:
-    """Bind ``value`` once and evaluate ``body(bound)``.
+def _lit(text: str) -> str:
+    """SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _key_path(base: str, steps: list[str]) -> str:
+    for k in steps:
+        if '"' in k or "\\" in k:
+            raise ContractError(f"unsupported key name {k!r}")
+        base += f'["{k}"]'
+    return base
+
+
+EMPTY = f"CAST(array() AS array<{VIOLATION}>)"
+
+
+class _Names:
+    """Fresh lambda variable names for generated SQL."""
+
+    def __init__(self):
+        self.n = 0
+
+    def __call__(self, stem: str) -> str:
+        self.n += 1
+        return f"{stem}_{self.n}"
+
+
+def _let(names: _Names, value: str, body) -> str:
+    """Bind ``value`` once and evaluate ``body(var)``.
 
     Spark inlines projections into their consumers, which would repeat an
     expensive expression (a JSON parse) at every reference.  A lambda over a
-    one-element array evaluates its argument once and hands the body a cheap
+    one-element array evaluates its argument once and gives the body a cheap
     variable instead.
     """
-    return F.element_at(F.transform(F.array(value), body), 1)
+    var = names("b")
+    return f"element_at(transform(array({value}), {var} -> {body(var)}), 1)"
+
+
+def _kind_sql(schema: str, value: str) -> str:
+    d = f"try_variant_get({value}, '$', 'double')"
+    return (
+        f"CASE WHEN {schema} IS NULL THEN CAST(NULL AS STRING) WHEN {schema} = 'VOID' THEN 'null' "
+        f"WHEN startswith({schema}, 'OBJECT') THEN 'object' WHEN startswith({schema}, 'ARRAY') THEN 'array' "
+        f"WHEN {schema} = 'STRING' THEN 'string' WHEN {schema} = 'BOOLEAN' THEN 'boolean' "
+        f"WHEN {schema} IN ('TINYINT', 'SMALLINT', 'INT', 'BIGINT') THEN 'integer' "
+        f"WHEN startswith({schema}, 'DECIMAL') AND endswith({schema}, ',0)') THEN 'integer' "
+        f"WHEN startswith({schema}, 'DECIMAL') THEN 'fraction' "
+        f"WHEN {schema} IN ('DOUBLE', 'FLOAT') AND {d} = floor({d}) THEN 'integer' "
+        f"WHEN {schema} IN ('DOUBLE', 'FLOAT') THEN 'fraction' ELSE lower({schema}) END"
+    )
+
+
+def _allowed(types: list[str]) -> str:
+    allowed = set()
+    for t in types:
+        allowed |= {"integer", "fraction"} if t == "number" else {t}
+    return ", ".join(_lit(a) for a in sorted(allowed))
+
+
+def _viol(path: str, rule: str, null_value: str = "false") -> str:
+    return f"named_struct('path', {path}, 'rule', {_lit(rule)}, 'null_value', {null_value})"
 
 
 class CompiledContract:
-    """The contract tree turned into staged projections over a documents table.
+    """The contract tree turned into one SQL expression per document.
 
-    Each stage is its own projection, so an expensive value -- the parse, a
-    path lookup, a ``schema_of_variant`` -- is computed once per document (or
-    per array element) and later stages only read columns and struct fields.
+    The document is parsed once; every path value, its ``schema_of_variant``
+    and its kind are bound once with lambda "lets", and array elements are
+    checked with ``transform``.  Everything runs on the executors in one
+    projection -- no shuffle and no Python.  The expression is generated as
+    SQL text, so building it costs one call into the JVM.
     """
 
     def __init__(self, rules: list[tuple[str, str, str]], check_formats: bool = False):
@@ -173,96 +236,102 @@ class CompiledContract:
         for key, child in node.children.items():
             self._collect_element(child, steps + [key], out)
 
-    # -- per-node rules, shared by document-level and element-level nodes --
-    def _rules_for(self, node: Node, path: Column, value: Column, k: Column, child_value) -> list[Column]:
+    def _rules_for(self, node: Node, path: str, value: str, k: str, child_value) -> list[str]:
         parts = []
         if node.types is not None:
-            parts.append(F.when(value.isNotNull() & ~matches_type(k, node.types), _v(path, "type", k == "null")))
+            is_null = f"({k} = 'null')"
+            parts.append(f"CASE WHEN {value} IS NOT NULL AND NOT ({k} IN ({_allowed(node.types)})) "
+                         f"THEN {_viol(path, 'type', is_null)} END")
         for key in node.required:
-            parts.append(F.when((k == "object") & child_value(key).isNull(),
-                                _v(F.concat(path, F.lit("." + key)), "required")))
+            key_path = f"concat({path}, {_lit('.' + key)})"
+            parts.append(f"CASE WHEN {k} = 'object' AND {child_value(key)} IS NULL "
+                         f"THEN {_viol(key_path, 'required')} END")
         if node.min_items is not None:
-            size = F.array_size(F.try_variant_get(value, "$", "array<variant>"))
-            parts.append(F.when((k == "array") & (size < node.min_items), _v(path, "minItems")))
+            size = f"array_size(try_variant_get({value}, '$', 'array<variant>'))"
+            parts.append(f"CASE WHEN {k} = 'array' AND {size} < {int(node.min_items)} "
+                         f"THEN {_viol(path, 'minItems')} END")
         if self.check_formats:
             for fmt in node.formats:
                 if fmt != "date-time":
                     raise ContractError(f"unsupported format {fmt!r}")
-                text = F.try_variant_get(value, "$", "string")
-                parts.append(F.when((k == "string") & rfc3339_invalid(text), _v(path, "format")))
+                text = f"try_variant_get({value}, '$', 'string')"
+                parts.append(f"CASE WHEN {k} = 'string' AND {RFC3339_INVALID_SQL.format(t=text)} "
+                             f"THEN {_viol(path, 'format')} END")
         return parts
 
-    def _node_rules(self, nodes, path_of, value_of) -> Column:
-        """Violations of a list of nodes whose values come from ``value_of(steps)``.
-
-        Values, their schemas and their kinds are each bound once with ``let``.
-        """
-        n = len(nodes)
+    def _node_rules(self, names: _Names, nodes, path_of, value_of) -> str:
         index = {tuple(steps): i for i, (steps, _) in enumerate(nodes)}
-        values = F.struct(*[value_of(steps).alias(f"x{i}") for i, (steps, _) in enumerate(nodes)])
+        values = "named_struct(" + ", ".join(
+            f"'x{i}', {value_of(steps)}" for i, (steps, _) in enumerate(nodes)) + ")"
 
         def with_kinds(x):
-            kinds = F.struct(*[kind_from_schema(F.schema_of_variant(x[f"x{i}"]), x[f"x{i}"]).alias(f"k{i}")
-                               for i in range(n)])
+            kinds = "named_struct(" + ", ".join(
+                f"'k{i}', {_kind_sql(f'schema_of_variant({x}.x{i})', f'{x}.x{i}')}" for i in range(len(nodes))) + ")"
 
             def rules(k):
                 parts = []
                 for i, (steps, node) in enumerate(nodes):
                     parts.extend(self._rules_for(
-                        node, path_of(steps), x[f"x{i}"], k[f"k{i}"],
-                        lambda key, steps=steps: x[f"x{index[tuple(steps + [key])]}"],
+                        node, path_of(steps), f"{x}.x{i}", f"{k}.k{i}",
+                        lambda key, steps=steps: f"{x}.x{index[tuple(steps + [key])]}",
                     ))
-                return F.array(*parts) if parts else F.array().cast(f"array<{VIOLATION}>")
+                return f"CAST(array({', '.join(parts)}) AS array<{VIOLATION}>)" if parts else EMPTY
+
+            return _let(names, kinds, rules)
 
-            return let(kinds, rules)
+        return _let(names, values, with_kinds)
 
-        return let(values, with_kinds)
+    def _document_rules(self, names: _Names, v: str) -> str:
+        def root_value(steps):
+            return v if not steps else f"try_variant_get({v}, '{_key_path('$', steps)}', 'variant')"
 
-    def _document_rules(self, v: Column) -> Column:
-        arrays = [self._node_rules(self.nodes, lambda steps: F.lit(_path_text(steps)),
-                                   lambda steps: v if not steps else F.try_variant_get(v, _variant_path(steps), "variant"))]
+        arrays = [self._node_rules(names, self.nodes, lambda steps: _lit(_path_text(steps)), root_value)]
         for parent, _, inner in self.items:
             base = _path_text(self.nodes[parent][0])
-            parent_steps = self.nodes[parent][0]
-            parent_value = v if not parent_steps else F.try_variant_get(v, _variant_path(parent_steps), "variant")
-            elements = F.try_variant_get(parent_value, "$", "array<variant>")
-
-            def per_element(e, pos, inner=inner, base=base):
-                prefix = F.concat(F.lit(base + "["), pos.cast("string"), F.lit("]"))
-                return self._node_rules(
-                    inner, lambda steps: F.concat(prefix, F.lit("".join("." + s for s in steps))),
-                    lambda steps: e if not steps else F.try_variant_get(e, _variant_path(steps), "variant"),
-                )
-
-            arrays.append(F.coalesce(F.flatten(F.transform(elements, _two_args(per_element))),
-                                     F.array().cast(f"array<{VIOLATION}>")))
-        combined = F.concat(*[a.cast(f"array<{VIOLATION}>") for a in arrays])
-        return F.filter(combined, lambda x: x.isNotNull())
-
-    def column(self, text: Column) -> Column:
-        """Per document, ``array<struct<path, rule, null_value>>`` of every violation.
+            elements = f"try_variant_get({root_value(self.nodes[parent][0])}, '$', 'array<variant>')"
+            e, pos = names("e"), names("i")
+            prefix = f"concat({_lit(base + '[')}, CAST({pos} AS STRING), ']')"
+            body = self._node_rules(
+                names, inner,
+                lambda steps: f"concat({prefix}, {_lit(''.join('.' + s for s in steps))})",
+                lambda steps: e if not steps else f"try_variant_get({e}, '{_key_path('$', steps)}', 'variant')",
+            )
+            arrays.append(f"coalesce(flatten(transform({elements}, ({e}, {pos}) -> {body})), {EMPTY})")
+        w = names("w")
+        return f"filter(concat({', '.join(arrays)}), {w} -> {w} IS NOT NULL)"
+
+    def sql(self, text: str) -> str:
+        """SQL for ``array<struct<path, rule, null_value>>`` of every violation of ``text``.
 
         A text that is not exactly one JSON value gives only ``('$', 'parse')``.
-        The whole check is one expression: the document is parsed once, and no
-        shuffle or Python is involved.
         """
-        return let(wrap_document(text), lambda w: let(unwrap_document(w), lambda v: F.when(
-            v.isNull(), F.array(_v(F.lit("$"), "parse")).cast(f"array<{VIOLATION}>")
-        ).otherwise(self._document_rules(v))))
+        names = _Names()
+        closing = _lit('\n,"' + DOCUMENT_END + '"]')
+        wrapped = f"try_parse_json(concat('[', {text}, {closing}))"
+
+        def on_wrapped(w):
+            whole = (f"{w} IS NOT NULL AND try_variant_get({w}, '$[1]', 'string') = {_lit(DOCUMENT_END)} "
+                     f"AND try_variant_get({w}, '$[2]', 'variant') IS NULL")
+            doc = f"CASE WHEN {whole} THEN try_variant_get({w}, '$[0]', 'variant') END"
+            return _let(names, doc, lambda v: (
+                f"CASE WHEN {v} IS NULL THEN CAST(array({_viol(_lit('$'), 'parse')}) AS array<{VIOLATION}>) "
+                f"ELSE {self._document_rules(names, v)} END"))
+
+        return _let(names, wrapped, on_wrapped)
+
+    def column(self, text: Column | str = "doc") -> Column:
+        name = text if isinstance(text, str) else None
+        if name is None:
+            raise ContractError("pass the document column by name")
+        return F.expr(self.sql(f"`{name}`"))
 
     def violations(self, docs: DataFrame, text: str = "doc", out: str = "violations") -> DataFrame:
         """``docs`` plus ``out``, the violations of each document."""
         if text not in self._columns:
-            self._columns[text] = self.column(F.col(text))
+            self._columns[text] = self.column(text)
         return docs.withColumn(out, self._columns[text])
 
 
-def _two_args(fn):
-    def call(e, pos):
-        return fn(e, pos)
-    return call
-
-
 _COMPILED: dict = {}
 
 

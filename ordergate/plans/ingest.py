@@ -121,6 +121,12 @@ def judge_files(spark: SparkSession, payloads: DataFrame, rules: list[tuple[str,
     return verdicts, new_types, values
 
 
+def _key_is(name: str):
+    def test(entry):
+        return F.lower(entry["key"]) == F.lit(name)
+    return test
+
+
 def documents_as_rows(payloads: DataFrame, column_types: dict[str, str]) -> DataFrame:
     """Each document as a row of the raw table, matched to columns by lower-cased key.
 
@@ -137,8 +143,8 @@ def documents_as_rows(payloads: DataFrame, column_types: dict[str, str]) -> Data
         if name == drift.LOAD_TIME_COLUMN:
             cols.append(F.col("received_at").cast("timestamp_ntz").alias(name))
             continue
-        value = F.element_at(F.filter("_e", lambda e, n=name: F.lower(e["key"]) == n), 1)["value"]
-        text = F.element_at(F.filter("_t", lambda e, n=name: F.lower(e["key"]) == n), 1)["value"]
+        value = F.try_element_at(F.filter("_e", _key_is(name)), F.lit(1))["value"]
+        text = F.try_element_at(F.filter("_t", _key_is(name)), F.lit(1))["value"]
         if type_name == "string":
             c = text
         elif type_name == "variant":
