@@ -19,6 +19,12 @@ def order_date(text: Column | str) -> Column:
     return col.cast("timestamp_ntz").cast("date")
 
 
+def order_date_or_null(text: Column | str) -> Column:
+    """Like ``order_date``, but text that is not a timestamp gives a null date."""
+    col = F.col(text) if isinstance(text, str) else text
+    return col.try_cast("timestamp_ntz").cast("date")
+
+
 def calendar_date(ts: Column | str) -> Column:
     """Calendar date of a zoneless timestamp."""
     col = F.col(ts) if isinstance(ts, str) else ts

@@ -14,7 +14,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordergate.functions.times import calendar_date, order_date
+from ordergate.functions.times import calendar_date, order_date, order_date_or_null
 
 VOLUME_COLUMNS = ("ingestion_date", "daily_order_count", "moving_average_7d")
 
@@ -26,14 +26,16 @@ WINDOW_ROWS = 7
 
 
 def daily_counts(raw: DataFrame, ts: str = "order_timestamp", key: str = "order_id",
-                 date_col: str = "order_date", count_col: str = "order_count") -> DataFrame:
+                 date_col: str = "order_date", count_col: str = "order_count", strict: bool = True) -> DataFrame:
     """Rows with a non-null ``key`` per date of the order-time text ``ts``.
 
     Repeated rows and re-sent orders count each time.  A null time gives one
-    null-date row.
+    null-date row.  With ``strict``, text that is not a timestamp fails the
+    job; otherwise it counts on the null-date row.
     """
+    day = order_date(ts) if strict else order_date_or_null(ts)
     return (
-        raw.select(order_date(ts).alias(date_col), F.col(key))
+        raw.select(day.alias(date_col), F.col(key))
         .groupBy(date_col)
         .agg(F.count(key).alias(count_col))
     )
@@ -65,12 +67,12 @@ def with_rounded_average(series: DataFrame, order_col: str, value_col: str, out_
     return series.withColumn(out_col, F.round(exact, 2).cast("decimal(23,2)"))
 
 
-def daily_volume(raw: DataFrame, ts: str = "order_timestamp", key: str = "order_id") -> DataFrame:
+def daily_volume(raw: DataFrame, ts: str = "order_timestamp", key: str = "order_id", strict: bool = True) -> DataFrame:
     """Daily volume series: ``ingestion_date``, ``daily_order_count``, ``moving_average_7d``.
 
     ``ingestion_date`` is the date written in the order time (not the load time).
     """
-    counts = daily_counts(raw, ts, key, "ingestion_date", "daily_order_count")
+    counts = daily_counts(raw, ts, key, "ingestion_date", "daily_order_count", strict)
     return with_rounded_average(counts, "ingestion_date", "daily_order_count", "moving_average_7d")
 
 

@@ -188,7 +188,10 @@ def gated_ingest(spark: SparkSession, store: TableStore, payloads: DataFrame, ru
         F.when(F.col("loaded"), "loaded").otherwise("rejected").alias("outcome"),
         F.when(F.col("loaded"), F.col("document_count")).otherwise(0).cast("bigint").alias("doc_count"),
     )
-    series = store.replace(VOLUME, volume.daily_volume(store.read(RAW)))
+    # Loaded documents may carry order-time text that is not a timestamp (the
+    # format rule is opt-in); it counts on the null-date row instead of
+    # failing a run whose loads are already committed.
+    series = store.replace(VOLUME, volume.daily_volume(store.read(RAW), strict=False))
     if check_volume:
         volume.assert_volume_stable(series)
     return IngestResult(outcomes, appended, added)
