@@ -17,7 +17,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordergate.operators import contract, drift
+from ordergate.operators import audits, contract, drift
 from ordergate.operators import history as hist
 from ordergate.operators import shred, transitions, volume
 from ordergate.plans import ingest
@@ -342,3 +342,21 @@ def append_by_name(spark: SparkSession, folder: str) -> DataFrame:
     if result.appended is None:
         return _raw(spark, folder).limit(0)
     return result.appended.select(*base)
+
+
+# --- audits -------------------------------------------------------------------
+
+def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.duplicate_deliveries(_payloads(spark, folder))
+
+
+def repeated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.repeated_documents(_payloads(spark, folder))
+
+
+def load_log_replays(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.load_log_replays(read_table(spark, folder, "load_log"))
+
+
+def order_resends(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.order_resends(_raw(spark, folder))
