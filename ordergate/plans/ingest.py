@@ -157,6 +157,39 @@ def documents_as_rows(payloads: DataFrame, column_types: dict[str, str]) -> Data
     return df.select(*cols)
 
 
+def load_files(store: TableStore, payloads: DataFrame, loaded_files: DataFrame,
+               added: list[tuple[str, str]], part_id: str | None = None) -> DataFrame | None:
+    """Add ``added`` columns, then append the documents of ``loaded_files`` to the raw table.
+
+    Returns the appended rows (in the table's columns), or None when nothing
+    loads.  ``part_id`` makes the append idempotent for replays.
+    """
+    if added:
+        store.add_columns(RAW, added)
+    schema = store.schema(RAW)
+    docs = payloads.join(loaded_files, "batch_file", "left_semi")
+    if docs.isEmpty():
+        return None
+    rows = documents_as_rows(docs, {f.name: f.dataType.simpleString() for f in schema.fields})
+    appended = align_by_name(rows, schema)
+    store.append(RAW, appended, part_id)
+    return appended
+
+
+def rebuild_volume(store: TableStore, check: bool = True) -> DataFrame:
+    """Rebuild the daily volume table from the whole raw table, then judge it.
+
+    Loaded documents may carry order-time text that is not a timestamp (the
+    format rule is opt-in); it counts on the null-date row instead of failing
+    a run whose loads are already committed.  Raises ``volume.VolumeAlarm``
+    after the write when the circuit breaker trips.
+    """
+    series = store.replace(VOLUME, volume.daily_volume(store.read(RAW), strict=False))
+    if check:
+        volume.assert_volume_stable(series)
+    return series
+
+
 def gated_ingest(spark: SparkSession, store: TableStore, payloads: DataFrame, rules: list[tuple[str, str, str]],
                  existing_raw: str | None = None, check_volume: bool = True) -> IngestResult:
     """Load every batch file that passes, all-or-nothing per file, then rebuild and judge volume.
@@ -171,27 +204,11 @@ def gated_ingest(spark: SparkSession, store: TableStore, payloads: DataFrame, ru
     verdicts, new_types, _ = judge_files(spark, payloads, rules, table_types)
     verdicts = verdicts.persist()
     added = [(r["column_name"], r["data_type"]) for r in new_types.orderBy("column_name").collect()]
-    loaded_files = verdicts.where("loaded").select("batch_file")
-
-    appended = None
-    if added:
-        store.add_columns(RAW, added)
-    schema = store.schema(RAW)
-    if not verdicts.where("loaded").isEmpty():
-        docs = payloads.join(loaded_files, "batch_file", "left_semi")
-        rows = documents_as_rows(docs, {f.name: f.dataType.simpleString() for f in schema.fields})
-        appended = align_by_name(rows, schema)
-        store.append(RAW, appended)
-
+    appended = load_files(store, payloads, verdicts.where("loaded").select("batch_file"), added)
     outcomes = verdicts.select(
         "batch_file",
         F.when(F.col("loaded"), "loaded").otherwise("rejected").alias("outcome"),
         F.when(F.col("loaded"), F.col("document_count")).otherwise(0).cast("bigint").alias("doc_count"),
     )
-    # Loaded documents may carry order-time text that is not a timestamp (the
-    # format rule is opt-in); it counts on the null-date row instead of
-    # failing a run whose loads are already committed.
-    series = store.replace(VOLUME, volume.daily_volume(store.read(RAW), strict=False))
-    if check_volume:
-        volume.assert_volume_stable(series)
+    rebuild_volume(store, check_volume)
     return IngestResult(outcomes, appended, added)

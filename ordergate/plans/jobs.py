@@ -360,3 +360,42 @@ def load_log_replays(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_resends(spark: SparkSession, folder: str) -> DataFrame:
     return audits.order_resends(_raw(spark, folder))
+
+
+# --- streaming ----------------------------------------------------------------
+
+def daily_volume_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay the raw table as a stream of load-day files and keep the volume series current."""
+    from ordergate.streaming.volume_stream import run_volume_stream
+
+    store = store_for(spark, folder)
+    raw = _raw(spark, folder)
+    landing = f"{store.root}/landing/raw_orders"
+    # One folder of files per load day: the stream meets rows in load order.
+    (raw.withColumn("load_day", F.to_date("_ingestion_timestamp"))
+        .repartition("load_day").write.partitionBy("load_day").parquet(landing))
+    schema = spark.read.parquet(landing).schema
+    series = run_volume_stream(spark, store, landing, schema, f"{store.root}/checkpoints/volume")
+    return store.replace("daily_volume_stream", series)
+
+
+def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Resume ingestion after a stopped run: stream unprocessed inbound files into the raw table."""
+    from ordergate.streaming import ingest_stream
+
+    store = store_for(spark, folder)
+    _ensure_raw_table(store, ingest.RAW, existing=os.path.join(folder, "raw_orders.parquet"))
+    log = read_table(spark, folder, "load_log")
+    store.register(ingest_stream.LOAD_LOG, os.path.join(folder, "load_log.parquet"))
+    payloads = _payloads(spark, folder)
+    landing = f"{store.root}/landing/inbound"
+    ingest_stream.stage_inbound(payloads, log, landing)
+    schema = spark.read.parquet(landing).schema
+    run_id = uuid.uuid4().hex
+    ingest_stream.run_ingest_stream(spark, store, landing, schema, _rules(spark, folder),
+                                    f"{store.root}/checkpoints/inbound", run_id=run_id)
+    staged = payloads.join(log.select("batch_file"), "batch_file", "left_anti").select("batch_file").distinct()
+    outcomes = ingest_stream.stream_outcomes(store, staged, run_id).persist()
+    outcomes.count()
+    ingest.rebuild_volume(store, check=True)
+    return outcomes

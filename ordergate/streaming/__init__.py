@@ -1 +1 @@
-"""Structured Streaming jobs: incremental ingest and the streaming volume series."""
+"""Structured Streaming versions of the recurring jobs."""
