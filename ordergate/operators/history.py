@@ -82,7 +82,20 @@ def hard_deletes(source: DataFrame, history: DataFrame) -> DataFrame:
     return open_versions(history).select(KEY, "valid_from").join(source.select(KEY), KEY, "left_anti")
 
 
-def merge_history(history: DataFrame, source: DataFrame, at: str, invalidate_hard_deletes: bool = True) -> DataFrame:
+def latest_per_key(rows: DataFrame, key: str, ranking: list[str]) -> DataFrame:
+    """One row per ``key``: the greatest by ``ranking`` (compared in order).
+
+    ``max`` over a struct led by the ranking columns is one aggregate with a
+    map-side partial step, so a hot key is reduced before the shuffle.
+    """
+    others = [c for c in rows.columns if c != key and c not in ranking]
+    best = rows.groupBy(key).agg(F.max(F.struct(*ranking, *others)).alias("_w"))
+    return best.select(key, *[F.col(f"_w.{c}").alias(c) for c in ranking + others])
+
+
+def merge_history(history: DataFrame, source: DataFrame, at: str, invalidate_hard_deletes: bool = True,
+                  columns: tuple[str, ...] = CURRENT_COLUMNS, key: str = KEY,
+                  tracked: tuple[str, ...] = tuple(c for c, _ in TRACKED)) -> DataFrame:
     """One type-2 run of ``source`` (the full current state) into ``history`` at ``at``.
 
     One full outer join of open versions and source rows on the key decides
@@ -92,31 +105,44 @@ def merge_history(history: DataFrame, source: DataFrame, at: str, invalidate_har
     Closed versions and unchanged open versions pass through untouched, so a
     rerun with the same source and ``at`` changes nothing.  Each joined row
     emits one or two output rows through ``inline`` -- no second join.
+    ``columns`` are the source columns a version carries; ``tracked`` the ones
+    whose change opens a version.
     """
     t = run_time(at)
-    cols = list(HISTORY_COLUMNS)
+    cols = list(columns) + ["scd_id", "updated_at", "valid_from", "valid_to"]
     closed = history.where(F.col("valid_to").isNotNull()).select(*cols)
     o = open_versions(history).select(*[F.col(c).alias(f"o_{c}") for c in cols])
-    s = source.where(F.col(KEY).isNotNull()).select(*[F.col(c).alias(f"s_{c}") for c in CURRENT_COLUMNS])
-    j = o.join(s, F.col(f"o_{KEY}") == F.col(f"s_{KEY}"), "full_outer")
+    s = source.where(F.col(key).isNotNull()).select(*[F.col(c).alias(f"s_{c}") for c in columns])
+    j = o.join(s, F.col(f"o_{key}") == F.col(f"s_{key}"), "full_outer")
 
-    has_open = F.col(f"o_{KEY}").isNotNull()
-    has_src = F.col(f"s_{KEY}").isNotNull()
+    has_open = F.col(f"o_{key}").isNotNull()
+    has_src = F.col(f"s_{key}").isNotNull()
     changed = F.lit(False)
-    for c, _ in TRACKED:
+    for c in tracked:
         changed = changed | differs(F.col(f"o_{c}"), F.col(f"s_{c}"))
     close_open = has_open & ((~has_src & F.lit(invalidate_hard_deletes)) | (has_src & changed))
     open_new = has_src & (~has_open | changed)
 
     kept = F.struct(*[F.col(f"o_{c}").alias(c) for c in cols if c != "valid_to"],
                     F.when(close_open, t).otherwise(F.col("o_valid_to")).alias("valid_to"))
-    fresh = F.struct(*_new_version({c: F.col(f"s_{c}") for c in CURRENT_COLUMNS}, t))
+    fresh = F.struct(*[F.col(f"s_{c}").alias(c) for c in columns],
+                     version_id(F.col(f"s_{key}"), t).alias("scd_id"), t.alias("updated_at"),
+                     t.alias("valid_from"), F.lit(None).cast("timestamp_ntz").alias("valid_to"))
     rows = j.select(F.inline(F.filter(
         F.array(F.when(has_open, kept), F.when(open_new, fresh)), lambda x: x.isNotNull()
     )))
     return closed.unionByName(rows.select(*cols))
 
 
+def initial_versions(source: DataFrame, at: str, columns: tuple[str, ...], key: str = KEY) -> DataFrame:
+    """First run over any source: every row opens one version at ``at``."""
+    t = run_time(at)
+    return source.where(F.col(key).isNotNull()).select(
+        *columns, version_id(F.col(key), t).alias("scd_id"), t.alias("updated_at"), t.alias("valid_from"),
+        F.lit(None).cast("timestamp_ntz").alias("valid_to"),
+    )
+
+
 def history_integrity(history: DataFrame) -> DataFrame:
     """Items whose history breaks type-2 rules: several open, overlapping or inverted versions.
 
