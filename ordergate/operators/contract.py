@@ -432,3 +432,22 @@ def batch_scan(payloads: DataFrame) -> DataFrame:
         F.col("_m").isNotNull().alias("parsed"),
         F.when(F.col("_m").isNotNull(), F.size("_m")).cast("int").alias("top_level_keys"),
     )
+
+
+def nested_json_text(payloads: DataFrame, address: str = "shipping_address", items: str = "line_items") -> DataFrame:
+    """For documents with an object address and an array of items, both as JSON text.
+
+    The text comes from Spark's JSON reader (``from_json`` to a map of raw
+    values), which keeps every field, nulls included, keys as sent, strings
+    unchanged and numbers as written (``2.0`` stays a fraction).
+    """
+    docs = with_document(payloads.select("payload_id", "doc"), "doc", "_v")
+    checks = docs.select(
+        "payload_id", "doc",
+        F.schema_of_variant(member(F.col("_v"), address)).alias("_a"),
+        F.schema_of_variant(member(F.col("_v"), items)).alias("_i"),
+        F.try_variant_get(F.col("_v"), "$", "map<string,variant>").isNotNull().alias("_o"),
+    )
+    ok = checks.where(F.col("_o") & F.col("_a").startswith("OBJECT") & F.col("_i").startswith("ARRAY"))
+    raw = F.from_json(F.col("doc"), "map<string,string>")
+    return ok.select("payload_id", raw[address].alias("address_json"), raw[items].alias("items_json"))

@@ -399,3 +399,41 @@ def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
     outcomes.count()
     ingest.rebuild_volume(store, check=True)
     return outcomes
+
+
+# --- round trip and the nightly chain ------------------------------------------
+
+def json_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Nested address and items of each well-formed document, written as JSON text."""
+    return contract.nested_json_text(_payloads(spark, folder))
+
+
+def nightly_run(spark: SparkSession, folder: str, at: str = NEXT_HISTORY_RUN) -> DataFrame:
+    """The whole nightly chain on a run's copy of the tables; one summary row per step.
+
+    Gated ingest of the inbound files, the volume mart and its circuit
+    breaker, the history merge at ``at`` over the widened raw table, and the
+    transition mart.  The circuit breaker's verdict is reported in the summary
+    (``plans.ingest.rebuild_volume`` raises on the same verdict) so the later
+    steps still run and the report is complete.
+    """
+    store = store_for(spark, folder)
+    result = ingest.gated_ingest(spark, store, _payloads(spark, folder), _rules(spark, folder),
+                                 existing_raw=os.path.join(folder, "raw_orders.parquet"), check_volume=False)
+    outcomes = result.outcomes.persist()
+    raw = store.read(ingest.RAW)
+    series = store.read(ingest.VOLUME)
+    tripped = volume.volume_gate(series).count()
+    merged = store.replace("line_item_history", hist.merge_history(_history(spark, folder), shred.current_line_items(raw), at))
+    mart = store.replace("line_item_transitions", transitions.line_item_transitions(merged))
+    rows = [
+        ("files_loaded", outcomes.where("outcome = 'loaded'").count()),
+        ("files_rejected", outcomes.where("outcome = 'rejected'").count()),
+        ("raw_rows", raw.count()),
+        ("volume_days", series.count()),
+        ("volume_gate_rows", tripped),
+        ("history_versions", merged.count()),
+        ("open_versions", hist.open_versions(merged).count()),
+        ("transition_rows", mart.count()),
+    ]
+    return spark.createDataFrame(rows, "step string, value bigint")
