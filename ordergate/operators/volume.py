@@ -154,12 +154,18 @@ def late_arrivals(raw: DataFrame, ts: str = "order_timestamp", loaded: str = "_i
 
 
 def distinct_orders_approx(raw: DataFrame, ts: str = "order_timestamp", key: str = "order_id",
-                           rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct orders per order date (mergeable partials)."""
+                           lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct orders per order date from mergeable HLL sketches.
+
+    ``hll_sketch_agg`` keeps small sets exactly and switches to an HLL with
+    2^lg_config_k buckets (relative standard error about 0.8% at 14) as they
+    grow, so every date's estimate stays well within a few percent.  Sketches
+    are built map-side and merged after the shuffle; memory per date is fixed.
+    """
     return (
         raw.select(order_date(ts).alias("order_date"), F.col(key))
         .groupBy("order_date")
-        .agg(F.approx_count_distinct(key, rsd).cast("double").alias("approx_distinct_orders"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(key, lg_config_k)).cast("double").alias("approx_distinct_orders"))
     )
 
 
@@ -190,8 +196,11 @@ def gate_replay(raw: DataFrame, ts: str = "order_timestamp", loaded: str = "_ing
         cells.groupBy("d").agg(F.min("run_date").alias("first"))
         .select("d", F.explode(F.sequence("first", last_day_col)).alias("run_date"))
     )
+    # The null order date is a real series row, so the join is null-safe on it.
+    c = cells.select(F.col("d").alias("c_d"), F.col("run_date").alias("c_run"), "n")
     per_day = (
-        spans.join(cells, ["d", "run_date"], "left")
+        spans.join(c, spans["d"].eqNullSafe(c["c_d"]) & (spans["run_date"] == c["c_run"]), "left")
+        .drop("c_d", "c_run")
         .withColumn("n", F.coalesce("n", F.lit(0)))
         .withColumn("cum", F.sum("n").over(Window.partitionBy("d").orderBy("run_date")))
         .join(run_days, "run_date", "left_semi")
