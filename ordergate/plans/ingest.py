@@ -69,7 +69,7 @@ def judge_files(spark: SparkSession, payloads: DataFrame, rules: list[tuple[str,
 
     files = docs.groupBy("batch_file", "received_at").agg(F.count(F.lit(1)).alias("document_count"))
     bad_files = docs.join(bad, "payload_id", "left_semi").select("batch_file").distinct()
-    candidates = files.join(bad_files, "batch_file", "left_anti").select("batch_file", "received_at")
+    candidates = files.join(bad_files, "batch_file", "left_anti").select("batch_file", "received_at").persist()
 
     # Per (file, new column): counts of value kinds, and the type the file alone implies.
     fresh = drift.new_columns(values, list(table_types))
@@ -103,13 +103,14 @@ def judge_files(spark: SparkSession, payloads: DataFrame, rules: list[tuple[str,
             summary.join(definers, "column_name")
             .where((order > F.col("first")) & ~_type_fits_counts(F.col("column_type")))
             .select("batch_file").distinct()
-        )
+        ).persist()
         # A file rejected for a clash never defines a column; repeat until the
         # rejected set is stable.  Each pass fixes the fate of at least the
-        # earliest undecided file, so the loop ends.
-        before = rejected
-        rejected = clash.persist()
-        if rejected.join(before, "batch_file", "left_anti").isEmpty() and before.join(rejected, "batch_file", "left_anti").isEmpty():
+        # earliest undecided file, so the loop ends; without clashes it is one pass.
+        stable = clash.join(rejected, "batch_file", "left_anti").isEmpty() and \
+            rejected.join(clash, "batch_file", "left_anti").isEmpty()
+        rejected = clash
+        if stable:
             break
 
     new_types = definers.select("column_name", F.col("column_type").alias("data_type"))
@@ -121,10 +122,8 @@ def judge_files(spark: SparkSession, payloads: DataFrame, rules: list[tuple[str,
     return verdicts, new_types, values
 
 
-def _key_is(name: str):
-    def test(entry):
-        return F.lower(entry["key"]) == F.lit(name)
-    return test
+def _lower_key(key, value):
+    return F.lower(key)
 
 
 def documents_as_rows(payloads: DataFrame, column_types: dict[str, str]) -> DataFrame:
@@ -135,16 +134,18 @@ def documents_as_rows(payloads: DataFrame, column_types: dict[str, str]) -> Data
     nulls included.  ``_ingestion_timestamp`` is the file's arrival time.
     """
     with_v = with_document(payloads.select("received_at", "doc"), "doc", "_v")
-    entries = F.map_entries(F.try_variant_get(F.col("_v"), "$", "map<string,variant>"))
-    texts = F.map_entries(F.from_json(F.col("doc"), "map<string,string>"))
+    # Loaded documents have no two keys equal after lower-casing, so the maps
+    # can be re-keyed by lower-cased name once and then looked up per column.
+    entries = F.transform_keys(F.try_variant_get(F.col("_v"), "$", "map<string,variant>"), _lower_key)
+    texts = F.transform_keys(F.from_json(F.col("doc"), "map<string,string>"), _lower_key)
     df = with_v.select("received_at", entries.alias("_e"), texts.alias("_t"))
     cols = []
     for name, type_name in column_types.items():
         if name == drift.LOAD_TIME_COLUMN:
             cols.append(F.col("received_at").cast("timestamp_ntz").alias(name))
             continue
-        value = F.try_element_at(F.filter("_e", _key_is(name)), F.lit(1))["value"]
-        text = F.try_element_at(F.filter("_t", _key_is(name)), F.lit(1))["value"]
+        value = F.try_element_at(F.col("_e"), F.lit(name))
+        text = F.try_element_at(F.col("_t"), F.lit(name))
         if type_name == "string":
             c = text
         elif type_name == "variant":
