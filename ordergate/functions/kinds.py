@@ -48,8 +48,18 @@ def parse_document(text: Column | str) -> Column:
 
 
 def with_document(df: DataFrame, text: str = "doc", out: str = "_v") -> DataFrame:
-    """Add the parsed document as ``out``, parsing each text once."""
-    return df.withColumn("_w", wrap_document(text)).withColumn(out, unwrap_document(F.col("_w"))).drop("_w")
+    """Add the parsed document as ``out``, parsing each text exactly once.
+
+    Spark would inline a parse held in one projection into every later
+    reference; binding it in a lambda over a one-element array evaluates it
+    once per row.
+    """
+    closing = '\n,"' + DOCUMENT_END + '"]'
+    wrapped = f"try_parse_json(concat('[', `{text}`, '{closing}'))"
+    whole = (f"w IS NOT NULL AND try_variant_get(w, '$[1]', 'string') = '{DOCUMENT_END}' "
+             f"AND try_variant_get(w, '$[2]', 'variant') IS NULL")
+    parsed = f"element_at(transform(array({wrapped}), w -> CASE WHEN {whole} THEN try_variant_get(w, '$[0]', 'variant') END), 1)"
+    return df.withColumn(out, F.expr(parsed))
 
 
 def json_path(path: str, key: str) -> str:
@@ -88,8 +98,12 @@ def kind_from_schema(schema: Column, value: Column) -> Column:
 
 
 def kind(value: Column) -> Column:
-    """JSON kind of a variant (see ``kind_from_schema``); stage the value first when reused."""
-    return kind_from_schema(F.schema_of_variant(value), value)
+    """JSON kind of a variant (see ``kind_from_schema``).
+
+    The schema text is bound once in a lambda, so ``schema_of_variant`` runs
+    once per value however many branches test it.
+    """
+    return F.element_at(F.transform(F.array(F.schema_of_variant(value)), lambda s: kind_from_schema(s, value)), 1)
 
 
 def matches_type(k: Column, type_names: list[str]) -> Column:

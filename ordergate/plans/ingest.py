@@ -62,7 +62,8 @@ def judge_files(spark: SparkSession, payloads: DataFrame, rules: list[tuple[str,
         contract.compiled(rules).violations(docs.select("payload_id", "doc"))
         .where(F.size("violations") > 0).select("payload_id")
     )
-    values = drift.top_level_values(docs, keep=("payload_id", "batch_file", "received_at"))
+    # The exploded top-level values feed four checks; keep them rather than re-parse.
+    values = drift.top_level_values(docs, keep=("payload_id", "batch_file", "received_at")).persist()
     collisions = drift.name_collisions(values).select("payload_id")
     lossy_existing = drift.lossy_values(values, table_types).select("payload_id")
     bad = bad_docs.unionByName(collisions).unionByName(lossy_existing).distinct()

@@ -41,6 +41,11 @@ def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "raw_orders")
 
 
+def _raw_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw table for line-item work."""
+    return read_table(spark, folder, "raw_orders")
+
+
 def _history(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "line_item_history")
 
@@ -114,41 +119,41 @@ def raw_table_scan(spark: SparkSession, folder: str) -> DataFrame:
 # --- shredding ----------------------------------------------------------------
 
 def unnest_items(spark: SparkSession, folder: str) -> DataFrame:
-    return shred.unnest_items(_raw(spark, folder))
+    return shred.unnest_items(_raw_for_items(spark, folder))
 
 
 def extract_item_fields(spark: SparkSession, folder: str) -> DataFrame:
-    return shred.extract_item_fields(_raw(spark, folder))
+    return shred.extract_item_fields(_raw_for_items(spark, folder))
 
 
 def json_field_text(spark: SparkSession, folder: str) -> DataFrame:
-    return shred.json_field_text(_raw(spark, folder))
+    return shred.json_field_text(_raw_for_items(spark, folder))
 
 
 def typed_item_casts(spark: SparkSession, folder: str) -> DataFrame:
-    return shred.typed_item_casts(_raw(spark, folder))
+    return shred.typed_item_casts(_raw_for_items(spark, folder))
 
 
 def latest_records_per_item(spark: SparkSession, folder: str) -> DataFrame:
-    return shred.latest_records_per_item(_raw(spark, folder))
+    return shred.latest_records_per_item(_raw_for_items(spark, folder))
 
 
 def current_line_items(spark: SparkSession, folder: str) -> DataFrame:
-    return shred.current_line_items(_raw(spark, folder))
+    return shred.current_line_items(_raw_for_items(spark, folder))
 
 
 # --- history ------------------------------------------------------------------
 
 def scd2_new_keys(spark: SparkSession, folder: str) -> DataFrame:
-    return hist.new_keys(shred.current_line_items(_raw(spark, folder)), _history(spark, folder))
+    return hist.new_keys(shred.current_line_items(_raw_for_items(spark, folder)), _history(spark, folder))
 
 
 def scd2_changes(spark: SparkSession, folder: str) -> DataFrame:
-    return hist.changes(shred.current_line_items(_raw(spark, folder)), _history(spark, folder))
+    return hist.changes(shred.current_line_items(_raw_for_items(spark, folder)), _history(spark, folder))
 
 
 def scd2_hard_deletes(spark: SparkSession, folder: str) -> DataFrame:
-    return hist.hard_deletes(shred.current_line_items(_raw(spark, folder)), _history(spark, folder))
+    return hist.hard_deletes(shred.current_line_items(_raw_for_items(spark, folder)), _history(spark, folder))
 
 
 def open_history_versions(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,7 +166,7 @@ def history_integrity(spark: SparkSession, folder: str) -> DataFrame:
 
 def line_item_history_initial(spark: SparkSession, folder: str, at: str = NEXT_HISTORY_RUN) -> DataFrame:
     """First history run over the whole raw table, written as the history table."""
-    first = hist.initial_history(shred.current_line_items(_raw(spark, folder)), at)
+    first = hist.initial_history(shred.current_line_items(_raw_for_items(spark, folder)), at)
     return store_for(spark, folder).replace("line_item_history_initial", first)
 
 
@@ -171,7 +176,7 @@ def line_item_history_merge(spark: SparkSession, folder: str, at: str = NEXT_HIS
     The new history is written as a complete new table version and published
     only after the write succeeds; the input history is never modified.
     """
-    merged = hist.merge_history(_history(spark, folder), shred.current_line_items(_raw(spark, folder)), at)
+    merged = hist.merge_history(_history(spark, folder), shred.current_line_items(_raw_for_items(spark, folder)), at)
     return store_for(spark, folder).replace("line_item_history", merged)
 
 
@@ -371,11 +376,11 @@ def daily_volume_stream(spark: SparkSession, folder: str) -> DataFrame:
     store = store_for(spark, folder)
     raw = _raw(spark, folder)
     landing = f"{store.root}/landing/raw_orders"
-    # One folder of files per load day: the stream meets rows in load order.
-    (raw.withColumn("load_day", F.to_date("_ingestion_timestamp"))
-        .repartition("load_day").write.partitionBy("load_day").parquet(landing))
-    schema = spark.read.parquet(landing).schema
-    series = run_volume_stream(spark, store, landing, schema, f"{store.root}/checkpoints/volume")
+    # Files cut by ranges of load time, consumed a few per micro-batch.
+    files = max(4, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    raw.repartitionByRange(files, "_ingestion_timestamp").write.parquet(landing)
+    series = run_volume_stream(spark, store, landing, raw.schema, f"{store.root}/checkpoints/volume",
+                               files_per_batch=max(1, files // 4))
     return store.replace("daily_volume_stream", series)
 
 
