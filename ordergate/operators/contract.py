@@ -346,7 +346,11 @@ def compiled(rules: list[tuple[str, str, str]], check_formats: bool = False) ->
 def violation_rows(payloads: DataFrame, rules: list[tuple[str, str, str]], check_formats: bool = False) -> DataFrame:
     """``payload_id, path, rule, null_value`` for every violation."""
     checked = compiled(rules, check_formats).violations(payloads.select("payload_id", "doc"))
-    return checked.select("payload_id", F.inline("violations"))
+    # inline_outer, not inline: for a plain inline Spark infers a size(...) > 0
+    # filter and pushes it below any exchange, running the whole check twice.
+    # Every violation has a rule, so the outer row of a clean document is the
+    # only one with a null rule.
+    return checked.select("payload_id", F.inline_outer("violations")).where(F.col("rule").isNotNull())
 
 
 def contract_violations(payloads: DataFrame, rules: list[tuple[str, str, str]], check_formats: bool = False) -> DataFrame:

@@ -26,7 +26,9 @@ def item_elements(raw: DataFrame, keep: tuple[str, ...] = ("event_id", "_ingesti
     ``item`` is a struct of the twelve item fields as text.  An empty array gives
     no rows; repeated raw rows give repeated output rows.
     """
-    return raw.select(*keep, F.posexplode(items_as_text(items)).alias("pos", "item"))
+    # posexplode_outer with a filter on the position: a plain posexplode makes
+    # Spark infer a size(...) > 0 filter that parses every item array twice.
+    return raw.select(*keep, F.posexplode_outer(items_as_text(items)).alias("pos", "item")).where(F.col("pos").isNotNull())
 
 
 def unnest_items(raw: DataFrame) -> DataFrame:

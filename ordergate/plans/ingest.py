@@ -58,25 +58,24 @@ def judge_files(spark: SparkSession, payloads: DataFrame, rules: list[tuple[str,
     first loaded file carrying it); and the exploded top-level values.
     """
     docs = payloads.select("payload_id", "batch_file", "received_at", "doc")
-    bad_docs = (
-        contract.compiled(rules).violations(docs.select("payload_id", "doc"))
-        .where(F.size("violations") > 0).select("payload_id")
-    )
+    # Contract verdicts are reduced to one row per file before anything filters
+    # on them: a filter on the per-document check itself would be pushed down
+    # to the scan and run the check there, ahead of any spreading of the work.
+    broken_contract = contract.gate_report(docs, rules).where(~F.col("passes")).select("batch_file")
     # The exploded top-level values feed four checks; keep them rather than re-parse.
     values = drift.top_level_values(docs, keep=("payload_id", "batch_file", "received_at")).persist()
-    collisions = drift.name_collisions(values).select("payload_id")
-    lossy_existing = drift.lossy_values(values, table_types).select("payload_id")
-    bad = bad_docs.unionByName(collisions).unionByName(lossy_existing).distinct()
+    doc_keys = ("batch_file", "payload_id")
+    collisions = drift.name_collisions(values, keep=doc_keys).select("batch_file")
+    lossy_existing = drift.lossy_values(values, table_types, keep=doc_keys).select("batch_file")
+    bad_files = broken_contract.unionByName(collisions).unionByName(lossy_existing).distinct()
 
     files = docs.groupBy("batch_file", "received_at").agg(F.count(F.lit(1)).alias("document_count"))
-    bad_files = docs.join(bad, "payload_id", "left_semi").select("batch_file").distinct()
     candidates = files.join(bad_files, "batch_file", "left_anti").select("batch_file", "received_at").persist()
 
     # Per (file, new column): counts of value kinds, and the type the file alone implies.
-    fresh = drift.new_columns(values, list(table_types))
     k = F.col("kind")
     summary = (
-        values.join(fresh, "column_name", "left_semi")
+        values.where(drift.is_new_column(list(table_types)))
         .join(candidates.select("batch_file"), "batch_file", "left_semi")
         .withColumn("_exact", F.try_variant_get(F.col("value"), "$", "decimal(38,0)"))
         .groupBy("batch_file", "received_at", "column_name")

@@ -23,7 +23,7 @@ from ordergate.operators import shred, transitions, volume
 from ordergate.plans import ingest
 from ordergate.sources.tables import TableStore, ensure_raw_table as _ensure_raw_table
 from ordergate.sources.tables import ingestion_stamp as _ingestion_stamp
-from ordergate.sources.tables import read_table, table_scan, work_dir
+from ordergate.sources.tables import read_table, spread_scan, table_scan, work_dir
 
 log = logging.getLogger(__name__)
 
@@ -42,8 +42,8 @@ def _raw(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _raw_for_items(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw table for line-item work."""
-    return read_table(spark, folder, "raw_orders")
+    """The raw table for line-item work, which parses every row's item array."""
+    return spread_scan(read_table(spark, folder, "raw_orders"))
 
 
 def _history(spark: SparkSession, folder: str) -> DataFrame:
@@ -213,7 +213,8 @@ def item_audit_trail(spark: SparkSession, folder: str) -> DataFrame:
 # --- contract -----------------------------------------------------------------
 
 def _payloads(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "order_payloads")
+    """Inbound documents; every job over them parses each document."""
+    return spread_scan(read_table(spark, folder, "order_payloads"))
 
 
 def _rules(spark: SparkSession, folder: str) -> list[tuple[str, str, str]]:
@@ -287,7 +288,7 @@ def drift_detect(spark: SparkSession, folder: str) -> DataFrame:
 
 def drift_infer_types(spark: SparkSession, folder: str) -> DataFrame:
     values = drift.top_level_values(_loadable(spark, folder))
-    return drift.infer_types(values, drift.new_columns(values, list(_raw_types(spark, folder))))
+    return drift.new_column_types(values, list(_raw_types(spark, folder)))
 
 
 def drift_evolve(spark: SparkSession, folder: str) -> DataFrame:
