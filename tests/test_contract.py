@@ -5,6 +5,7 @@ import pytest
 from contract_reference import violations as reference_violations
 
 from ordergate.operators import contract
+from ordergate.sources.tables import spread_scan
 
 
 def _rules(spark, folder):
@@ -122,3 +123,13 @@ def test_roundtrip_keeps_values(spark, sf001):
         original = json.loads(docs[r["payload_id"]])
         assert json.loads(r["address_json"]) == original["shipping_address"]
         assert json.loads(r["items_json"]) == original["line_items"]
+
+
+def test_check_is_not_pushed_below_the_spread(spark):
+    rules = _rules(spark, f"{__import__('conftest').data_root()}/sf0.01")
+    docs = spark.createDataFrame([(i, d) for i, (d, _) in enumerate(CASES)], "payload_id bigint, doc string")
+    rows = contract.contract_violations(spread_scan(docs.coalesce(1), 4), rules)
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert filters and not any("size(" in line for line in filters)
+    assert rows.count() == sum(len(expected) for _, expected in CASES)

@@ -2,7 +2,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from ordergate.sources.tables import TableStore, align_by_name, ensure_raw_table, ingestion_stamp
+from ordergate.sources.tables import TableStore, align_by_name, ensure_raw_table, ingestion_stamp, spread_scan
 
 
 def test_store_replace_append_and_widen(spark, scratch):
@@ -33,3 +33,13 @@ def test_ensure_raw_table_keeps_existing_rows(spark, scratch, sf001):
 def test_ingestion_stamp_is_one_value(spark):
     df = ingestion_stamp(spark.range(5), at="2026-07-01 08:00:00")
     assert {r["_ingestion_timestamp"].isoformat() for r in df.collect()} == {"2026-07-01T08:00:00"}
+
+
+def test_spread_scan_deals_rows_over_tasks_and_keeps_them_all(spark):
+    one_task = spark.createDataFrame([(i % 7, f"d{i}") for i in range(200)] + [(None, None)] * 3,
+                                     "k bigint, v string").coalesce(1)
+    spread = spread_scan(one_task, 4)
+    assert spread.rdd.getNumPartitions() == 4
+    assert sorted(spread.collect(), key=str) == sorted(one_task.collect(), key=str)
+    many = spark.range(100).repartition(6)
+    assert spread_scan(many, 4) is many
