@@ -117,3 +117,18 @@ def matches_type(k: Column, type_names: list[str]) -> Column:
         else:
             allowed.add(t)
     return k.isin(*sorted(allowed))
+
+
+def select_where(df: DataFrame, cond: Column, *cols: Column) -> DataFrame:
+    """``df.where(cond).select(*cols)``, evaluating shared expressions once per row.
+
+    Spark pushes a filter below the projection that feeds it, substituting the
+    projected expressions, so a parse used by both the condition and the output
+    would run twice (and below a repartition, on the scan's tasks).  Here each
+    row becomes a one-element array holding the output row, or null when
+    ``cond`` fails, unpacked with ``inline_outer``; a filter over generator
+    output stays where it is.
+    """
+    marker = "_selected"
+    row = F.when(cond, F.struct(F.lit(True).alias(marker), *cols))
+    return df.select(F.inline_outer(F.array(row))).where(F.col(marker).isNotNull()).drop(marker)

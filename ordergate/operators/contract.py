@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordergate.functions.kinds import (
-    DOCUMENT_END, member, with_document,
+    DOCUMENT_END, member, select_where, with_document,
 )
 
 KEYWORDS = {"type", "required", "minItems", "format"}
@@ -384,11 +384,8 @@ def datetime_format_violations(payloads: DataFrame, path_key: str = "order_times
     df = with_document(payloads.select("payload_id", "doc"), "doc", "_v")
     df = df.select("payload_id", member(F.col("_v"), path_key).alias("_x"))
     text = F.try_variant_get(F.col("_x"), "$", "string")
-    return (
-        df.select("payload_id", (F.schema_of_variant("_x") == "STRING").alias("_str"), text.alias(path_key))
-        .where(F.col("_str") & rfc3339_invalid(F.col(path_key)))
-        .select("payload_id", path_key)
-    )
+    df = df.select("payload_id", (F.schema_of_variant("_x") == "STRING").alias("_str"), text.alias(path_key))
+    return select_where(df, F.col("_str") & rfc3339_invalid(F.col(path_key)), F.col("payload_id"), F.col(path_key))
 
 
 def gate_report(payloads: DataFrame, rules: list[tuple[str, str, str]], check_formats: bool = False) -> DataFrame:
@@ -451,7 +448,8 @@ def nested_json_text(payloads: DataFrame, address: str = "shipping_address", ite
         F.schema_of_variant(member(F.col("_v"), address)).alias("_a"),
         F.schema_of_variant(member(F.col("_v"), items)).alias("_i"),
         F.try_variant_get(F.col("_v"), "$", "map<string,variant>").isNotNull().alias("_o"),
+        F.from_json(F.col("doc"), "map<string,string>").alias("_raw"),
     )
-    ok = checks.where(F.col("_o") & F.col("_a").startswith("OBJECT") & F.col("_i").startswith("ARRAY"))
-    raw = F.from_json(F.col("doc"), "map<string,string>")
-    return ok.select("payload_id", raw[address].alias("address_json"), raw[items].alias("items_json"))
+    ok = F.col("_o") & F.col("_a").startswith("OBJECT") & F.col("_i").startswith("ARRAY")
+    raw = F.col("_raw")
+    return select_where(checks, ok, F.col("payload_id"), raw[address].alias("address_json"), raw[items].alias("items_json"))
