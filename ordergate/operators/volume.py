@@ -177,13 +177,18 @@ def gate_replay(raw: DataFrame, ts: str = "order_timestamp", loaded: str = "_ing
     to counts per (order date, load date), a grid bounded by the calendar.  A
     running sum per order date over the load days gives every day's series at
     once; the trailing mean and the latest row are then windows partitioned by
-    run day.  No join on an inequality and no per-day driver loop.
+    run day.  No join on an inequality and no per-day driver loop.  Needs the
+    session's checkpoint folder (``spark.checkpoint.dir``).
     """
     cells = (
         raw.select(order_date(ts).alias("d"), calendar_date(loaded).alias("run_date"), F.col(key))
         .groupBy("d", "run_date")
         .agg(F.count(key).alias("n"))
     )
+    # The grid feeds four branches below.  It is bounded by the calendar, so it
+    # is written once to the session's checkpoint folder: the raw table is
+    # scanned once, and a lost executor recomputes nothing from the raw scan.
+    cells = cells.checkpoint()
     run_days = cells.select("run_date").distinct()
     # One scalar, the last load day, bounds every order date's span of run days.
     last_day = cells.agg(F.max("run_date")).first()[0]
