@@ -358,6 +358,32 @@ def contract_violations(payloads: DataFrame, rules: list[tuple[str, str, str]],
     return violation_rows(payloads, rules, check_formats).select("payload_id", "path", "rule")
 
 
+def violations_by_arrival_day(payloads: DataFrame, rules: list[tuple[str, str, str]],
+                               check_formats: bool = False) -> DataFrame:
+    """Producer quality over time: per arrival day of the batch files and rule broken,
+    the violations, the documents and files breaking it, and the day's documents.
+
+    Columns ``arrival_date, rule, violation_count, broken_documents,
+    broken_files, documents_received``; a day without violations has no row.
+    Each document is checked once in place; the distinct counts are two-phase
+    aggregates keyed first by (day, rule, document), so one busy day is spread
+    over many tasks before its totals are merged.
+    """
+    day = F.to_date("received_at").alias("arrival_date")
+    checked = compiled(rules, check_formats).violations(payloads.select("payload_id", "batch_file", day, "doc"))
+    rows = (
+        checked.select("payload_id", "batch_file", "arrival_date", F.inline_outer("violations"))
+        .where(F.col("rule").isNotNull())
+    )
+    per_rule = rows.groupBy("arrival_date", "rule").agg(
+        F.count(F.lit(1)).alias("violation_count"),
+        F.countDistinct("payload_id").alias("broken_documents"),
+        F.countDistinct("batch_file").alias("broken_files"),
+    )
+    received = payloads.groupBy(day).agg(F.count(F.lit(1)).alias("documents_received"))
+    return per_rule.join(received, "arrival_date")
+
+
 def violations_by(rule: str | None = None, path_prefix: str | None = None, exact_path: str | None = None):
     """Filter predicate over violation rows."""
     cond = F.lit(True)

@@ -260,6 +260,11 @@ def contract_gate(spark: SparkSession, folder: str) -> DataFrame:
     return contract.gate_report(_payloads(spark, folder), _rules(spark, folder))
 
 
+def contract_violations_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations per arrival day of the inbound files and rule, to watch producer quality."""
+    return contract.violations_by_arrival_day(_payloads(spark, folder), _rules(spark, folder))
+
+
 def contract_violation_report(spark: SparkSession, folder: str) -> DataFrame:
     return contract.violation_report(contract_violations(spark, folder))
 

@@ -133,3 +133,24 @@ def test_check_is_not_pushed_below_the_spread(spark):
     filters = [line for line in plan.splitlines() if "Filter" in line]
     assert filters and not any("size(" in line for line in filters)
     assert rows.count() == sum(len(expected) for _, expected in CASES)
+
+
+@pytest.mark.parametrize("folder_fixture", ["sf001", "odd"])
+def test_violations_by_arrival_day_match_plain_reading(spark, request, folder_fixture):
+    folder = request.getfixturevalue(folder_fixture)
+    rules = _rules(spark, folder)
+    payloads = spark.read.parquet(f"{folder}/order_payloads.parquet")
+    got = {(r["arrival_date"], r["rule"]): tuple(r)[2:]
+           for r in contract.violations_by_arrival_day(payloads, rules).collect()}
+    table = pq.read_table(f"{folder}/order_payloads.parquet").to_pandas()
+    received, stats = {}, {}
+    for pid, file, at, doc in zip(table.payload_id, table.batch_file, table.received_at, table.doc):
+        day = at.date()
+        received[day] = received.get(day, 0) + 1
+        for _, rule in reference_violations(doc, rules):
+            n, docs, files = stats.setdefault((day, rule), [0, set(), set()])
+            stats[(day, rule)][0] = n + 1
+            docs.add(pid)
+            files.add(file)
+    expected = {key: (n, len(docs), len(files), received[key[0]]) for key, (n, docs, files) in stats.items()}
+    assert got == expected
