@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordergate.operators.shred import CURRENT_COLUMNS
+from ordergate.functions.times import calendar_date
+from ordergate.operators.shred import CURRENT_COLUMNS, item_elements, ranked_record, state_columns
 
 KEY = "line_item_id"
 # Columns whose change opens a new version, with the short names used in flags.
@@ -134,6 +135,55 @@ def merge_history(history: DataFrame, source: DataFrame, at: str, invalidate_har
     return closed.unionByName(rows.select(*cols))
 
 
+def history_by_load_day(raw: DataFrame, loaded: str = "_ingestion_timestamp") -> DataFrame:
+    """Type-2 history as a nightly run after every load day would have built it.
+
+    The run after load day ``D`` starts at midnight ending ``D`` and sees every
+    raw row loaded on or before ``D``.  Its source is each item's latest record
+    among those rows (as in ``shred.current_line_items``); it opens a version
+    when an item is new or a tracked value differs from the open version.  The
+    raw table only grows, so no item leaves the source and nothing is closed
+    except by a newer version.
+
+    Rather than one merge per day, records are reduced to the latest per
+    (item, load day) -- a map-side partial aggregate, so a hot item is cut to
+    one row per day before the shuffle -- and a running ``max`` over each
+    item's load days gives its state after every run.  A version starts
+    wherever the tracked values change from the previous run and ends where
+    the next one starts.  Rows without a load time belong to no run.
+    """
+    day = calendar_date(loaded)
+    per_day = (
+        item_elements(raw)
+        .where(F.col("item.line_item_id").isNotNull() & F.col(loaded).isNotNull())
+        .groupBy(F.col("item.line_item_id").alias("_key"), day.alias("_day"))
+        .agg(F.max(ranked_record()).alias("_w"))
+    )
+    runs = Window.partitionBy("_key").orderBy("_day")
+    state = per_day.select(
+        "_key", "_day", F.max("_w").over(runs.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_s")
+    ).select("_key", "_day", *state_columns("_s"))
+    tracked = [c for c, _ in TRACKED]
+    # Every window is partitioned by the same column, so one shuffle serves all.
+    before = Window.partitionBy("_key").orderBy("_day")
+    first = F.lag("_day").over(before).isNull()
+    changed = F.lit(False)
+    for c in tracked:
+        changed = changed | differs(F.col(c), F.lag(c).over(before))
+    at = F.date_add(F.col("_day"), 1).cast("timestamp_ntz")
+    opened = (
+        state.select("_key", *CURRENT_COLUMNS, at.alias("_at"), (first | changed).alias("_opens"))
+        .where(F.col("_opens"))
+        .drop("_opens")
+    )
+    versions = Window.partitionBy("_key").orderBy("_at")
+    return opened.select(
+        *CURRENT_COLUMNS, version_id(F.col(KEY), F.col("_at")).alias("scd_id"),
+        F.col("_at").alias("updated_at"), F.col("_at").alias("valid_from"),
+        F.lead("_at").over(versions).alias("valid_to"),
+    )
+
+
 def initial_versions(source: DataFrame, at: str, columns: tuple[str, ...], key: str = KEY) -> DataFrame:
     """First run over any source: every row opens one version at ``at``."""
     t = run_time(at)

@@ -8,7 +8,7 @@ partial aggregate, so a hot item id is reduced before it crosses the network.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordergate.functions.json_items import ITEM_FIELDS, items_as_text, price, whole_quantity
@@ -113,9 +113,22 @@ def current_line_items(raw: DataFrame) -> DataFrame:
     ignores ``order_id``, so an id reused under another order follows the winner.
     """
     elems = item_elements(raw)
-    ranked = F.struct(*_recency(), F.col("order_id"), *typed_item_fields())
-    best = elems.groupBy(F.col("item.line_item_id").alias("_id")).agg(F.max(ranked).alias("w"))
-    return best.select(
-        F.col("w.order_id").alias("order_id"), F.col("w._ts").alias("order_timestamp"),
-        *[F.col(f"w.{f}").alias(f) for f in ITEM_FIELDS],
-    )
+    best = elems.groupBy(F.col("item.line_item_id").alias("_id")).agg(F.max(ranked_record()).alias("w"))
+    return best.select(*state_columns("w"))
+
+
+def ranked_record() -> Column:
+    """An item record as a struct led by its recency, so ``max`` picks the latest.
+
+    Over ``item_elements`` rows; the fields after the ranking are the order id
+    and the typed item fields.
+    """
+    return F.struct(*_recency(), F.col("order_id"), *typed_item_fields())
+
+
+def state_columns(record: str) -> list[Column]:
+    """The current-state columns (``CURRENT_COLUMNS``) of a ``ranked_record`` struct column."""
+    return [
+        F.col(f"{record}.order_id").alias("order_id"), F.col(f"{record}._ts").alias("order_timestamp"),
+        *[F.col(f"{record}.{f}").alias(f) for f in ITEM_FIELDS],
+    ]

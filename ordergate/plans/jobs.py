@@ -180,6 +180,12 @@ def line_item_history_merge(spark: SparkSession, folder: str, at: str = NEXT_HIS
     return store_for(spark, folder).replace("line_item_history", merged)
 
 
+def history_replay_by_load_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Line-item history rebuilt from the raw table as a run after every load day would
+    have kept it, to compare with the stored history."""
+    return hist.history_by_load_day(_raw_for_items(spark, folder))
+
+
 # --- transitions --------------------------------------------------------------
 
 def previous_values(spark: SparkSession, folder: str) -> DataFrame:

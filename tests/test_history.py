@@ -164,3 +164,52 @@ def test_history_merge_job_is_complete(spark, sf001):
     assert open_.count() == current.count() == open_.select("line_item_id").distinct().count()
     assert merged.where("valid_to IS NOT NULL AND valid_to < '2026-07-01 02:00:00'").count() == \
         stored.where("valid_to IS NOT NULL").count()
+
+
+def _raw_item(item_id, status, carrier=None, price="10.00"):
+    return {"line_item_id": item_id, "item_sku": "SKU", "unit_price": price, "quantity": 1,
+            "fulfillment_center": "FC1", "shipping_carrier": carrier, "item_status": status,
+            "promo_code_applied": None, "return_reason": None}
+
+
+def _replay_raw(spark):
+    # Made-up raw order rows over four load days: a re-sent record, a price-only
+    # change, an older order time that arrives late, a null order time, a carrier
+    # going from null to a value, repeated rows and an empty item array.
+    rows = [
+        ("E1", "2026-04-01 09:00:00", "O1", "2026-04-01T08:00:00Z", [_raw_item("L1", "placed")]),
+        ("E2", "2026-04-01 10:00:00", "O4", "2026-04-01T09:00:00Z", [_raw_item("L4", "placed")]),
+        ("E3", "2026-04-02 09:00:00", "O1", "2026-04-01T08:00:00Z", [_raw_item("L1", "placed")]),
+        ("E4", "2026-04-02 11:00:00", "O2", "2026-04-02T10:00:00Z", [_raw_item("L2", "placed"), _raw_item("L3", "placed")]),
+        ("E4", "2026-04-02 11:00:00", "O2", "2026-04-02T10:00:00Z", [_raw_item("L2", "placed"), _raw_item("L3", "placed")]),
+        ("E5", "2026-04-03 09:00:00", "O1", "2026-04-03T08:00:00Z", [_raw_item("L1", "shipped")]),
+        ("E6", "2026-04-03 12:00:00", "O3", None, [_raw_item("L3", "lost")]),
+        ("E7", "2026-04-03 13:00:00", "O5", "2026-04-03T12:00:00Z", []),
+        ("E8", "2026-04-04 09:00:00", "O1", "2026-04-04T08:00:00Z", [_raw_item("L1", "shipped", price="12.50")]),
+        ("E9", "2026-04-04 10:00:00", "O2", "2026-03-30T10:00:00Z", [_raw_item("L2", "cancelled")]),
+        ("E10", "2026-04-04 11:00:00", "O4", "2026-04-04T10:00:00Z", [_raw_item("L4", "placed", carrier="UPS")]),
+    ]
+    data = [(e, dt.datetime.fromisoformat(t), o, ts, json.dumps(items)) for e, t, o, ts, items in rows]
+    return spark.createDataFrame(
+        data, "event_id string, _ingestion_timestamp timestamp_ntz, order_id string, order_timestamp string, line_items string")
+
+
+def test_history_by_load_day_matches_a_merge_after_every_day(spark):
+    from pyspark.sql import functions as F
+
+    raw = _replay_raw(spark)
+    days = sorted({r[0] for r in raw.select(F.to_date("_ingestion_timestamp")).collect()})
+    history = None
+    for day in days:
+        at = f"{day + dt.timedelta(days=1)} 00:00:00"
+        source = shred.current_line_items(raw.where(F.to_date("_ingestion_timestamp") <= F.lit(day)))
+        history = hist.initial_history(source, at) if history is None else hist.merge_history(history, source, at)
+        history = spark.createDataFrame(history.collect(), history.schema)
+    got = hist.history_by_load_day(raw)
+    assert sorted(map(tuple, got.select(*history.columns).collect()), key=str) == \
+        sorted(map(tuple, history.collect()), key=str)
+    versions = _versions(got)
+    assert ("L1", "shipped", "2026-04-04 00:00:00", "None") in versions
+    assert ("L3", "lost", "2026-04-04 00:00:00", "None") in versions
+    assert [v for v in versions if v[0] == "L2"] == [("L2", "placed", "2026-04-03 00:00:00", "None")]
+    assert len([v for v in versions if v[0] == "L4"]) == 2
