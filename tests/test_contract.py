@@ -154,3 +154,14 @@ def test_violations_by_arrival_day_match_plain_reading(spark, request, folder_fi
             files.add(file)
     expected = {key: (n, len(docs), len(files), received[key[0]]) for key, (n, docs, files) in stats.items()}
     assert got == expected
+
+
+def test_select_where_keeps_selected_rows_with_null_outputs(spark):
+    from pyspark.sql import functions as F
+
+    from ordergate.functions.kinds import select_where
+
+    df = spark.createDataFrame([(1, None), (2, "b"), (3, None), (None, "d")], "k int, v string")
+    got = select_where(df, F.col("k") != 2, F.col("k"), F.col("v").alias("value"))
+    assert got.columns == ["k", "value"]
+    assert sorted(map(tuple, got.collect()), key=str) == [(1, None), (3, None)]
