@@ -432,10 +432,13 @@ def gate_report(payloads: DataFrame, rules: list[tuple[str, str, str]], check_fo
 
 def enforce_gate(report: DataFrame) -> DataFrame:
     """Raise ``ContractError`` naming failing files once the whole report is computed."""
-    failing = report.where(~F.col("passes")).select("batch_file", "invalid_document_count").collect()
-    if failing:
-        shown = ", ".join(f"{r['batch_file']} ({r['invalid_document_count']} invalid)" for r in failing[:10])
-        raise ContractError(f"{len(failing)} batch file(s) break the contract: {shown}")
+    failing = report.where(~F.col("passes")).select("batch_file", "invalid_document_count")
+    # Only ten files are named; the total is counted on the executors, so the
+    # number of failing files never decides what reaches the driver.
+    first = failing.take(10)
+    if first:
+        shown = ", ".join(f"{r['batch_file']} ({r['invalid_document_count']} invalid)" for r in first)
+        raise ContractError(f"{failing.count()} batch file(s) break the contract: {shown}")
     return report
 
 
