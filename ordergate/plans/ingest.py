@@ -49,32 +49,47 @@ def _type_fits_counts(type_col):
     )
 
 
+def release(held: list[DataFrame]) -> None:
+    """Unpersist frames a judgement kept cached, once their results are used."""
+    for df in held:
+        df.unpersist()
+    held.clear()
+
+
 def judge_files(spark: SparkSession, payloads: DataFrame, rules: list[tuple[str, str, str]],
-                table_types: dict[str, str]) -> tuple[DataFrame, DataFrame, DataFrame]:
+                table_types: dict[str, str], held: list[DataFrame] | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Decide which batch files load.
 
     Returns ``(verdicts, new_column_types, values)``: per file ``batch_file,
     received_at, document_count, loaded``; per new column its type (from the
     first loaded file carrying it); and the exploded top-level values.
+    Intermediate results are cached; ``held`` collects them so a caller that
+    judges many batches (a stream) can ``release`` them after each one.
     """
+    held = [] if held is None else held
+
+    def keep(df: DataFrame) -> DataFrame:
+        held.append(df.persist())
+        return held[-1]
+
     docs = payloads.select("payload_id", "batch_file", "received_at", "doc")
     # Contract verdicts are reduced to one row per file before anything filters
     # on them: a filter on the per-document check itself would be pushed down
     # to the scan and run the check there, ahead of any spreading of the work.
     broken_contract = contract.gate_report(docs, rules).where(~F.col("passes")).select("batch_file")
     # The exploded top-level values feed four checks; keep them rather than re-parse.
-    values = drift.top_level_values(docs, keep=("payload_id", "batch_file", "received_at")).persist()
+    values = keep(drift.top_level_values(docs, keep=("payload_id", "batch_file", "received_at")))
     doc_keys = ("batch_file", "payload_id")
     collisions = drift.name_collisions(values, keep=doc_keys).select("batch_file")
     lossy_existing = drift.lossy_values(values, table_types, keep=doc_keys).select("batch_file")
     bad_files = broken_contract.unionByName(collisions).unionByName(lossy_existing).distinct()
 
     files = docs.groupBy("batch_file", "received_at").agg(F.count(F.lit(1)).alias("document_count"))
-    candidates = files.join(bad_files, "batch_file", "left_anti").select("batch_file", "received_at").persist()
+    candidates = keep(files.join(bad_files, "batch_file", "left_anti").select("batch_file", "received_at"))
 
     # Per (file, new column): counts of value kinds, and the type the file alone implies.
     k = F.col("kind")
-    summary = (
+    summary = keep(
         values.where(drift.is_new_column(list(table_types)))
         .join(candidates.select("batch_file"), "batch_file", "left_semi")
         .withColumn("_exact", F.try_variant_get(F.col("value"), "$", "decimal(38,0)"))
@@ -87,7 +102,6 @@ def judge_files(spark: SparkSession, payloads: DataFrame, rules: list[tuple[str,
             F.count(F.when((k == "integer") & ~F.col("_exact").between(-(2 ** 63), 2 ** 63 - 1), 1)).alias("wide_ints"),
             F.count(F.when(k == "fraction", 1)).alias("fracs"),
         )
-        .persist()
     )
 
     order = F.struct("received_at", "batch_file")
@@ -99,11 +113,11 @@ def judge_files(spark: SparkSession, payloads: DataFrame, rules: list[tuple[str,
             .agg(F.min(F.struct(order.alias("o"), F.col("file_type"))).alias("d"))
             .select("column_name", F.col("d.o").alias("first"), F.col("d.file_type").alias("column_type"))
         )
-        clash = (
+        clash = keep(
             summary.join(definers, "column_name")
             .where((order > F.col("first")) & ~_type_fits_counts(F.col("column_type")))
             .select("batch_file").distinct()
-        ).persist()
+        )
         # A file rejected for a clash never defines a column; repeat until the
         # rejected set is stable.  Each pass fixes the fate of at least the
         # earliest undecided file, so the loop ends; without clashes it is one pass.
@@ -202,9 +216,12 @@ def gated_ingest(spark: SparkSession, store: TableStore, payloads: DataFrame, ru
     """
     ensure_raw_table(store, RAW, existing=existing_raw)
     table_types = {f.name: f.dataType.simpleString() for f in store.schema(RAW).fields}
-    verdicts, new_types, _ = judge_files(spark, payloads, rules, table_types)
+    held: list[DataFrame] = []
+    verdicts, new_types, _ = judge_files(spark, payloads, rules, table_types, held)
     verdicts = verdicts.persist()
+    verdicts.count()  # one row per file; cached in full before its inputs are released
     added = [(r["column_name"], r["data_type"]) for r in new_types.orderBy("column_name").collect()]
+    release(held)
     appended = load_files(store, payloads, verdicts.where("loaded").select("batch_file"), added)
     outcomes = verdicts.select(
         "batch_file",

@@ -40,11 +40,22 @@ def run_ingest_stream(spark: SparkSession, store: TableStore, landing: str, sche
     store.create_if_absent(LOAD_LOG, spark.createDataFrame([], LOG_SCHEMA).schema)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        # Everything cached for this micro-batch is released before the next one.
+        held = [batch.persist()]
+        try:
+            first_bad = judge_and_load(batch, batch_id, held)
+        finally:
+            ingest.release(held)
+        if first_bad is not None:
+            raise IngestHalted(f"micro-batch {batch_id}: a batch file breaks the contract; stream halted")
+
+    def judge_and_load(batch: DataFrame, batch_id: int, held: list[DataFrame]) -> int | None:
+        """Load the micro-batch's files up to the first bad one and log them; that file's rank."""
         table_types = {f.name: f.dataType.simpleString() for f in store.schema(ingest.RAW).fields}
-        verdicts, new_types, _ = ingest.judge_files(spark, batch, rules, table_types)
+        verdicts, new_types, _ = ingest.judge_files(spark, batch, rules, table_types, held)
         order = Window.orderBy("received_at", "batch_file")
         ranked = verdicts.withColumn("rank", F.row_number().over(order)).persist()
+        held.append(ranked)
         first_bad = ranked.where(~F.col("loaded")).agg(F.min("rank")).first()[0]
         cut = first_bad if first_bad is not None else 1 << 62
         loaded = ranked.where(F.col("rank") < cut).select("batch_file")
@@ -57,9 +68,7 @@ def run_ingest_stream(spark: SparkSession, store: TableStore, landing: str, sche
             F.when(F.col("rank") < cut, F.col("document_count")).cast("int").alias("doc_count"),
         )
         store.append(LOAD_LOG, log_rows, part_id=f"{run_id}-{batch_id}")
-        batch.unpersist()
-        if first_bad is not None:
-            raise IngestHalted(f"micro-batch {batch_id}: a batch file breaks the contract; stream halted")
+        return first_bad
 
     inbound = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
     query = (
