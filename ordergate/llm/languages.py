@@ -25,12 +25,20 @@ UNKNOWN = "und"
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 
+def _words(text: str) -> list[str]:
+    """Runs of letters, in small ones."""
+    words = _LETTERS.findall(text.lower())
+    if words and not "".join(words).isalpha():  # fractions, superscripts and the like match too, but are no letters
+        words = "".join(c if c.isalpha() else " " for c in " ".join(words)).split()
+    return words
+
+
 def _grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Counter of each trigram, its first place in each word, and the number of words of each text.
 
     A word is read with a space at either end, so it has as many trigrams as letters.
     """
-    words = [_LETTERS.findall(t.lower()) for t in texts]
+    words = [_words(t) for t in texts]
     flat = [w for t in words for w in t]
     lengths = np.fromiter(map(len, flat), np.int64, len(flat))
     codes = np.frombuffer((" " + "  ".join(flat) + " ").encode("utf-32-le", "surrogatepass"), "<u4") if flat else np.zeros(0, np.uint32)

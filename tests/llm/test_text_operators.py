@@ -240,7 +240,7 @@ def test_languages(spark, docs, empty):
     say = {"aa": lambda n: " ".join("".join(draw.choice(["ka", "lo", "mi"], 3)) for _ in range(n)), "bb": lambda n: " ".join("".join(draw.choice(["tusch", "erb", "öng"], 3)) for _ in range(n))}
     known = spark.createDataFrame([(i, say[lang](50), lang) for i, lang in enumerate(["aa", "bb"] * 20)], "doc_id long, text string, lang string")
     model = languages.learn(known)
-    tests = [(1, say["aa"](30), None), (2, say["bb"](3), "aa"), (3, say["aa"](60) + " " + say["bb"](30), None), (4, None, "aa"), (5, " 12 -- ", "aa"), (None, say["bb"](9), None)]
+    tests = [(1, say["aa"](30), None), (2, say["bb"](3), "aa"), (3, say["aa"](60) + " " + say["bb"](30), None), (4, None, "aa"), (5, " 12 ½ ² -- ", "aa"), (None, say["bb"](9), None)]
     got = {r["doc_id"]: r for r in languages.predict(spark.createDataFrame(tests, "doc_id long, text string, lang string"), model).collect()}
     assert [got[i]["lang_pred"] for i in (1, 2, 3, 4, 5, None)] == ["aa", "bb", "aa", "und", "und", "bb"]
     shares = {x["lang"]: x["share"] for x in got[3]["langs"]}
