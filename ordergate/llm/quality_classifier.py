@@ -13,10 +13,10 @@ shares are computed over all documents.
 from __future__ import annotations
 
 import re
-from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,46 +25,47 @@ from ordergate.llm.texts import checkpointed, documents, slices
 LABELLED = 8_000
 #: Words in fewer labelled documents than this share are no features.
 LEAST_SHARE = 0.002
-ITERATIONS, RIDGE = 300, 1e-3
+#: Words that begin alike share these beginnings, so that rare words tell something too.
+BEGINNINGS = (4, 6)
+ITERATIONS, RATE, SPARSITY = 300, 0.05, 0.002
 _PARTS = re.compile(r"\w+|[^\w\s]{1,3}")
 
 
 def features(text: str) -> set[str]:
-    """Words and marks that occur in the text, and how much of it repeats or is marks."""
+    """Words, their beginnings and marks that occur in the text, and how much of it repeats or is marks."""
     parts = _PARTS.findall(text.lower())
     found = set(parts)
     n = max(1, len(parts))
     words = sum(1 for p in parts if p[0].isalnum())
-    found.add(f" marks {min(9, 10 * (n - words) // n)}")
-    found.add(f" distinct {10 * len(found) // (n + 1)}" if n >= 50 else " short")
-    return found
+    shape = {f" marks {min(9, 10 * (n - words) // n)}", f" distinct {10 * len(found) // n}" if n >= 50 else " short"}
+    return found.union(shape, *({w[:k] + "-" for w in found if len(w) > k} for k in BEGINNINGS))
 
 
 class Classifier:
-    """Weights of features, fitted by accelerated gradient descent."""
-
-    def __init__(self, found: list[list[str]], good: list[int]):
-        counts = Counter(f for x in found for f in x)
-        least = max(5, LEAST_SHARE * len(found))
-        names = sorted(f for f, n in counts.items() if n >= least)
-        index = {f: i for i, f in enumerate(names)}
-        rows = np.array([r for r, x in enumerate(found) for f in x if f in index], np.int64)
-        cols = np.array([index[f] for x in found for f in x if f in index], np.int64)
-        y = np.array(good, np.float64)
-        mean = min(0.999, max(0.001, float(y.mean()) if len(y) else 0.5))
+    """Logistic regression with few non-zero weights, fitted by accelerated gradient descent."""
+
+    def __init__(self, good: np.ndarray, rows: np.ndarray, cols: np.ndarray, names: np.ndarray):
+        """``good`` of each text; text ``rows[i]`` has the feature ``names[cols[i]]``."""
+        n = len(good)
+        mean = min(0.999, max(0.001, float(good.mean()) if n else 0.5))
         self.bias = float(np.log(mean / (1 - mean)))
+        counts = np.bincount(cols, minlength=len(names))
+        used = counts >= max(4, LEAST_SHARE * n)
+        inside = used[cols]
+        rows, cols, names = rows[inside], (np.cumsum(used) - 1)[cols[inside]], names[used]
         weights = np.zeros(len(names))
         if len(cols):
-            share = np.bincount(cols, minlength=len(names)) / len(y)
+            share = counts[used] / n
+            pull = SPARSITY * (np.sqrt(share * (1 - share)) + 1e-3)
             first, second = np.zeros_like(weights), np.zeros_like(weights)
             for step in range(ITERATIONS):
-                z = self.bias + np.bincount(rows, weights[cols], len(y))
-                miss = 1 / (1 + np.exp(-np.clip(z, -30, 30))) - y
-                slope = np.bincount(cols, miss[rows], len(names)) / len(y) + RIDGE * share * weights
+                z = self.bias + np.bincount(rows, weights[cols], n)
+                miss = 1 / (1 + np.exp(-np.clip(z, -30, 30))) - good
+                slope = np.bincount(cols, miss[rows], len(names)) / n + pull * np.sign(weights)
                 first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope ** 2
-                weights -= 0.05 * first / (1 - 0.9 ** (step + 1)) / (np.sqrt(second / (1 - 0.99 ** (step + 1))) + 1e-8)
+                weights -= RATE * first / (1 - 0.9 ** (step + 1)) / (np.sqrt(second / (1 - 0.99 ** (step + 1))) + 1e-8)
                 self.bias -= 0.5 * miss.mean()
-        self.weights = dict(zip(names, weights.tolist()))
+        self.weights = dict(zip(names.tolist(), weights.tolist()))
 
     def log_odds(self, text: str) -> float:
         return self.bias + sum(self.weights.get(f, 0.0) for f in features(text))
@@ -74,13 +75,16 @@ def fit(labelled: DataFrame) -> Classifier:
     """From rows with text and good (0 or 1); others than 0 and 1 are left out."""
     def found(batches):
         for rows in slices(batches, "text"):
-            yield pd.DataFrame({"found": [list(features(t)) for t in rows["text"]], "good": rows["good"]})
+            yield pd.DataFrame({"found": [sorted(features(t)) for t in rows["text"]], "good": rows["good"]})
 
     rows = labelled.filter("good in (0, 1)")
     n = rows.count()
     part = F.pmod(F.xxhash64("text", F.lit("fit")), F.lit(1 << 40)) < F.lit(int((1 << 40) * min(1.0, LABELLED / max(1, n))))
-    known = rows.filter(part).select("text", F.col("good").cast("int").alias("good")).mapInPandas(found, "found array<string>, good int").collect()
-    return Classifier([r[0] for r in known], [r[1] for r in known])
+    known = rows.filter(part).select("text", F.col("good").cast("int").alias("good")).mapInPandas(found, "found array<string>, good int").toArrow()
+    lists = pa.concat_arrays(known["found"].chunks) if known.num_rows else pa.array([], pa.list_(pa.string()))
+    words = lists.flatten().dictionary_encode()
+    return Classifier(known["good"].to_numpy().astype(float), np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy())),
+                      words.indices.to_numpy(), words.dictionary.to_numpy(zero_copy_only=False))
 
 
 def _shrunk(groups: DataFrame, parent: str, name: str) -> DataFrame:
