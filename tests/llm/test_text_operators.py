@@ -259,7 +259,7 @@ def test_quality_classifier(spark, docs, empty):
     got = {r["doc_id"]: r for r in quality_classifier.judge(labelled, model, F.col("site"), F.lit("x")).collect()}
     right = [got[i]["kept"] == (not bad(i)) for i in range(400, 600)]
     assert np.mean(right) > 0.97
-    assert got[0]["site_share"] != got[4]["site_share"]
+    assert got[0]["site"] == "poor" and got[1]["site"] == "fine" and got[0]["site_share"] < got[1]["site_share"]
     assert quality_classifier.judge(docs, model, F.col("source"), F.col("lang")).count() == docs.count()
     assert quality_classifier.judge(empty, quality_classifier.fit(labelled.limit(0)), F.col("source"), F.col("lang")).count() == 0
 
