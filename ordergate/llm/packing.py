@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordergate.llm import subwords
-from ordergate.llm.texts import checkpointed, documents, slices
+from ordergate.llm.texts import checkpointed, documents, slices, words
 
 SEQUENCE = 4096
 SHARD = 4096
@@ -39,10 +39,10 @@ def tokenise(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE) -> DataF
     so it has one piece with the end id alone.  Repeated rows give repeated pieces.
     """
     def cut(batches):
-        words = subwords.tokenizer_words(tokenizer)
+        word_ids = subwords.tokenizer_words(tokenizer)
         for rows in slices(batches, "text"):
-            texts = [subwords.WORD.findall(t) for t in rows["text"]]
-            ids, of_word = words([w for t in texts for w in t])
+            texts = [words(t) for t in rows["text"]]
+            ids, of_word = word_ids([w for t in texts for w in t])
             ids, places = ids.astype("<u4"), np.concatenate([[0], np.cumsum(of_word)])
             stops = places[np.cumsum([len(t) for t in texts])]
             out, begin = [], 0

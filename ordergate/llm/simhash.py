@@ -18,8 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordergate.llm import components, subwords
-from ordergate.llm.texts import LOWER, documents, slices, checkpointed
+from ordergate.llm import components
+from ordergate.llm.texts import checkpointed, documents, slices, words
 
 SHINGLE, MAX_BITS, SEED = 3, 3, 42
 BLOCKS, BLOCK_BITS = MAX_BITS + 1, 16
@@ -30,15 +30,14 @@ PART = 512
 def _shingle_hashes(text: str) -> np.ndarray:
     import xxhash
 
-    words = subwords.WORD.findall(text.translate(LOWER))
-    if len(words) < SHINGLE:
-        words = [" ".join(words)] if words else []
-    joined = " ".join(words).encode("utf-8", "surrogatepass")
-    ends = np.cumsum(np.fromiter((len(w) if w.isascii() else len(w.encode("utf-8", "surrogatepass")) for w in words), np.int64, len(words)) + 1) - 1
-    starts = np.concatenate([[0], ends[:-1] + 1])[:max(0, len(words) - SHINGLE + 1)] if len(words) >= SHINGLE else np.zeros(len(words), np.int64)
-    stops = ends[SHINGLE - 1:] if len(words) >= SHINGLE else ends
-    hash_ = xxhash.xxh64_intdigest
-    return np.array([hash_(joined[a:b], SEED) for a, b in zip(starts.tolist(), stops.tolist())], np.uint64)
+    own = words(text)
+    if not own:
+        return np.zeros(0, np.uint64)
+    joined, hash_ = b" ".join(own), xxhash.xxh64_intdigest
+    sizes = np.fromiter(map(len, own), np.int64, len(own))
+    ends = np.cumsum(sizes + 1) - 1
+    n = max(1, len(own) - SHINGLE + 1)  # fewer words than a shingle has are one
+    return np.array([hash_(joined[a:b], SEED) for a, b in zip((ends - sizes)[:n].tolist(), ends[-n:].tolist())], np.uint64)
 
 
 def _fingerprint_rows(batches):

@@ -9,34 +9,30 @@ bounded by ``CACHE_WORDS`` and dropped when full, which changes no result.
 from __future__ import annotations
 
 import os
-import re
 
 import numpy as np
 
-#: Words are the runs of characters other than ASCII white space.
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
-
 #: Distinct words whose ids one Python worker remembers.
 CACHE_WORDS = 1_000_000
 
 
 class WordIds:
-    """Ragged ids of words: ``encode(unknown_words)`` returns one id list per word."""
+    """Ragged ids of words in UTF-8: ``encode(unknown_words)`` returns one id list per word."""
 
     def __init__(self, encode):
         self._encode = encode
         self._clear()
 
     def _clear(self) -> None:
-        self._index: dict[str, int] = {}
+        self._index: dict[bytes, int] = {}
         self._ids = np.empty(1 << 16, np.int32)
         self._starts = np.zeros(1 << 14, np.int64)
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, words: list[bytes]) -> None:
         if len(self._index) + len(words) > CACHE_WORDS:
             self._clear()
         first = len(self._index)
-        lists = self._encode(words)
+        lists = self._encode([w.decode("utf-8", "replace") for w in words])
         lengths = np.fromiter(map(len, lists), np.int64, len(lists))
         need = int(self._starts[first] + lengths.sum())
         if need > len(self._ids):
@@ -47,7 +43,7 @@ class WordIds:
         self._starts[first + 1:first + len(words) + 1] = self._starts[first] + np.cumsum(lengths)
         self._index.update(zip(words, range(first, first + len(words))))
 
-    def __call__(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def __call__(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the words in order, and the number of ids of each word."""
         if not words:
             return np.empty(0, np.int32), np.empty(0, np.int64)
@@ -71,7 +67,7 @@ _LOADED: dict[str, WordIds] = {}
 
 
 def tokenizer_words(path: str) -> WordIds:
-    """Word ids of a ``tokenizers`` file whose tokens never span white space."""
+    """Word ids of a ``tokenizers`` file that takes no heed of case and whose tokens never span white space."""
     if path not in _LOADED:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer

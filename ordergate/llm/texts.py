@@ -8,9 +8,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Capital A to Z and their small letters; no other letter changes.
-CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-LOWER = str.maketrans(CAPITALS, SMALL)
+
+def words(text: str) -> list[bytes]:
+    """Words of the text in UTF-8, with A to Z in small letters; only ASCII white space parts them."""
+    return text.encode("utf-8", "surrogatepass").lower().split()
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:

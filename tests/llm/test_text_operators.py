@@ -27,7 +27,7 @@ def prose(seed, n):
 @pytest.fixture(scope="module")
 def rows():
     texts = [prose(i, 30 + 9 * i) for i in range(60)]
-    texts += [None, "", " \t\n", "one", "one two", texts[3], texts[3], texts[5] + " more", texts[9].upper(), prose(99, 9000),
+    texts += ["z" * 9000, None, "", " \t\n", "one", "one two", texts[3], texts[3], texts[5] + " more", texts[9].upper(), prose(99, 9000),
               "a b c d e f\na b c d e f\n \n$$ ## " * 6, "été naïve 漢字 🙂  x　y " * 9]
     out = [(i, t, ["en", "de", None][i % 3], ["s0", "s0", "s1", None][i % 4], len(t or "")) for i, t in enumerate(texts)]
     return [*out, out[4], out[5], (None, texts[7], None, None, 1), (None, None, None, None, None)]
@@ -304,22 +304,37 @@ def test_attention_learns_from_the_ids_before_only():
     ids = np.tile([0, 1, 2, 0, 2, 1], 400)
     inputs, targets = attention.windows(ids, np.array([60] * 40), 3)
     model = attention.Attention(4).fit(inputs, targets, 400, batch=40, rate=0.02)
-    score = model.log10(inputs, targets)
+    any_id = np.ones(4, bool)
+    score, whole = model.log10(inputs, targets, any_id)
+    assert np.allclose(whole, 0, atol=1e-4)
     assert score[targets >= 0].mean() > np.log10(1 / 3) / 2  # the next id needs more than the last one
     later = inputs.copy()
     later[:, -1] = 0
-    assert np.allclose(model.log10(later, targets)[:, :-1], score[:, :-1])
-    every = np.stack([model.log10(inputs[:5], np.full((5, attention.SPAN), i)) for i in range(4)])
+    assert np.allclose(model.log10(later, targets, any_id)[0][:, :-1], score[:, :-1])
+    every = np.stack([model.log10(inputs[:5], np.full((5, attention.SPAN), i), any_id)[0] for i in range(4)])
     assert np.allclose((10 ** every).sum(0), 1, atol=1e-4)
 
 
 def test_word_ids_are_the_tokenizers(monkeypatch):
     monkeypatch.setattr(subwords, "CACHE_WORDS", 7)
     words = subwords.WordIds(lambda unknown: [[len(w)] * len(w) for w in unknown])
-    ids, lengths = words("a bb a ccc".split())
+    ids, lengths = words(b"a bb a ccc".split())
     assert ids.tolist() == [1, 2, 2, 1, 3, 3, 3] and lengths.tolist() == [1, 2, 1, 3]
     for i in range(5):
-        assert words([f"w{i}", "dddd", f"x{i}"])[1].tolist() == [2, 4, 2]
+        assert words([b"w%d" % i, b"dddd", b"x%d" % i])[1].tolist() == [2, 4, 2]
+
+
+def test_words_and_the_end_add_up_to_one(monkeypatch):
+    """Over words of two letters, a and b, whose first letter has other ids than those inside."""
+    encode = subwords.WordIds(lambda words: [[2 * (i > 0) + (c == "b") for i, c in enumerate(w)] for w in words])
+    monkeypatch.setattr(subwords, "ranked_words", lambda vocabulary: encode)
+    monkeypatch.setattr(lm_scoring, "STEPS", 60)
+    model = lm_scoring.Model("", [(b"a ab b ba", True), (b"b a aab b", True), (b"", True)] * 20)
+    words = [bytes(97 + (i >> k & 1) for k in range(n)) for n in range(1, 13) for i in range(1 << n)]
+    for before in ([], [b"ab"]):
+        after = model.log10([[*before, w] for w in words]).reshape(len(words), -1)[:, len(before)]
+        total = (10 ** after).sum() + 10 ** model.log10([before])[-1]
+        assert 0.97 < total < 1.001
 
 
 def test_scores_match_a_plain_reading_of_the_base(spark, docs, rows, empty, monkeypatch):
@@ -337,4 +352,5 @@ def test_scores_match_a_plain_reading_of_the_base(spark, docs, rows, empty, monk
     assert [(a, b) for a, b, _ in want] == [(r["n_tokens"], r["n_known"]) for r in sorted(got, key=lambda r: (r["n_tokens"], r["n_known"], round(r["base_score"], 4)))]
     assert np.allclose([w[2] for w in want], [r["base_score"] for r in sorted(got, key=lambda r: (r["n_tokens"], r["n_known"], round(r["base_score"], 4)))], atol=1e-3)
     assert all(r["train_tokens"] == n and r["score"] < 0 for r in got)
+    assert min(r["score"] for r in got if r["n_tokens"] == 2) < -400  # a word too unlikely for a double
     assert lm_scoring.score(empty, vocabulary, F.lit(True)).count() == 0
