@@ -31,11 +31,31 @@ ITEM_TEXT_SCHEMA = "array<struct<" + ",".join(f"{f}:string" for f in ITEM_FIELDS
 
 PRICE_TYPE = "decimal(38,10)"
 
+# Everything up to the next number outside strings, then that number.  Possessive
+# groups keep the match from going back, so long texts cost one pass.
+_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+# A private-use character, which stands on both sides of a marked number.
+_MARK = "\uE000"
+
+
+def mark_numbers(json_text: Column) -> Column:
+    """JSON text whose numbers are strings between marks.
+
+    Spark's JSON reader rewrites numbers when it returns them as text (``12.50``
+    becomes ``12.5``) but leaves strings alone; ``unmark_numbers`` turns what it
+    returned into the numbers as they were written.
+    """
+    return F.regexp_replace(json_text, _NEXT_NUMBER, f'$1"{_MARK}$2{_MARK}"')
+
+
+def unmark_numbers(text: Column) -> Column:
+    return F.regexp_replace(text, f'"{_MARK}([0-9.eE+-]+){_MARK}"|{_MARK}([0-9.eE+-]+){_MARK}', "$1$2")
+
 
 def items_as_text(json_text: Column | str) -> Column:
     """``array<struct<...string...>>`` of the item fields of a JSON array text."""
     col = F.col(json_text) if isinstance(json_text, str) else json_text
-    return F.from_json(col, ITEM_TEXT_SCHEMA)
+    return F.from_json(F.regexp_replace(col, _NEXT_NUMBER, '$1"$2"'), ITEM_TEXT_SCHEMA)
 
 
 def price(text: Column | str) -> Column:

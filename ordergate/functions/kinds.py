@@ -91,7 +91,7 @@ def kind_from_schema(schema: Column, value: Column) -> Column:
         .when(schema.isin("TINYINT", "SMALLINT", "INT", "BIGINT"), F.lit("integer"))
         .when(schema.startswith("DECIMAL") & schema.endswith(",0)"), F.lit("integer"))
         .when(schema.startswith("DECIMAL"), F.lit("fraction"))
-        .when(schema.isin("DOUBLE", "FLOAT") & (as_double == F.floor(as_double)), F.lit("integer"))
+        .when(schema.isin("DOUBLE", "FLOAT") & (as_double == F.rint(as_double)), F.lit("integer"))
         .when(schema.isin("DOUBLE", "FLOAT"), F.lit("fraction"))
         .otherwise(F.lower(schema))
     )

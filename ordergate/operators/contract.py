@@ -17,6 +17,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordergate.functions.json_items import mark_numbers, unmark_numbers
 from ordergate.functions.kinds import (
     DOCUMENT_END, member, select_where, with_document,
 )
@@ -100,22 +101,12 @@ def _v(path: Column, rule: str, null_value: Column | None = None) -> Column:
     return F.struct(path.alias("path"), F.lit(rule).alias("rule"), flag.alias("null_value"))
 
 
-def rfc3339_invalid(text: Column) -> Column:
-    """True for a string that is not an RFC 3339 date-time (shape and calendar)."""
-    shape = text.rlike(r"^\d{4}-\d{2}-\d{2}[Tt]\d{2}:\d{2}:\d{2}(\.\d+)?([Zz]|[+-]\d{2}:\d{2})$")
-    wall = F.try_to_timestamp(F.regexp_replace(F.substring(text, 1, 19), "[Tt]", " "), F.lit("yyyy-MM-dd HH:mm:ss"))
-    offset = F.regexp_extract(text, r"([+-])(\d{2}):(\d{2})$", 0)
-    offset_ok = (offset == "") | (
-        (F.substring(offset, 2, 2).cast("int") <= 23) & (F.substring(offset, 5, 2).cast("int") <= 59)
-    )
-    return ~(shape & wall.isNotNull() & offset_ok)
-
-
+# True for a string that is not an RFC 3339 date-time (shape and calendar); {t} is its text.
 RFC3339_INVALID_SQL = (
-    "NOT ({t} RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[Tt][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\\\.[0-9]+)?([Zz]|[+-][0-9]{{2}}:[0-9]{{2}})$' "
+    "NOT ({t} RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[Tt][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\\\.[0-9]+)?([Zz]|[+-][0-9]{{2}}:[0-9]{{2}})\\\\z' "
     "AND try_to_timestamp(regexp_replace(substring({t}, 1, 19), '[Tt]', ' '), 'yyyy-MM-dd HH:mm:ss') IS NOT NULL "
-    "AND coalesce(CAST(regexp_extract({t}, '([+-])([0-9]{{2}}):([0-9]{{2}})$', 2) AS INT), 0) <= 23 "
-    "AND coalesce(CAST(regexp_extract({t}, '([+-])([0-9]{{2}}):([0-9]{{2}})$', 3) AS INT), 0) <= 59)"
+    "AND coalesce(try_cast(regexp_extract({t}, '([+-])([0-9]{{2}}):([0-9]{{2}})$', 2) AS INT), 0) <= 23 "
+    "AND coalesce(try_cast(regexp_extract({t}, '([+-])([0-9]{{2}}):([0-9]{{2}})$', 3) AS INT), 0) <= 59)"
 )
 
 
@@ -123,13 +114,6 @@ def _path_text(steps: list[str]) -> str:
     return "$" + "".join("." + k for k in steps)
 
 
-def _variant_path(steps: list[str]) -> str:
-    path = "$"
-    for k in steps:
-        path = json_path(path, k)
-    return path
-
-
 def _lit(text: str) -> str:
     """SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -178,7 +162,7 @@ def _kind_sql(schema: str, value: str) -> str:
         f"WHEN {schema} IN ('TINYINT', 'SMALLINT', 'INT', 'BIGINT') THEN 'integer' "
         f"WHEN startswith({schema}, 'DECIMAL') AND endswith({schema}, ',0)') THEN 'integer' "
         f"WHEN startswith({schema}, 'DECIMAL') THEN 'fraction' "
-        f"WHEN {schema} IN ('DOUBLE', 'FLOAT') AND {d} = floor({d}) THEN 'integer' "
+        f"WHEN {schema} IN ('DOUBLE', 'FLOAT') AND {d} = rint({d}) THEN 'integer' "
         f"WHEN {schema} IN ('DOUBLE', 'FLOAT') THEN 'fraction' ELSE lower({schema}) END"
     )
 
@@ -411,7 +395,7 @@ def datetime_format_violations(payloads: DataFrame, path_key: str = "order_times
     df = df.select("payload_id", member(F.col("_v"), path_key).alias("_x"))
     text = F.try_variant_get(F.col("_x"), "$", "string")
     df = df.select("payload_id", (F.schema_of_variant("_x") == "STRING").alias("_str"), text.alias(path_key))
-    return select_where(df, F.col("_str") & rfc3339_invalid(F.col(path_key)), F.col("payload_id"), F.col(path_key))
+    return select_where(df, F.col("_str") & F.expr(RFC3339_INVALID_SQL.format(t=f"`{path_key}`")), F.col("payload_id"), F.col(path_key))
 
 
 def gate_report(payloads: DataFrame, rules: list[tuple[str, str, str]], check_formats: bool = False) -> DataFrame:
@@ -477,8 +461,8 @@ def nested_json_text(payloads: DataFrame, address: str = "shipping_address", ite
         F.schema_of_variant(member(F.col("_v"), address)).alias("_a"),
         F.schema_of_variant(member(F.col("_v"), items)).alias("_i"),
         F.try_variant_get(F.col("_v"), "$", "map<string,variant>").isNotNull().alias("_o"),
-        F.from_json(F.col("doc"), "map<string,string>").alias("_raw"),
+        F.from_json(mark_numbers(F.col("doc")), "map<string,string>").alias("_raw"),
     )
     ok = F.col("_o") & F.col("_a").startswith("OBJECT") & F.col("_i").startswith("ARRAY")
     raw = F.col("_raw")
-    return select_where(checks, ok, F.col("payload_id"), raw[address].alias("address_json"), raw[items].alias("items_json"))
+    return select_where(checks, ok, F.col("payload_id"), unmark_numbers(raw[address]).alias("address_json"), unmark_numbers(raw[items]).alias("items_json"))

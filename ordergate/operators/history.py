@@ -70,12 +70,17 @@ def new_keys(source: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def changes(source: DataFrame, history: DataFrame) -> DataFrame:
-    """Keys whose tracked values differ from the open version, with per-column flags."""
+    """Keys whose tracked values differ from an open version, with per-column flags.
+
+    A damaged history may hold several open versions of an item; a flag is then
+    true when any of them differs in that column.
+    """
     s = source.select(KEY, *[F.col(c).alias(f"s_{c}") for c, _ in TRACKED])
     o = open_versions(history).select(KEY, *[F.col(c).alias(f"o_{c}") for c, _ in TRACKED])
     flags = [differs(F.col(f"s_{c}"), F.col(f"o_{c}")).alias(f"{short}_changed") for c, short in TRACKED]
     j = s.join(o, KEY).select(KEY, *flags)
-    return j.where(" OR ".join(f"{short}_changed" for _, short in TRACKED))
+    differing = j.where(" OR ".join(f"{short}_changed" for _, short in TRACKED))
+    return differing.groupBy(KEY).agg(*[F.bool_or(f"{short}_changed").alias(f"{short}_changed") for _, short in TRACKED])
 
 
 def hard_deletes(source: DataFrame, history: DataFrame) -> DataFrame:
@@ -105,14 +110,22 @@ def merge_history(history: DataFrame, source: DataFrame, at: str, invalidate_har
     key absent from the source is closed (when ``invalidate_hard_deletes``).
     Closed versions and unchanged open versions pass through untouched, so a
     rerun with the same source and ``at`` changes nothing.  Each joined row
-    emits one or two output rows through ``inline`` -- no second join.
+    emits one or two output rows through ``inline`` -- no second join.  Of an
+    item's several open versions, as a damaged history may hold, each differing
+    one is closed and the first opens the one new version.
     ``columns`` are the source columns a version carries; ``tracked`` the ones
     whose change opens a version.
     """
     t = run_time(at)
     cols = list(columns) + ["scd_id", "updated_at", "valid_from", "valid_to"]
     closed = history.where(F.col("valid_to").isNotNull()).select(*cols)
-    o = open_versions(history).select(*[F.col(c).alias(f"o_{c}") for c in cols])
+    # The windows share the join's partitioning, so they add no shuffle.  All of an item's open
+    # versions have the source's state exactly when their least and greatest state do.
+    item = Window.partitionBy(key)
+    state = F.struct(*tracked)
+    o = open_versions(history).select(
+        *[F.col(c).alias(f"o_{c}") for c in cols], F.min(state).over(item).alias("_least"), F.max(state).over(item).alias("_greatest"),
+        (F.row_number().over(item.orderBy("valid_from", "scd_id")) == 1).alias("_first"))
     s = source.where(F.col(key).isNotNull()).select(*[F.col(c).alias(f"s_{c}") for c in columns])
     j = o.join(s, F.col(f"o_{key}") == F.col(f"s_{key}"), "full_outer")
 
@@ -122,7 +135,8 @@ def merge_history(history: DataFrame, source: DataFrame, at: str, invalidate_har
     for c in tracked:
         changed = changed | differs(F.col(f"o_{c}"), F.col(f"s_{c}"))
     close_open = has_open & ((~has_src & F.lit(invalidate_hard_deletes)) | (has_src & changed))
-    open_new = has_src & (~has_open | changed)
+    now = F.struct(*[F.col(f"s_{c}").alias(c) for c in tracked])
+    open_new = has_src & (~has_open | (F.col("_first") & (differs(F.col("_least"), now) | differs(F.col("_greatest"), now))))
 
     kept = F.struct(*[F.col(f"o_{c}").alias(c) for c in cols if c != "valid_to"],
                     F.when(close_open, t).otherwise(F.col("o_valid_to")).alias("valid_to"))

@@ -23,6 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ordergate.functions.json_items import mark_numbers, unmark_numbers
 from ordergate.functions.kinds import with_document
 from ordergate.operators import contract, drift, volume
 from ordergate.sources.tables import TableStore, align_by_name, ensure_raw_table
@@ -44,7 +45,7 @@ def _type_fits_counts(type_col):
     return (
         F.when(type_col == "bigint", (F.col("ints") == n) & (F.col("wide_ints") == 0))
         .when(type_col == "boolean", F.col("bools") == n)
-        .when(type_col.startswith("decimal"), F.col("ints") + F.col("fracs") == n)
+        .when(type_col.startswith("decimal"), (F.col("ints") + F.col("fracs") == n) & (F.col("wide_decimals") == 0))
         .otherwise(F.lit(True))
     )
 
@@ -57,12 +58,12 @@ def release(held: list[DataFrame]) -> None:
 
 
 def judge_files(spark: SparkSession, payloads: DataFrame, rules: list[tuple[str, str, str]],
-                table_types: dict[str, str], held: list[DataFrame] | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+                table_types: dict[str, str], held: list[DataFrame] | None = None) -> tuple[DataFrame, DataFrame]:
     """Decide which batch files load.
 
-    Returns ``(verdicts, new_column_types, values)``: per file ``batch_file,
-    received_at, document_count, loaded``; per new column its type (from the
-    first loaded file carrying it); and the exploded top-level values.
+    Returns ``(verdicts, new_column_types)``: per file ``batch_file, received_at,
+    document_count, loaded``; and per new column its type and ``defined_by``, the
+    first loaded file carrying it, which the type comes from.
     Intermediate results are cached; ``held`` collects them so a caller that
     judges many batches (a stream) can ``release`` them after each one.
     """
@@ -77,11 +78,17 @@ def judge_files(spark: SparkSession, payloads: DataFrame, rules: list[tuple[str,
     # on them: a filter on the per-document check itself would be pushed down
     # to the scan and run the check there, ahead of any spreading of the work.
     broken_contract = contract.gate_report(docs, rules).where(~F.col("passes")).select("batch_file")
-    # The exploded top-level values feed four checks; keep them rather than re-parse.
-    values = keep(drift.top_level_values(docs, keep=("payload_id", "batch_file", "received_at")))
+    # The top-level keys feed several checks; what these need of each value is kept rather than
+    # parsed again, and the values themselves, nested items included, are not.
+    values = drift.top_level_values(docs, keep=("payload_id", "batch_file", "received_at"))
+    fits = lambda type_name: F.coalesce(drift.fits(type_name), F.lit(False))
+    values = keep(values.select(
+        "payload_id", "batch_file", "received_at", "key", "column_name", "kind", drift.is_lossy(table_types).alias("lossy"),
+        ((F.col("kind") == "integer") & ~fits("bigint")).alias("wide_int"),
+        (F.col("kind").isin("integer", "fraction") & ~fits("decimal(38,10)")).alias("wide_decimal")))
     doc_keys = ("batch_file", "payload_id")
     collisions = drift.name_collisions(values, keep=doc_keys).select("batch_file")
-    lossy_existing = drift.lossy_values(values, table_types, keep=doc_keys).select("batch_file")
+    lossy_existing = values.where("lossy").select("batch_file")
     bad_files = broken_contract.unionByName(collisions).unionByName(lossy_existing).distinct()
 
     files = docs.groupBy("batch_file", "received_at").agg(F.count(F.lit(1)).alias("document_count"))
@@ -92,14 +99,14 @@ def judge_files(spark: SparkSession, payloads: DataFrame, rules: list[tuple[str,
     summary = keep(
         values.where(drift.is_new_column(list(table_types)))
         .join(candidates.select("batch_file"), "batch_file", "left_semi")
-        .withColumn("_exact", F.try_variant_get(F.col("value"), "$", "decimal(38,0)"))
         .groupBy("batch_file", "received_at", "column_name")
         .agg(
             drift.inferred_type().alias("file_type"),
             F.count(F.when(k != "null", 1)).alias("n"),
             F.count(F.when(k == "boolean", 1)).alias("bools"),
             F.count(F.when(k == "integer", 1)).alias("ints"),
-            F.count(F.when((k == "integer") & ~F.col("_exact").between(-(2 ** 63), 2 ** 63 - 1), 1)).alias("wide_ints"),
+            F.count_if("wide_int").alias("wide_ints"),
+            F.count_if("wide_decimal").alias("wide_decimals"),
             F.count(F.when(k == "fraction", 1)).alias("fracs"),
         )
     )
@@ -113,9 +120,11 @@ def judge_files(spark: SparkSession, payloads: DataFrame, rules: list[tuple[str,
             .agg(F.min(F.struct(order.alias("o"), F.col("file_type"))).alias("d"))
             .select("column_name", F.col("d.o").alias("first"), F.col("d.file_type").alias("column_type"))
         )
+        # A file that no loaded one precedes would define the column itself.
+        given = F.when(F.col("first").isNotNull() & (order > F.col("first")), F.col("column_type")).otherwise(F.col("file_type"))
         clash = keep(
-            summary.join(definers, "column_name")
-            .where((order > F.col("first")) & ~_type_fits_counts(F.col("column_type")))
+            summary.join(definers, "column_name", "left")
+            .where(~_type_fits_counts(given))
             .select("batch_file").distinct()
         )
         # A file rejected for a clash never defines a column; repeat until the
@@ -127,13 +136,13 @@ def judge_files(spark: SparkSession, payloads: DataFrame, rules: list[tuple[str,
         if stable:
             break
 
-    new_types = definers.select("column_name", F.col("column_type").alias("data_type"))
+    new_types = definers.select("column_name", F.col("column_type").alias("data_type"), F.col("first.batch_file").alias("defined_by"))
     loaded = candidates.join(rejected, "batch_file", "left_anti").withColumn("loaded", F.lit(True))
     verdicts = (
         files.join(loaded.select("batch_file", "loaded"), "batch_file", "left")
         .withColumn("loaded", F.coalesce("loaded", F.lit(False)))
     )
-    return verdicts, new_types, values
+    return verdicts, new_types
 
 
 def _lower_key(key, value):
@@ -151,7 +160,7 @@ def documents_as_rows(payloads: DataFrame, column_types: dict[str, str]) -> Data
     # Loaded documents have no two keys equal after lower-casing, so the maps
     # can be re-keyed by lower-cased name once and then looked up per column.
     entries = F.transform_keys(F.try_variant_get(F.col("_v"), "$", "map<string,variant>"), _lower_key)
-    texts = F.transform_keys(F.from_json(F.col("doc"), "map<string,string>"), _lower_key)
+    texts = F.transform_keys(F.from_json(mark_numbers(F.col("doc")), "map<string,string>"), _lower_key)
     df = with_v.select("received_at", entries.alias("_e"), texts.alias("_t"))
     cols = []
     for name, type_name in column_types.items():
@@ -161,7 +170,7 @@ def documents_as_rows(payloads: DataFrame, column_types: dict[str, str]) -> Data
         value = F.try_element_at(F.col("_e"), F.lit(name))
         text = F.try_element_at(F.col("_t"), F.lit(name))
         if type_name == "string":
-            c = text
+            c = unmark_numbers(text)
         elif type_name == "variant":
             c = F.when(~F.is_variant_null(value), value)
         elif type_name in ("bigint", "int"):
@@ -173,22 +182,21 @@ def documents_as_rows(payloads: DataFrame, column_types: dict[str, str]) -> Data
 
 
 def load_files(store: TableStore, payloads: DataFrame, loaded_files: DataFrame,
-               added: list[tuple[str, str]], part_id: str | None = None) -> DataFrame | None:
+               added: list[tuple[str, str]], log: dict[str, DataFrame] | None = None) -> DataFrame | None:
     """Add ``added`` columns, then append the documents of ``loaded_files`` to the raw table.
 
-    Returns the appended rows (in the table's columns), or None when nothing
-    loads.  ``part_id`` makes the append idempotent for replays.
+    ``log`` has rows for other tables, which become visible together with the
+    documents.  Returns the appended rows as stored, or None when nothing loads.
     """
     if added:
         store.add_columns(RAW, added)
     schema = store.schema(RAW)
     docs = payloads.join(loaded_files, "batch_file", "left_semi")
-    if docs.isEmpty():
-        return None
-    rows = documents_as_rows(docs, {f.name: f.dataType.simpleString() for f in schema.fields})
-    appended = align_by_name(rows, schema)
-    store.append(RAW, appended, part_id)
-    return appended
+    rows = dict(log or {})
+    if not docs.isEmpty():
+        rows[RAW] = align_by_name(documents_as_rows(docs, {f.name: f.dataType.simpleString() for f in schema.fields}), schema)
+    written = store.append_together(rows) if rows else {}
+    return store.spark.read.schema(schema).parquet(written[RAW]) if RAW in written else None
 
 
 def rebuild_volume(store: TableStore, check: bool = True) -> DataFrame:
@@ -217,7 +225,7 @@ def gated_ingest(spark: SparkSession, store: TableStore, payloads: DataFrame, ru
     ensure_raw_table(store, RAW, existing=existing_raw)
     table_types = {f.name: f.dataType.simpleString() for f in store.schema(RAW).fields}
     held: list[DataFrame] = []
-    verdicts, new_types, _ = judge_files(spark, payloads, rules, table_types, held)
+    verdicts, new_types = judge_files(spark, payloads, rules, table_types, held)
     verdicts = verdicts.persist()
     verdicts.count()  # one row per file; cached in full before its inputs are released
     added = [(r["column_name"], r["data_type"]) for r in new_types.orderBy("column_name").collect()]

@@ -347,11 +347,20 @@ def _ingest(spark: SparkSession, folder: str, check_volume: bool) -> tuple[inges
 
 
 def gated_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the inbound files into a run's copy of the raw table; per-file outcomes."""
-    result, _ = _ingest(spark, folder, check_volume=True)
+    """Load the inbound files into a run's copy of the raw table; per-file outcomes.
+
+    The circuit breaker's verdict is logged; ``plans.ingest.gated_ingest`` raises on it.
+    """
+    result, store = _ingest(spark, folder, check_volume=False)
+    _log_volume_verdict(store.read(ingest.VOLUME))
     return result.outcomes
 
 
+def _log_volume_verdict(series: DataFrame) -> None:
+    for row in volume.volume_gate(series).collect():
+        log.warning("the latest day's volume is out of band: %s", row.asDict())
+
+
 def append_by_name(spark: SparkSession, folder: str) -> DataFrame:
     """The rows the gated load appends, in the raw table's original sixteen columns."""
     result, _ = _ingest(spark, folder, check_volume=False)
@@ -386,7 +395,7 @@ def daily_volume_stream(spark: SparkSession, folder: str) -> DataFrame:
     from ordergate.streaming.volume_stream import run_volume_stream
 
     store = store_for(spark, folder)
-    raw = _raw(spark, folder)
+    raw = _raw(spark, folder).select("_ingestion_timestamp", "order_id", "order_timestamp")
     landing = f"{store.root}/landing/raw_orders"
     # Files cut by ranges of load time, consumed a few per micro-batch.
     files = max(4, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -402,20 +411,15 @@ def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
     store = store_for(spark, folder)
     _ensure_raw_table(store, ingest.RAW, existing=os.path.join(folder, "raw_orders.parquet"))
-    log = read_table(spark, folder, "load_log")
+    done = read_table(spark, folder, "load_log")
     store.register(ingest_stream.LOAD_LOG, os.path.join(folder, "load_log.parquet"))
     payloads = _payloads(spark, folder)
     landing = f"{store.root}/landing/inbound"
-    ingest_stream.stage_inbound(payloads, log, landing)
-    schema = spark.read.parquet(landing).schema
-    run_id = uuid.uuid4().hex
-    ingest_stream.run_ingest_stream(spark, store, landing, schema, _rules(spark, folder),
-                                    f"{store.root}/checkpoints/inbound", run_id=run_id)
-    staged = payloads.join(log.select("batch_file"), "batch_file", "left_anti").select("batch_file").distinct()
-    outcomes = ingest_stream.stream_outcomes(store, staged, run_id).persist()
-    outcomes.count()
-    ingest.rebuild_volume(store, check=True)
-    return outcomes
+    ingest_stream.stage_inbound(payloads, done, landing)
+    ingest_stream.run_ingest_stream(spark, store, landing, payloads.schema, _rules(spark, folder), f"{store.root}/checkpoints/inbound")
+    _log_volume_verdict(ingest.rebuild_volume(store, check=False))
+    staged = payloads.join(done.select("batch_file"), "batch_file", "left_anti").select("batch_file").distinct()
+    return ingest_stream.stream_outcomes(store, staged)
 
 
 # --- round trip and the nightly chain ------------------------------------------

@@ -2,7 +2,7 @@
 
 Tables are Parquet folders.  A folder path is always an argument; nothing here
 names a fixed location.  Writes go to fresh folders and are published by
-replacing a small pointer file (see ``TableStore``).
+renaming a small catalog file into place (see ``TableStore``).
 """
 
 from __future__ import annotations
@@ -94,6 +94,13 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a finished file to a name that no file has yet."""
+    fs, to = _hadoop_fs(spark, target)
+    if fs.exists(to) or not fs.rename(spark._jvm.org.apache.hadoop.fs.Path(source), to):
+        raise RuntimeError(f"{target} was not published; another run may be writing to the same store")
+
+
 def _read_text(spark: SparkSession, path: str) -> str | None:
     fs, jpath = _hadoop_fs(spark, path)
     if not fs.exists(jpath):
@@ -108,36 +115,46 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
 
 
 class TableStore:
-    """Parquet tables under one root folder, each described by a manifest.
-
-    A table is a schema plus a list of Parquet folders ("parts").  The manifest
-    is a small JSON file; ``<root>/<name>/CURRENT`` names the manifest readers
-    use, so every change -- replace, append, add columns -- is published by
-    writing the data first and moving that pointer last.  A failed run leaves
-    the previous version readable, and readers never see old and new rows
-    mixed.  Adding columns only widens the schema: Parquet reads a missing
-    column as null, so no existing file is rewritten.  An existing folder can be
-    registered as a table without copying it.
+    """Parquet tables under one root folder, described by one catalog.
+
+    A table is a schema plus a list of Parquet folders ("parts").  The catalog is
+    a small JSON file with all tables, and every change -- replace, append, add
+    columns -- writes its data first, then a new catalog under the next number.
+    Renaming that finished file into place publishes the change, so a failed run
+    leaves the previous version readable, readers never see old and new rows
+    mixed, and appends to several tables become visible together.  One run
+    writes to a store at a time.  Adding columns only widens the schema: Parquet
+    reads a missing column as null, so no existing file is rewritten.  An
+    existing folder can be registered as a table without copying it.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _pointer(self, name: str) -> str:
-        return f"{self.root}/{name}/CURRENT"
+    def _catalog(self) -> tuple[int, dict]:
+        """Number and tables of the newest catalog."""
+        fs, root = _hadoop_fs(self.spark, self.root)
+        names = [f.getPath().getName() for f in fs.listStatus(root)] if fs.exists(root) else []
+        numbers = [int(n[8:-5]) for n in names if n.startswith("catalog-") and n.endswith(".json")]
+        if not numbers:
+            return 0, {}
+        return max(numbers), json.loads(_read_text(self.spark, self._catalog_path(max(numbers))))
+
+    def _catalog_path(self, number: int) -> str:
+        return f"{self.root}/catalog-{number:012d}.json"
 
     def manifest(self, name: str) -> dict | None:
-        current = _read_text(self.spark, self._pointer(name))
-        if current is None:
-            return None
-        return json.loads(_read_text(self.spark, f"{self.root}/{name}/{current}"))
+        return self._catalog()[1].get(name)
 
     def _publish(self, name: str, schema: StructType, parts: list[str]) -> None:
-        manifest_name = f"manifest-{uuid.uuid4().hex}.json"
-        _write_text(self.spark, f"{self.root}/{name}/{manifest_name}",
-                    json.dumps({"schema": schema.jsonValue(), "parts": parts}))
-        _write_text(self.spark, self._pointer(name), manifest_name)
+        self._publish_all({name: {"schema": schema.jsonValue(), "parts": parts}})
+
+    def _publish_all(self, changed: dict[str, dict]) -> None:
+        number, tables = self._catalog()
+        draft = f"{self.root}/draft-{uuid.uuid4().hex}.json"
+        _write_text(self.spark, draft, json.dumps(tables | changed))
+        _rename(self.spark, draft, self._catalog_path(number + 1))
 
     def exists(self, name: str) -> bool:
         return self.manifest(name) is not None
@@ -178,21 +195,26 @@ class TableStore:
             self._publish(name, schema, [])
         return self.read(name)
 
-    def append(self, name: str, rows: DataFrame, part_id: str | None = None) -> bool:
-        """Append ``rows`` (already in the table's columns) as a new part.
+    def append(self, name: str, rows: DataFrame, part_id: str | None = None) -> str | None:
+        """Append ``rows`` (already in the table's columns) as a new part and return its folder.
 
-        With ``part_id`` the append is idempotent: a part already published
-        under that id is not written again, so a replayed batch lands once.
-        Returns whether anything was appended.
+        With ``part_id`` the append is idempotent: when a part is already
+        published under that id nothing is written, and None is returned.
         """
-        schema = self.schema(name)
-        parts = self.parts(name)
-        path = f"{self.root}/{name}/a-{part_id if part_id is not None else uuid.uuid4().hex}"
-        if path in parts:
-            return False
-        rows.write.mode("overwrite").parquet(path)
-        self._publish(name, schema, parts + [path])
-        return True
+        known = f"{self.root}/{name}/a-{part_id}-"
+        if part_id is not None and any(part.startswith(known) for part in self.parts(name)):
+            return None
+        return self.append_together({name: rows}, part_id)[name]
+
+    def append_together(self, rows: dict[str, DataFrame], part_id: str | None = None) -> dict[str, str]:
+        """Append to several tables in one publication: readers see all of the rows or none."""
+        tag = "" if part_id is None else f"{part_id}-"
+        paths = {name: f"{self.root}/{name}/a-{tag}{uuid.uuid4().hex}" for name in rows}
+        for name, df in rows.items():
+            df.write.mode("errorifexists").parquet(paths[name])
+        self._publish_all({name: {"schema": self.schema(name).jsonValue(), "parts": [*self.parts(name), path]}
+                           for name, path in paths.items()})
+        return paths
 
     def add_columns(self, name: str, columns: list[tuple[str, str]]) -> DataFrame:
         """Widen a table with new nullable columns; existing rows read null in them."""

@@ -1,18 +1,18 @@
 """Resumable ingestion: inbound batch files as a stream, loaded one run at a time.
 
 Files already named in the load log were handled by an earlier run and are
-skipped.  Each micro-batch judges its files exactly as the gated ingest does,
-in arrival order; the first file that would be rejected halts the stream, and
-files after it stay unloaded ("blocked") until it is corrected.  Appends are
-keyed by micro-batch id, so a micro-batch replayed after a sink failure lands
-once, and every processed file is recorded in the load log.
+skipped.  All waiting files are judged together, exactly as the gated ingest
+does; the first in arrival order that would be rejected halts the stream, and
+files after it stay unloaded ("blocked") until it is corrected.  Documents and
+their load-log rows are published together, and files that the log has as loaded
+are left out, so a replayed micro-batch loads each document once.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordergate.plans import ingest
@@ -34,43 +34,47 @@ def stage_inbound(payloads: DataFrame, load_log: DataFrame, landing: str) -> Non
 
 
 def run_ingest_stream(spark: SparkSession, store: TableStore, landing: str, schema, rules,
-                      checkpoint: str, run_id: str | None = None, files_per_batch: int = 1000) -> None:
+                      checkpoint: str, run_id: str | None = None) -> None:
     """Stream the landing folder into the raw table until it drains or a file fails."""
     run_id = run_id or uuid.uuid4().hex
     store.create_if_absent(LOAD_LOG, spark.createDataFrame([], LOG_SCHEMA).schema)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         # Everything cached for this micro-batch is released before the next one.
-        held = [batch.persist()]
+        done = store.read(LOAD_LOG).where("outcome = 'loaded'").select("batch_file")
+        held = [batch.join(done, "batch_file", "left_anti").persist()]
         try:
-            first_bad = judge_and_load(batch, batch_id, held)
+            first_bad = judge_and_load(held[0], held)
         finally:
             ingest.release(held)
         if first_bad is not None:
-            raise IngestHalted(f"micro-batch {batch_id}: a batch file breaks the contract; stream halted")
+            raise IngestHalted(f"micro-batch {batch_id}: {first_bad} breaks the contract; stream halted")
 
-    def judge_and_load(batch: DataFrame, batch_id: int, held: list[DataFrame]) -> int | None:
-        """Load the micro-batch's files up to the first bad one and log them; that file's rank."""
+    def judge_and_load(batch: DataFrame, held: list[DataFrame]) -> str | None:
+        """Load the files before the first bad one and log them; that file's name."""
         table_types = {f.name: f.dataType.simpleString() for f in store.schema(ingest.RAW).fields}
-        verdicts, new_types, _ = ingest.judge_files(spark, batch, rules, table_types, held)
-        order = Window.orderBy("received_at", "batch_file")
-        ranked = verdicts.withColumn("rank", F.row_number().over(order)).persist()
-        held.append(ranked)
-        first_bad = ranked.where(~F.col("loaded")).agg(F.min("rank")).first()[0]
-        cut = first_bad if first_bad is not None else 1 << 62
-        loaded = ranked.where(F.col("rank") < cut).select("batch_file")
-        added = [(r["column_name"], r["data_type"]) for r in new_types.orderBy("column_name").collect()]
-        ingest.load_files(store, batch, loaded, added, part_id=f"{run_id}-{batch_id}")
-        log_rows = ranked.where(F.col("rank") <= cut).select(
+        verdicts, new_types = ingest.judge_files(spark, batch, rules, table_types, held)
+        held.append(verdicts.persist())
+        bad = verdicts.where(~F.col("loaded")).agg(F.min(F.struct("received_at", "batch_file"))).first()[0]
+        before = F.lit(True)
+        if bad is not None:
+            at = F.lit(bad["received_at"].isoformat()).cast("timestamp_ntz")
+            before = (F.col("received_at") < at) | ((F.col("received_at") == at) & (F.col("batch_file") < bad["batch_file"]))
+        loaded = verdicts.where(before).select("batch_file")
+        # Only loaded files add columns: each new one comes from the first file that carries it.
+        added = new_types.join(loaded.withColumnRenamed("batch_file", "defined_by"), "defined_by", "left_semi")
+        added = [(r["column_name"], r["data_type"]) for r in added.orderBy("column_name").collect()]
+        handled = verdicts.where(before | (F.col("batch_file") == (bad["batch_file"] if bad else ""))).withColumn("loads", before)
+        log_rows = handled.select(
             F.lit(None).cast("bigint").alias("entry_id"), "batch_file", F.lit(run_id).alias("run_id"),
-            F.localtimestamp().alias("processed_at"),
-            F.when(F.col("rank") < cut, "loaded").otherwise("rejected").alias("outcome"),
-            F.when(F.col("rank") < cut, F.col("document_count")).cast("int").alias("doc_count"),
+            F.localtimestamp().alias("processed_at"), F.when(F.col("loads"), "loaded").otherwise("rejected").alias("outcome"),
+            F.when(F.col("loads"), F.col("document_count")).cast("int").alias("doc_count"),
         )
-        store.append(LOAD_LOG, log_rows, part_id=f"{run_id}-{batch_id}")
-        return first_bad
+        ingest.load_files(store, batch, loaded, added, {LOAD_LOG: log_rows})
+        return bad and bad["batch_file"]
 
-    inbound = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+    # Without a limit on files, all that wait form one micro-batch, so their number never decides what loads.
+    inbound = spark.readStream.schema(schema).parquet(landing)
     query = (
         inbound.writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint)
@@ -84,12 +88,9 @@ def run_ingest_stream(spark: SparkSession, store: TableStore, landing: str, sche
             raise
 
 
-def stream_outcomes(store: TableStore, landing_files: DataFrame, run_id_filter: str | None = None) -> DataFrame:
+def stream_outcomes(store: TableStore, landing_files: DataFrame) -> DataFrame:
     """Per staged batch file: loaded, rejected, or blocked behind a rejected file."""
-    log = store.read(LOAD_LOG)
-    if run_id_filter is not None:
-        log = log.where(F.col("run_id") == run_id_filter)
-    latest = log.groupBy("batch_file").agg(
+    latest = store.read(LOAD_LOG).groupBy("batch_file").agg(
         F.max_by("outcome", "processed_at").alias("outcome"), F.max_by("doc_count", "processed_at").alias("n"))
     return landing_files.join(latest, "batch_file", "left").select(
         "batch_file",

@@ -1,5 +1,5 @@
 import pytest
-from conftest import same_as_sql
+from comparing import same_as_sql
 
 from ordergate.operators import audits
 from ordergate.plans import jobs

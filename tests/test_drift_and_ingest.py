@@ -1,11 +1,15 @@
 import datetime as dt
+import glob
 import json
 import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from ordergate.operators import drift, volume
+from ordergate.functions.json_items import items_as_text
+from ordergate.operators import contract, drift, volume
 from ordergate.plans import ingest
 from ordergate.sources.tables import TableStore
 from ordergate.streaming import ingest_stream
@@ -89,21 +93,58 @@ def test_volume_alarm_raises_after_writes(spark, scratch):
     assert store.read(ingest.VOLUME).count() == 4
 
 
-def test_stream_halts_at_bad_file_and_resumes_once(spark, scratch):
-    store = TableStore(spark, os.path.join(scratch, "ingest-c"))
+@pytest.mark.parametrize("second_run", ["r1", "r2"])
+def test_stream_halts_at_a_bad_file_and_goes_on_once_it_is_corrected(spark, scratch, second_run):
+    root = os.path.join(scratch, f"stream-{second_run}")
+    store = TableStore(spark, f"{root}/store")
     ingest.ensure_raw_table(store, ingest.RAW)
-    files = [("a.json", 1, [_doc()]), ("b.json", 2, ["{bad"]), ("c.json", 3, [_doc(), _doc()])]
+    # Made-up files: b is damaged, c waits behind it and alone carries a new key.
+    files = [("a.json", 1, [_doc()]), ("b.json", 2, ["{bad"]), ("c.json", 3, [_doc(tip=1), _doc()])]
     payloads = _payloads(spark, files)
-    landing = os.path.join(scratch, "ingest-c-landing")
-    log = spark.createDataFrame([], ingest_stream.LOG_SCHEMA)
-    ingest_stream.stage_inbound(payloads, log, landing)
-    schema = spark.read.parquet(landing).schema
-    checkpoint = os.path.join(scratch, "ingest-c-checkpoint")
-    ingest_stream.run_ingest_stream(spark, store, landing, schema, _rules(spark), checkpoint, run_id="r1")
-    staged = payloads.select("batch_file").distinct()
-    got = {r[0]: (r[1], r[2]) for r in ingest_stream.stream_outcomes(store, staged, "r1").collect()}
-    assert got == {"a.json": ("loaded", 1), "b.json": ("rejected", 0), "c.json": ("blocked", 0)}
-    assert store.read(ingest.RAW).count() == 1
-    # Restarting from the same checkpoint replays the halted micro-batch; its append is keyed, so it lands once.
-    ingest_stream.run_ingest_stream(spark, store, landing, schema, _rules(spark), checkpoint, run_id="r1")
-    assert store.read(ingest.RAW).count() == 1
+    ingest_stream.stage_inbound(payloads, spark.createDataFrame([], ingest_stream.LOG_SCHEMA), f"{root}/landing")
+    run = lambda run_id: ingest_stream.run_ingest_stream(
+        spark, store, f"{root}/landing", payloads.schema, _rules(spark), f"{root}/checkpoint", run_id=run_id)
+    outcomes = lambda: {r[0]: (r[1], r[2]) for r in ingest_stream.stream_outcomes(store, payloads.select("batch_file").distinct()).collect()}
+    run("r1")
+    assert outcomes() == {"a.json": ("loaded", 1), "b.json": ("rejected", 0), "c.json": ("blocked", 0)}
+    assert store.read(ingest.RAW).count() == 1 and "tip" not in store.read(ingest.RAW).columns
+
+    part, = glob.glob(f"{root}/landing/batch_file=b.json/*.parquet")
+    table = pq.read_table(part, partitioning=None)
+    pq.write_table(table.set_column(table.schema.get_field_index("doc"), "doc", pa.array([_doc()])), part)
+    os.remove(os.path.join(os.path.dirname(part), f".{os.path.basename(part)}.crc"))
+    for run_id in (second_run, "r3"):  # the last run has nothing to do
+        run(run_id)
+        assert outcomes() == {"a.json": ("loaded", 1), "b.json": ("loaded", 1), "c.json": ("loaded", 2)}
+        assert store.read(ingest.RAW).count() == 4 and "tip" in store.read(ingest.RAW).columns
+
+
+def test_numbers_are_stored_as_sent_or_their_file_is_rejected(spark, scratch):
+    store = TableStore(spark, os.path.join(scratch, "ingest-numbers"))
+    price = '"unit_price": 12345678901234567890.50'
+    files = [
+        ("a.json", 1, [_doc(big=2 ** 63)]),                              # the file would define a column that cannot hold it
+        ("b.json", 1, [_doc(big=5, wide=0.5)]),
+        ("c.json", 2, [_doc(wide=1).replace('"wide": 1', '"wide": 1e30')]),
+        ("d.json", 3, [_doc().replace('"unit_price": 1.5', price)]),
+        ("e.json", 4, [_doc().replace('"customer_id": 7', '"customer_id": 1e40')]),
+    ]
+    result = ingest.gated_ingest(spark, store, _payloads(spark, files), _rules(spark), check_volume=False)
+    assert {r[0]: r[1] for r in result.outcomes.collect()} == {
+        "a.json": "rejected", "b.json": "loaded", "c.json": "rejected", "d.json": "loaded", "e.json": "rejected"}
+    assert dict(result.added_columns) == {"big": "bigint", "wide": "decimal(38,10)"}
+    assert any(price.replace(" ", "") in r[0] for r in store.read(ingest.RAW).select("line_items").collect())
+
+
+def test_number_text_stays_as_written(spark):
+    text = '[{"line_item_id": "a \\"5\\" 6.0", "unit_price": 12.50, "quantity": 2e0, "brand": "-7"}, {"unit_price": -0.10}]'
+    items = spark.createDataFrame([(text,)], "t string").select(items_as_text("t")).first()[0]
+    assert [(i["line_item_id"], i["unit_price"], i["quantity"], i["brand"]) for i in items] == [
+        ('a "5" 6.0', "12.50", "2e0", "-7"), (None, "-0.10", None, None)]
+
+
+def test_order_time_with_a_line_break_is_invalid_and_huge_numbers_are_integers(spark):
+    files = _payloads(spark, [("f", 1, [_doc(order_timestamp="2026-07-01T00:00:00Z\n"), _doc()])])
+    assert [r[0] for r in contract.datetime_format_violations(files).collect()] == [0]
+    big = _payloads(spark, [("f", 1, [_doc().replace('"customer_id": 7', '"customer_id": 1e40')])])
+    assert contract.contract_violations(big, _rules(spark)).count() == 0

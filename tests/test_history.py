@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
-from conftest import same_as_sql
+from comparing import same_as_sql
 
 from ordergate.operators import history as hist
 from ordergate.operators import shred, transitions
@@ -61,6 +61,19 @@ def test_null_safe_change_and_return_after_delete(spark):
     assert [(r["status_changed"], r["return_reason_changed"]) for r in flags] == [(False, True)]
 
 
+def test_items_with_several_open_versions(spark, odd):
+    history = spark.read.parquet(f"{odd}/line_item_history.parquet")
+    source = jobs.current_line_items(spark, odd).persist()
+    changes = hist.changes(source, history)
+    assert changes.count() == changes.select("line_item_id").distinct().count()
+    merged = hist.merge_history(history, source, "2026-07-01 02:00:00").persist()
+    new = merged.where("valid_from = '2026-07-01 02:00:00'")
+    assert new.count() == new.select("scd_id").distinct().count() == new.select("line_item_id").distinct().count()
+    assert new.join(changes, "line_item_id").count() == changes.count()
+    again = hist.merge_history(merged, source, "2026-07-01 02:00:00")
+    assert again.exceptAll(merged).isEmpty() and merged.exceptAll(again).isEmpty()
+
+
 def _brute_integrity(rows):
     by = {}
     for r in rows:

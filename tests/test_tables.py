@@ -1,7 +1,9 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from ordergate.sources import tables
 from ordergate.sources.tables import TableStore, align_by_name, ensure_raw_table, ingestion_stamp, spread_scan
 
 
@@ -43,3 +45,14 @@ def test_spread_scan_deals_rows_over_tasks_and_keeps_them_all(spark):
     assert sorted(spread.collect(), key=str) == sorted(one_task.collect(), key=str)
     many = spark.range(100).repartition(6)
     assert spread_scan(many, 4) is many
+
+
+def test_a_failed_publication_leaves_the_old_version(spark, scratch, monkeypatch):
+    store = TableStore(spark, os.path.join(scratch, "store-c"))
+    store.replace("t", spark.createDataFrame([(1,)], "id bigint"))
+    def fail(*args):
+        raise OSError("no space left")
+    monkeypatch.setattr(tables, "_rename", fail)
+    with pytest.raises(OSError):
+        store.replace("t", spark.createDataFrame([(2,)], "id bigint"))
+    assert [r[0] for r in TableStore(spark, store.root).read("t").collect()] == [1]

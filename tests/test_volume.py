@@ -2,7 +2,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from conftest import rows_of, same_as_sql
+from comparing import rows_of, same_as_sql
 
 from ordergate.functions.times import order_date
 from ordergate.operators import volume
