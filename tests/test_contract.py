@@ -74,7 +74,7 @@ CASES = [
 
 
 def test_made_up_documents(spark):
-    rules = _rules(spark, f"{__import__('conftest').os.environ["TEST_DATA_DIR"]}/sf0.01")
+    rules = _rules(spark, f"{os.environ["TEST_DATA_DIR"]}/sf0.01")
     docs = spark.createDataFrame([(i, d) for i, (d, _) in enumerate(CASES)], "payload_id bigint, doc string")
     got = {}
     for r in contract.contract_violations(docs, rules).collect():
@@ -127,7 +127,7 @@ def test_roundtrip_keeps_values(spark, sf001):
 
 
 def test_check_is_not_pushed_below_the_spread(spark):
-    rules = _rules(spark, f"{__import__('conftest').os.environ["TEST_DATA_DIR"]}/sf0.01")
+    rules = _rules(spark, f"{os.environ["TEST_DATA_DIR"]}/sf0.01")
     docs = spark.createDataFrame([(i, d) for i, (d, _) in enumerate(CASES)], "payload_id bigint, doc string")
     rows = contract.contract_violations(spread_scan(docs.coalesce(1), 4), rules)
     plan = rows._jdf.queryExecution().optimizedPlan().toString()
