@@ -96,6 +96,32 @@ def load_rules(contract_rules: DataFrame) -> list[tuple[str, str, str]]:
             for r in contract_rules.orderBy("rule_id").select("path", "keyword", "value").collect()]
 
 
+# JSON Schema keywords that only describe a value.
+ANNOTATIONS = {"$schema", "$id", "$comment", "title", "description", "default", "examples"}
+
+
+def rules_from_schema(schema: dict, path: str = "$") -> list[tuple[str, str, str]]:
+    """Rules ``(path, keyword, value)`` of a JSON Schema; a keyword that has no rule raises."""
+    rules = []
+    for keyword, value in schema.items():
+        if keyword == "type":
+            rules.append((path, "type", value if isinstance(value, str) else "|".join(value)))
+        elif keyword == "required":
+            rules += [(path, "required", key) for key in value]
+        elif keyword in ("minItems", "format"):
+            rules.append((path, keyword, str(value)))
+        elif keyword == "properties":
+            for key, child in value.items():
+                if "." in key or "[" in key:
+                    raise ContractError(f"unsupported key {key!r} at {path}")
+                rules += rules_from_schema(child, f"{path}.{key}")
+        elif keyword == "items" and isinstance(value, dict):
+            rules += rules_from_schema(value, f"{path}[*]")
+        elif keyword not in ANNOTATIONS and (keyword, value) != ("additionalProperties", True):
+            raise ContractError(f"unsupported contract keyword {keyword!r} at {path}")
+    return rules
+
+
 def _v(path: Column, rule: str, null_value: Column | None = None) -> Column:
     flag = F.lit(False) if null_value is None else null_value
     return F.struct(path.alias("path"), F.lit(rule).alias("rule"), flag.alias("null_value"))
