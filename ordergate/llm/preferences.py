@@ -34,11 +34,13 @@ def format_pairs(turns: DataFrame) -> DataFrame:
     Exact repeats of a turn count once; turns with the same number follow each
     other by role, then text.  A null role is "user", a null text empty.  A side
     without turns, or that ends inside the other one, has an empty completion.
-    Turns without a pair_id form one pair.
+    Each turn without a pair_id is a pair of its own, whose other side is empty.
     """
     turn = F.struct("turn", F.coalesce("role", F.lit("user")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     side = lambda name: F.array_sort(F.collect_set(F.when(F.col("side") == name, turn))).alias(name)
-    pairs = turns.groupBy("pair_id").agg(side("chosen"), side("rejected"))
+    alone = lambda name: F.array_compact(F.array(F.when(F.col("side") == name, turn))).alias(name)
+    pairs = turns.filter("pair_id IS NOT NULL").groupBy("pair_id").agg(side("chosen"), side("rejected")) \
+        .unionAll(turns.filter("pair_id IS NULL").select("pair_id", alone("chosen"), alone("rejected")))
     same = F.zip_with("chosen", "rejected", lambda a, b: a["role"].eqNullSafe(b["role"]) & a["text"].eqNullSafe(b["text"]))
     differs = F.array_position(same, False)
     pairs = pairs.withColumn("n_shared", F.when(differs == 0, F.size("chosen")).otherwise(differs - 1).cast("int"))

@@ -234,6 +234,16 @@ def test_preference_pairs(spark):
     assert pairs[3]["n_shared"] == 0 and pairs[3]["prompt"] == "" and pairs[3]["rejected"] == [] and len(pairs) == 4
 
 
+def test_turns_without_a_pair_stay_apart(spark):
+    """Made-up chat turns."""
+    turns = [(None, "chosen", 0, "user", "a"), (None, "chosen", 0, "user", "a"), (None, "rejected", 1, "assistant", "b"), (None, None, 2, "user", "c"), (1, "chosen", 0, "user", "d")]
+    pairs = preferences.format_pairs(spark.createDataFrame(turns, "pair_id int, side string, turn int, role string, text string")).collect()
+    text = lambda side: "".join(s["text"] for s in side)
+    a, b, d = (f"<|im_start|>{role}\n{t}<|im_end|>\n" for role, t in (("user", "a"), ("assistant", "b"), ("user", "d")))
+    assert sorted((r["pair_id"] or 0, r["n_shared"], r["prompt"], text(r["chosen"]), text(r["rejected"])) for r in pairs) == [
+        (0, 0, "", "", ""), (0, 0, "", "", b), (0, 0, "", a, ""), (0, 0, "", a, ""), (1, 0, "", d, "")]
+
+
 def test_languages(spark, docs, empty):
     """Two invented languages; mixed texts name both."""
     draw = np.random.default_rng(4)
