@@ -32,7 +32,7 @@ EMPTY_FRAME = "P*M\x18\x00\x00\x00\x00"
 #: Payloads of fewer bytes are always written whole.
 REVISIT_BYTES = 1000
 SAMPLE_PAGES, SAMPLE_CHARS, DICTIONARY_BYTES = 400, 20_000, 65_536
-#: Record ids carry the page's id in their lower 64 bits.
+#: Record ids carry the page's id in their lower 64 bits; those of pages without an id are of another UUID version.
 _RECORDS = 0x6F72_6465_7267_4174 << 64
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -41,18 +41,29 @@ def _record_id(page_id: int) -> str:
     return f"<urn:uuid:{uuid.UUID(int=_RECORDS | (page_id & (1 << 64) - 1))}>"
 
 
-def _page_id(record_id: str) -> int:
-    low = uuid.UUID(record_id[10:-1]).int & (1 << 64) - 1
+def _derived_id(url: str | None, digest: str) -> str:
+    """Record id of a page without an id, from its url and payload digest."""
+    name = f"{digest} {url or ''}".encode("utf-8", "surrogatepass")
+    return f"<urn:uuid:{uuid.UUID(bytes=hashlib.sha1(name).digest()[:16], version=5)}>"
+
+
+def _page_id(record_id: str) -> int | None:
+    whole = uuid.UUID(record_id[10:-1]).int
+    low = whole & (1 << 64) - 1
+    if whole - low != _RECORDS:
+        return None
     return low - (1 << 64) if low >> 63 else low
 
 
-def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """One WARC record: an HTTP response with its payload, or a revisit with its HTTP headers alone."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
-    head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: {_record_id(page_id)}", f"WARC-Date: {date}",
-            f"WARC-Target-URI: {''.join((url or f'urn:page:{page_id}').split())}",
-            f"WARC-Payload-Digest: sha1:{base64.b32encode(hashlib.sha1(payload).digest()).decode()}"]
+    digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+    record_id = _derived_id(url, digest) if page_id is None else _record_id(page_id)
+    head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: {record_id}", f"WARC-Date: {date}",
+            f"WARC-Target-URI: {''.join((url or (record_id[1:-1] if page_id is None else f'urn:page:{page_id}')).split())}",
+            f"WARC-Payload-Digest: sha1:{digest}"]
     if refers_to is not None:
         head += [f"WARC-Refers-To: {_record_id(refers_to)}", f"WARC-Profile: {PROFILE}"]
     head += ["Content-Type: application/http;msgtype=response", f"Content-Length: {len(block)}"]
@@ -75,34 +86,37 @@ def write(pages: DataFrame, folder: str) -> None:
     """Archive ``pages`` (page_id, url, html) into files in ``folder``, which must not exist.
 
     A null html is an empty payload.  Of rows that share the largest page_id of a
-    payload, each is a response.  Rows without a page_id have no record id and are refused.
+    payload, each is a response.  So is each row without a page_id; its record id
+    is derived from its url and payload.
     """
     html = F.coalesce(F.col("html"), F.lit(""))
-    pages = pages.select(F.when(F.col("page_id").isNull(), F.raise_error(F.lit("a page has no page_id"))).otherwise(F.col("page_id")).alias("page_id"), "url", html.alias("html"))
-    payloads = checkpointed(pages.filter(F.octet_length("html") >= REVISIT_BYTES).select("page_id", F.sha1(F.col("html").cast("binary")).alias("digest")))
+    pages = pages.select("page_id", "url", html.alias("html"))
+    known = pages.filter("page_id IS NOT NULL")
+    payloads = checkpointed(known.filter(F.octet_length("html") >= REVISIT_BYTES).select("page_id", F.sha1(F.col("html").cast("binary")).alias("digest")))
     last = payloads.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).filter("n > 1").drop("n")
     revisits = payloads.join(last, "digest").filter("page_id <> refers_to").select("page_id", "refers_to").distinct()
     n = pages.count()
-    part = F.pmod(F.xxhash64("page_id"), F.lit(1 << 40)) < F.lit(int((1 << 40) * min(1.0, SAMPLE_PAGES / max(1, n))))
     date = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    sample = pages.filter(part).select("page_id", "url", F.substring("html", 1, SAMPLE_CHARS)).collect()
+    sample = pages.sample(min(1.0, SAMPLE_PAGES / max(1, n)), seed=0).select("page_id", "url", F.substring("html", 1, SAMPLE_CHARS)).collect()
     dictionary = train([record(i, url, text.encode("utf-8", "surrogatepass"), None, date) for i, url, text in sample])
 
     def frames(batches):
         import zstandard
 
         packed = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(dictionary)) if dictionary else zstandard.ZstdCompressor(level=3)
+        number = lambda text: None if text is None else int(text)
         begun = False
         for rows in slices(batches, "html", 4_000_000):
-            refers = rows["refers_to"].astype("Int64")
-            out = [packed.compress(record(i, url, text.encode("utf-8", "surrogatepass"), None if to is pd.NA else int(to), date))
-                   for i, url, text, to in zip(rows["page_id"].tolist(), rows["url"], rows["html"], refers)]
+            out = [packed.compress(record(number(i), url, text.encode("utf-8", "surrogatepass"), number(to), date))
+                   for i, url, text, to in zip(rows["page_id"], rows["url"], rows["html"], rows["refers_to"])]
             if not begun:
                 out.insert(0, DICTIONARY_MAGIC + struct.pack("<I", len(dictionary)) + dictionary)
                 begun = True
             yield pd.DataFrame({"frame": out})
 
-    archived = pages.join(revisits, "page_id", "left").mapInPandas(frames, "frame binary")
+    placed = known.join(revisits, "page_id", "left").unionByName(pages.filter("page_id IS NULL").withColumn("refers_to", F.lit(None).cast("long")))
+    # As text, since pandas turns a column of numbers with nulls into floats, which can't hold every id.
+    archived = placed.withColumns({c: F.col(c).cast("string") for c in ("page_id", "refers_to")}).mapInPandas(frames, "frame binary")
     archived.select(F.col("frame").cast("string")).write.option("lineSep", EMPTY_FRAME).text(folder)
 
 
@@ -164,7 +178,7 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
 
 def _rows(found: list[tuple]) -> pd.DataFrame:
     rows = pd.DataFrame(found, columns=["page_id", "url", "payload", "payload_bytes", "payload_digest", "record_type", "refers_to"], dtype=object)
-    return rows.astype({"page_id": "int64", "payload_bytes": "int64", "refers_to": "Int64"})
+    return rows.astype({"page_id": "Int64", "payload_bytes": "int64", "refers_to": "Int64"})
 
 
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:

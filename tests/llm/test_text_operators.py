@@ -300,6 +300,16 @@ def test_archives_round_trip(spark, scratch, empty):
         assert zstandard.ZstdCompressionDict(archive[8:8 + size]).dict_id()
 
 
+def test_pages_without_an_id_are_archived(spark, scratch):
+    copy, big = prose(1, 300), (1 << 62) + 1
+    pages = [(None, "http://a.example/", copy), (None, None, copy), (None, None, None), (big, "http://b.example/", copy), (big + 1, "u", copy)]
+    warc.write(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), f"{scratch}/no-ids")
+    got = warc.read(spark, f"{scratch}/no-ids").collect()
+    key = lambda r: tuple((x is not None, x) for x in r)
+    assert sorted(((r["page_id"], r["refers_to"], r["payload"]) for r in got), key=key) == sorted(
+        [(None, None, copy.encode()), (None, None, copy.encode()), (None, None, b""), (big, big + 1, None), (big + 1, None, copy.encode())], key=key)
+
+
 def test_windows_score_each_token_once():
     lengths = np.array([1, 16, 17, 50])
     ids = np.arange(lengths.sum())
