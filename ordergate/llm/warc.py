@@ -91,10 +91,10 @@ def write(pages: DataFrame, folder: str) -> None:
     """
     html = F.coalesce(F.col("html"), F.lit(""))
     pages = pages.select("page_id", "url", html.alias("html"))
-    known = pages.filter("page_id IS NOT NULL")
-    payloads = checkpointed(known.filter(F.octet_length("html") >= REVISIT_BYTES).select("page_id", F.sha1(F.col("html").cast("binary")).alias("digest")))
+    known = pages.filter("page_id IS NOT NULL").withColumn("digest", F.when(F.octet_length("html") >= REVISIT_BYTES, F.sha1(F.col("html").cast("binary"))))
+    payloads = checkpointed(known.filter("digest IS NOT NULL").select("page_id", "digest"))
     last = payloads.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    revisits = payloads.join(last, "digest").filter("page_id <> refers_to").select("page_id", "refers_to").distinct()
+    revisits = payloads.join(last, "digest").filter("page_id <> refers_to").select("page_id", "digest", "refers_to").distinct()
     n = pages.count()
     date = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     sample = pages.sample(min(1.0, SAMPLE_PAGES / max(1, n)), seed=0).select("page_id", "url", F.substring("html", 1, SAMPLE_CHARS)).collect()
@@ -114,7 +114,7 @@ def write(pages: DataFrame, folder: str) -> None:
                 begun = True
             yield pd.DataFrame({"frame": out})
 
-    placed = known.join(revisits, "page_id", "left").unionByName(pages.filter("page_id IS NULL").withColumn("refers_to", F.lit(None).cast("long")))
+    placed = known.join(revisits, ["page_id", "digest"], "left").drop("digest").unionByName(pages.filter("page_id IS NULL").withColumn("refers_to", F.lit(None).cast("long")))
     # As text, since pandas turns a column of numbers with nulls into floats, which can't hold every id.
     archived = placed.withColumns({c: F.col(c).cast("string") for c in ("page_id", "refers_to")}).mapInPandas(frames, "frame binary")
     archived.select(F.col("frame").cast("string")).write.option("lineSep", EMPTY_FRAME).text(folder)

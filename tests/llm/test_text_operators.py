@@ -310,6 +310,14 @@ def test_pages_without_an_id_are_archived(spark, scratch):
         [(None, None, copy.encode()), (None, None, copy.encode()), (None, None, b""), (big, big + 1, None), (big + 1, None, copy.encode())], key=key)
 
 
+def test_pages_that_share_an_id_keep_their_own_payloads(spark, scratch):
+    a, b, c = (prose(i, 300) for i in range(3))
+    pages = [(1, a), (1, b), (1, c), (2, a), (3, b)]
+    warc.write(spark.createDataFrame(pages, "page_id long, html string").withColumn("url", F.lit("u")), f"{scratch}/shared-ids")
+    got = [(r["page_id"], r["refers_to"] or 0, bytes(r["payload"] or b"").decode()) for r in warc.read(spark, f"{scratch}/shared-ids").collect()]
+    assert sorted(got) == sorted([(1, 2, ""), (1, 3, ""), (1, 0, c), (2, 0, a), (3, 0, b)])
+
+
 def test_windows_score_each_token_once():
     lengths = np.array([1, 16, 17, 50])
     ids = np.arange(lengths.sum())
