@@ -365,6 +365,33 @@ def test_words_and_the_end_add_up_to_one(monkeypatch):
         assert 0.97 < total < 1.001
 
 
+def test_the_model_learns_from_texts_outside_the_sample(spark, monkeypatch):
+    """The first fit sees no words of the other script, so what the model knows of them comes from reading all texts in the tasks."""
+    monkeypatch.setattr(lm_scoring, "RATE", 0.02)
+    monkeypatch.setattr(lm_scoring, "STEPS", 60)
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    docs = spark.createDataFrame([(f"{prose(i, 3)} " + "漢字 naïve " * 60,) for i in range(90)], "text string").repartition(3)
+    model = lm_scoring.Model(vocabulary, [(prose(i, 60).encode(), True) for i in range(20)], lm_scoring.id_counts(lm_scoring.word_counts(docs), vocabulary))
+    ids, _ = subwords.ranked_words(vocabulary)(["漢字".encode(), "naïve".encode()])
+    assert np.isin(ids, model.seen).all()
+    text = [["漢字".encode(), "naïve".encode()] * 20]
+    before = model.log10(text).sum()
+    model.learn(docs)
+    assert model.log10(text).sum() > before + 10
+    assert np.allclose(model.net.emit.sum(0), 1, atol=1e-4)
+
+
+def test_added_readings_weigh_every_text_alike():
+    draw = np.random.default_rng(4)
+    windows = [attention.windows(draw.integers(0, 5, 64), np.array([64]), 5) for _ in range(3)]
+    model = attention.Attention(6)
+    sums = sum(model.read([w], 0.0) for w in windows)
+    assert sums[0] == 3 * 64 and np.allclose(sums, model.read(windows, 0.0), rtol=1e-3, atol=1e-3)
+    counts = model.take(sums)
+    seen = np.bincount(np.concatenate([t[t >= 0] for _, t in windows]), minlength=6)
+    assert np.allclose(counts.sum(1), seen, atol=1e-2)
+
+
 def test_scores_match_a_plain_reading_of_the_base(spark, docs, rows, empty, monkeypatch):
     monkeypatch.setattr(lm_scoring, "STEPS", 30)
     monkeypatch.setattr(lm_scoring, "FREQUENT", 2e-3)
