@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from ordergate.functions.json_items import mark_numbers, unmark_numbers
 from ordergate.functions.kinds import with_document
 from ordergate.operators import contract, drift, volume
-from ordergate.sources.tables import TableStore, align_by_name, ensure_raw_table
+from ordergate.sources.tables import Warehouse, ensure_raw_table
 
 RAW = "raw_orders"
 VOLUME = "daily_volume"
@@ -35,7 +35,7 @@ VOLUME = "daily_volume"
 @dataclass
 class IngestResult:
     outcomes: DataFrame          # batch_file, outcome, doc_count
-    appended: DataFrame | None   # the rows appended, in the table's columns
+    appended: DataFrame          # the rows appended, in the table's columns
     added_columns: list[tuple[str, str]]
 
 
@@ -181,25 +181,20 @@ def documents_as_rows(payloads: DataFrame, column_types: dict[str, str]) -> Data
     return df.select(*cols)
 
 
-def load_files(store: TableStore, payloads: DataFrame, loaded_files: DataFrame,
-               added: list[tuple[str, str]], log: dict[str, DataFrame] | None = None) -> DataFrame | None:
+def load_files(store: Warehouse, payloads: DataFrame, loaded_files: DataFrame,
+               added: list[tuple[str, str]], load_id: str | None = None) -> DataFrame:
     """Add ``added`` columns, then append the documents of ``loaded_files`` to the raw table.
 
-    ``log`` has rows for other tables, which become visible together with the
-    documents.  Returns the appended rows as stored, or None when nothing loads.
+    Returns the appended rows as stored.  Repeating a load under its ``load_id`` replaces them.
     """
     if added:
         store.add_columns(RAW, added)
-    schema = store.schema(RAW)
     docs = payloads.join(loaded_files, "batch_file", "left_semi")
-    rows = dict(log or {})
-    if not docs.isEmpty():
-        rows[RAW] = align_by_name(documents_as_rows(docs, {f.name: f.dataType.simpleString() for f in schema.fields}), schema)
-    written = store.append_together(rows) if rows else {}
-    return store.spark.read.schema(schema).parquet(written[RAW]) if RAW in written else None
+    types = {f.name: f.dataType.simpleString() for f in store.schema(RAW).fields}
+    return store.append(RAW, documents_as_rows(docs, types), load_id)
 
 
-def rebuild_volume(store: TableStore, check: bool = True) -> DataFrame:
+def rebuild_volume(store: Warehouse, check: bool = True) -> DataFrame:
     """Rebuild the daily volume table from the whole raw table, then judge it.
 
     Loaded documents may carry order-time text that is not a timestamp (the
@@ -213,7 +208,7 @@ def rebuild_volume(store: TableStore, check: bool = True) -> DataFrame:
     return series
 
 
-def gated_ingest(spark: SparkSession, store: TableStore, payloads: DataFrame, rules: list[tuple[str, str, str]],
+def gated_ingest(spark: SparkSession, store: Warehouse, payloads: DataFrame, rules: list[tuple[str, str, str]],
                  existing_raw: str | None = None, check_volume: bool = True) -> IngestResult:
     """Load every batch file that passes, all-or-nothing per file, then rebuild and judge volume.
 

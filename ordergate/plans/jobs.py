@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from ordergate.operators import audits, contract, drift
 from ordergate.operators import history as hist
-from ordergate.operators import shred, transitions, volume
+from ordergate.operators import fulfilment, repair, sales, shred, transitions, volume
 from ordergate.plans import ingest
-from ordergate.sources.tables import TableStore, ensure_raw_table as _ensure_raw_table
+from ordergate.sources.tables import Warehouse, ensure_raw_table as _ensure_raw_table
 from ordergate.sources.tables import ingestion_stamp as _ingestion_stamp
 from ordergate.sources.tables import read_table, spread_scan, table_scan, work_dir
 
@@ -31,10 +31,11 @@ log = logging.getLogger(__name__)
 NEXT_HISTORY_RUN = "2026-07-01 02:00:00"
 
 
-def store_for(spark: SparkSession, folder: str) -> TableStore:
-    """A fresh table store for one run over this folder, under the shared work folder."""
+def store_for(spark: SparkSession, folder: str) -> Warehouse:
+    """A new database for one run over this folder, with its files in the shared work folder."""
     tag = hashlib.sha1(folder.encode("utf-8")).hexdigest()[:12]
-    return TableStore(spark, f"{work_dir(spark).rstrip('/')}/ordergate/{tag}/run-{uuid.uuid4().hex}")
+    name = f"ordergate_{tag}_{uuid.uuid4().hex}"
+    return Warehouse(spark, name, f"{work_dir(spark).rstrip('/')}/{name}")
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,6 +143,11 @@ def current_line_items(spark: SparkSession, folder: str) -> DataFrame:
     return shred.current_line_items(_raw_for_items(spark, folder))
 
 
+def daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales by the day an order was first placed, written as the ``daily_sales`` table."""
+    return store_for(spark, folder).replace("daily_sales", sales.daily_sales(_raw_for_items(spark, folder)))
+
+
 # --- history ------------------------------------------------------------------
 
 def scd2_new_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -186,6 +192,27 @@ def history_replay_by_load_day(spark: SparkSession, folder: str) -> DataFrame:
     return hist.history_by_load_day(_raw_for_items(spark, folder))
 
 
+def repair_item_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Mend the stored history so that each item has one version at a time.
+
+    The repaired history and the versions taken out of it are written to tables
+    of their own; returned is what became of each version.
+    """
+    store = store_for(spark, folder)
+    judged = store.replace("line_item_history_repairs", repair.repair_history(_history(spark, folder)))
+    store.replace("line_item_history", judged.where("action <> 'quarantined'").drop("action"))
+    store.replace("line_item_history_quarantine", judged.where("action = 'quarantined'").drop("action"))
+    return judged.select("scd_id", "line_item_id", "valid_from", "valid_to", "action")
+
+
+def daily_item_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    return fulfilment.daily_backlog(_history(spark, folder))
+
+
+def status_lead_times(spark: SparkSession, folder: str) -> DataFrame:
+    return fulfilment.status_lead_times(_history(spark, folder))
+
+
 # --- transitions --------------------------------------------------------------
 
 def previous_values(spark: SparkSession, folder: str) -> DataFrame:
@@ -339,7 +366,7 @@ def ingestion_stamp(spark: SparkSession, folder: str) -> DataFrame:
     return _ingestion_stamp(objects.select("payload_id")).select("payload_id", "_ingestion_timestamp")
 
 
-def _ingest(spark: SparkSession, folder: str, check_volume: bool) -> tuple[ingest.IngestResult, TableStore]:
+def _ingest(spark: SparkSession, folder: str, check_volume: bool) -> tuple[ingest.IngestResult, Warehouse]:
     store = store_for(spark, folder)
     result = ingest.gated_ingest(spark, store, _payloads(spark, folder), _rules(spark, folder),
                                  existing_raw=os.path.join(folder, "raw_orders.parquet"), check_volume=check_volume)
@@ -365,8 +392,6 @@ def append_by_name(spark: SparkSession, folder: str) -> DataFrame:
     """The rows the gated load appends, in the raw table's original sixteen columns."""
     result, _ = _ingest(spark, folder, check_volume=False)
     base = [f.name for f in _raw(spark, folder).schema.fields]
-    if result.appended is None:
-        return _raw(spark, folder).limit(0)
     return result.appended.select(*base)
 
 
@@ -396,11 +421,11 @@ def daily_volume_stream(spark: SparkSession, folder: str) -> DataFrame:
 
     store = store_for(spark, folder)
     raw = _raw(spark, folder).select("_ingestion_timestamp", "order_id", "order_timestamp")
-    landing = f"{store.root}/landing/raw_orders"
+    landing = f"{store.folder}/landing/raw_orders"
     # Files cut by ranges of load time, consumed a few per micro-batch.
     files = max(4, int(spark.conf.get("spark.sql.shuffle.partitions")))
     raw.repartitionByRange(files, "_ingestion_timestamp").write.parquet(landing)
-    series = run_volume_stream(spark, store, landing, raw.schema, f"{store.root}/checkpoints/volume",
+    series = run_volume_stream(spark, store, landing, raw.schema, f"{store.folder}/checkpoints/volume",
                                files_per_batch=max(1, files // 4))
     return store.replace("daily_volume_stream", series)
 
@@ -412,11 +437,11 @@ def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
     store = store_for(spark, folder)
     _ensure_raw_table(store, ingest.RAW, existing=os.path.join(folder, "raw_orders.parquet"))
     done = read_table(spark, folder, "load_log")
-    store.register(ingest_stream.LOAD_LOG, os.path.join(folder, "load_log.parquet"))
+    store.create_landing_table(ingest_stream.LOAD_LOG, existing=os.path.join(folder, "load_log.parquet"))
     payloads = _payloads(spark, folder)
-    landing = f"{store.root}/landing/inbound"
+    landing = f"{store.folder}/landing/inbound"
     ingest_stream.stage_inbound(payloads, done, landing)
-    ingest_stream.run_ingest_stream(spark, store, landing, payloads.schema, _rules(spark, folder), f"{store.root}/checkpoints/inbound")
+    ingest_stream.run_ingest_stream(spark, store, landing, payloads.schema, _rules(spark, folder), f"{store.folder}/checkpoints/inbound")
     _log_volume_verdict(ingest.rebuild_volume(store, check=False))
     staged = payloads.join(done.select("batch_file"), "batch_file", "left_anti").select("batch_file").distinct()
     return ingest_stream.stream_outcomes(store, staged)

@@ -1,13 +1,11 @@
 """Table access: scans, the landing table, appends and whole-table replacement.
 
-Tables are Parquet folders.  A folder path is always an argument; nothing here
-names a fixed location.  Writes go to fresh folders and are published by
-renaming a small catalog file into place (see ``TableStore``).
+Input tables are Parquet folders, whose path is always an argument.  Tables that
+jobs write are Spark's own, in a database of its catalog (see ``Warehouse``).
 """
 
 from __future__ import annotations
 
-import json
 import os
 import uuid
 
@@ -74,159 +72,104 @@ def work_dir(spark: SparkSession) -> str:
     return path
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
+# Partition of a landing table: the load that appended its rows.
+LOAD_ID = "load_id"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _hadoop_fs(spark, path)
-    return bool(fs.exists(jpath))
+class Warehouse:
+    """Tables of one database in Spark's catalog, each read through a view.
 
+    ``replace`` writes the new content as a table of its own and then points the
+    view at it, so readers see the old rows or the new ones, and a failed run
+    leaves the old ones.  A landing table grows by loads, each one partition, so a
+    load that is repeated under its id replaces its own rows and nothing else; rows
+    that were there before stay where they lie.
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, jpath = _hadoop_fs(spark, path)
-    out = fs.create(jpath, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def _rename(spark: SparkSession, source: str, target: str) -> None:
-    """Move a finished file to a name that no file has yet."""
-    fs, to = _hadoop_fs(spark, target)
-    if fs.exists(to) or not fs.rename(spark._jvm.org.apache.hadoop.fs.Path(source), to):
-        raise RuntimeError(f"{target} was not published; another run may be writing to the same store")
-
-
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    fs, jpath = _hadoop_fs(spark, path)
-    if not fs.exists(jpath):
-        return None
-    stream = fs.open(jpath)
-    try:
-        reader = spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        line = reader.readLine()
-        return None if line is None else str(line)
-    finally:
-        stream.close()
-
-
-class TableStore:
-    """Parquet tables under one root folder, described by one catalog.
-
-    A table is a schema plus a list of Parquet folders ("parts").  The catalog is
-    a small JSON file with all tables, and every change -- replace, append, add
-    columns -- writes its data first, then a new catalog under the next number.
-    Renaming that finished file into place publishes the change, so a failed run
-    leaves the previous version readable, readers never see old and new rows
-    mixed, and appends to several tables become visible together.  One run
-    writes to a store at a time.  Adding columns only widens the schema: Parquet
-    reads a missing column as null, so no existing file is rewritten.  An
-    existing folder can be registered as a table without copying it.
+    With a metastore the database lasts, and every run goes on from the tables of
+    the last one.  ``location`` is where a new database keeps its files; by default
+    Spark's warehouse folder.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _catalog(self) -> tuple[int, dict]:
-        """Number and tables of the newest catalog."""
-        fs, root = _hadoop_fs(self.spark, self.root)
-        names = [f.getPath().getName() for f in fs.listStatus(root)] if fs.exists(root) else []
-        numbers = [int(n[8:-5]) for n in names if n.startswith("catalog-") and n.endswith(".json")]
-        if not numbers:
-            return 0, {}
-        return max(numbers), json.loads(_read_text(self.spark, self._catalog_path(max(numbers))))
-
-    def _catalog_path(self, number: int) -> str:
-        return f"{self.root}/catalog-{number:012d}.json"
+        self.database = database
+        place = "" if location is None else f" LOCATION '{location}'"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{place}")
 
-    def manifest(self, name: str) -> dict | None:
-        return self._catalog()[1].get(name)
+    @property
+    def folder(self) -> str:
+        """Where the database keeps its files."""
+        return self.spark.catalog.getDatabase(self.database).locationUri.rstrip("/")
 
-    def _publish(self, name: str, schema: StructType, parts: list[str]) -> None:
-        self._publish_all({name: {"schema": schema.jsonValue(), "parts": parts}})
+    def _sql_name(self, name: str) -> str:
+        return f"`{self.database}`.`{name}`"
 
-    def _publish_all(self, changed: dict[str, dict]) -> None:
-        number, tables = self._catalog()
-        draft = f"{self.root}/draft-{uuid.uuid4().hex}.json"
-        _write_text(self.spark, draft, json.dumps(tables | changed))
-        _rename(self.spark, draft, self._catalog_path(number + 1))
+    def _has(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(self._sql_name(name))
 
     def exists(self, name: str) -> bool:
-        return self.manifest(name) is not None
-
-    def schema(self, name: str) -> StructType:
-        m = self.manifest(name)
-        if m is None:
-            raise FileNotFoundError(f"table {name!r} does not exist under {self.root}")
-        return StructType.fromJson(m["schema"])
-
-    def parts(self, name: str) -> list[str]:
-        m = self.manifest(name)
-        return [] if m is None else list(m["parts"])
+        return self._has(name)
 
     def read(self, name: str) -> DataFrame:
-        schema = self.schema(name)
-        parts = self.parts(name)
-        if not parts:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*parts)
-
-    def register(self, name: str, path: str) -> DataFrame:
-        """Make existing Parquet data at ``path`` the table's content, without copying."""
-        schema = self.spark.read.parquet(path).schema
-        self._publish(name, schema, [path])
-        return self.read(name)
+        return self.spark.table(self._sql_name(name))
+
+    def schema(self, name: str) -> StructType:
+        return self.read(name).schema
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write ``rows`` as the table's complete new content, then publish it."""
-        path = f"{self.root}/{name}/v-{uuid.uuid4().hex}"
-        rows.write.mode("errorifexists").parquet(path)
-        self._publish(name, rows.schema, [path])
+        """Make ``rows`` the whole content of the table."""
+        version = self._sql_name(f"{name}__{uuid.uuid4().hex}")
+        rows.write.saveAsTable(version, format="parquet")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self._sql_name(name)} AS SELECT * FROM {version}")
         return self.read(name)
 
-    def create_if_absent(self, name: str, schema: StructType) -> DataFrame:
-        """Create an empty table with ``schema`` unless the table already exists."""
+    def create_landing_table(self, name: str, schema: StructType | None = None, existing: str | None = None) -> DataFrame:
+        """Create a table that loads are appended to, unless there is one.
+
+        ``existing`` is a path with Parquet data that holds the table's first rows
+        and gives its columns; it is read in place.
+        """
         if not self.exists(name):
-            self._publish(name, schema, [])
+            if existing is not None:
+                self.spark.sql(f"CREATE TABLE {self._sql_name(name + '__before')} USING parquet LOCATION '{existing}'")
+                schema = self.schema(f"{name}__before")
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+            self.spark.sql(f"CREATE TABLE {self._sql_name(name + '__loads')} ({columns}, {LOAD_ID} string) USING parquet PARTITIONED BY ({LOAD_ID})")
+            self._show(name)
         return self.read(name)
 
-    def append(self, name: str, rows: DataFrame, part_id: str | None = None) -> str | None:
-        """Append ``rows`` (already in the table's columns) as a new part and return its folder.
-
-        With ``part_id`` the append is idempotent: when a part is already
-        published under that id nothing is written, and None is returned.
-        """
-        known = f"{self.root}/{name}/a-{part_id}-"
-        if part_id is not None and any(part.startswith(known) for part in self.parts(name)):
-            return None
-        return self.append_together({name: rows}, part_id)[name]
-
-    def append_together(self, rows: dict[str, DataFrame], part_id: str | None = None) -> dict[str, str]:
-        """Append to several tables in one publication: readers see all of the rows or none."""
-        tag = "" if part_id is None else f"{part_id}-"
-        paths = {name: f"{self.root}/{name}/a-{tag}{uuid.uuid4().hex}" for name in rows}
-        for name, df in rows.items():
-            df.write.mode("errorifexists").parquet(paths[name])
-        self._publish_all({name: {"schema": self.schema(name).jsonValue(), "parts": [*self.parts(name), path]}
-                           for name, path in paths.items()})
-        return paths
+    def _show(self, name: str) -> None:
+        """Point a landing table's view at its loads and at the rows from before them."""
+        columns = [f for f in self.schema(f"{name}__loads").fields if f.name != LOAD_ID]
+        select = f"SELECT {', '.join(f'`{f.name}`' for f in columns)} FROM {self._sql_name(name + '__loads')}"
+        if self._has(f"{name}__before"):
+            known = set(self.schema(f"{name}__before").names)
+            before = [f"`{f.name}`" if f.name in known else f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in columns]
+            select = f"SELECT {', '.join(before)} FROM {self._sql_name(name + '__before')} UNION ALL {select}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self._sql_name(name)} AS {select}")
 
     def add_columns(self, name: str, columns: list[tuple[str, str]]) -> DataFrame:
-        """Widen a table with new nullable columns; existing rows read null in them."""
-        schema = self.schema(name)
-        known = {f.name for f in schema.fields}
-        fresh = [(c, t) for c, t in columns if c not in known]
+        """Widen a landing table; existing rows read null in the new columns."""
+        known = set(self.schema(name).names)
+        fresh = [f"`{c}` {t}" for c, t in columns if c not in known]
         if fresh:
-            widened = StructType(schema.fields + list(StructType.fromDDL(
-                ", ".join(f"`{c}` {t}" for c, t in fresh)).fields))
-            self._publish(name, widened, self.parts(name))
+            self.spark.sql(f"ALTER TABLE {self._sql_name(name + '__loads')} ADD COLUMNS ({', '.join(fresh)})")
+            self._show(name)
         return self.read(name)
 
+    def append(self, name: str, rows: DataFrame, load_id: str | None = None) -> DataFrame:
+        """Append ``rows`` by column name as one load and return them as stored.
+
+        A load that is repeated under the same ``load_id`` replaces what it stored before.
+        """
+        load_id = load_id or uuid.uuid4().hex
+        loads = self._sql_name(f"{name}__loads")
+        # The rows of a stream belong to a session of its own, so this one must look at the files anew.
+        rows.sparkSession.sql(f"INSERT OVERWRITE {loads} PARTITION ({LOAD_ID} = '{load_id}') BY NAME SELECT * FROM {{rows}}",
+                              rows=align_by_name(rows, self.schema(name)))
+        self.spark.catalog.refreshTable(loads)
+        return self.spark.table(loads).where(F.col(LOAD_ID) == load_id).drop(LOAD_ID)
+
 
 def raw_table_schema(extra: list[tuple[str, str]] | None = None) -> StructType:
     """Schema of a new landing table: the base order columns plus ``extra``."""
@@ -234,19 +177,15 @@ def raw_table_schema(extra: list[tuple[str, str]] | None = None) -> StructType:
     return StructType.fromDDL(", ".join(f"`{c}` {t}" for c, t in cols))
 
 
-def ensure_raw_table(store: TableStore, name: str, columns: list[tuple[str, str]] | None = None,
+def ensure_raw_table(store: Warehouse, name: str, columns: list[tuple[str, str]] | None = None,
                      existing: str | None = None) -> DataFrame:
     """Create the landing table with the base order columns if it is absent.
 
     An existing table keeps every row and column as stored; calling twice
     changes nothing.  ``existing`` names Parquet data that already holds the
-    table's rows; it is registered in place rather than copied.
+    table's rows; it is read in place rather than copied.
     """
-    if not store.exists(name):
-        if existing is not None:
-            return store.register(name, existing)
-        return store.create_if_absent(name, raw_table_schema(columns))
-    return store.read(name)
+    return store.create_landing_table(name, raw_table_schema(columns), existing)
 
 
 def ingestion_stamp(rows: DataFrame, at: str | None = None, column: str = "_ingestion_timestamp") -> DataFrame:
@@ -274,10 +213,3 @@ def align_by_name(rows: DataFrame, target: StructType) -> DataFrame:
             for f in target.fields
         ]
     )
-
-
-def append_by_name(store: TableStore, name: str, rows: DataFrame, part_id: str | None = None) -> DataFrame:
-    """Append rows to a table, matching columns by name; no deduplication."""
-    aligned = align_by_name(rows, store.schema(name))
-    store.append(name, aligned, part_id)
-    return aligned

@@ -3,20 +3,22 @@
 Files already named in the load log were handled by an earlier run and are
 skipped.  All waiting files are judged together, exactly as the gated ingest
 does; the first in arrival order that would be rejected halts the stream, and
-files after it stay unloaded ("blocked") until it is corrected.  Documents and
-their load-log rows are published together, and files that the log has as loaded
-are left out, so a replayed micro-batch loads each document once.
+files after it stay unloaded ("blocked") until it is corrected.  Each micro-batch
+is one load of the raw table and of the load log, so repeating it after a stop
+replaces its rows and loads each document once.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ordergate.plans import ingest
-from ordergate.sources.tables import TableStore
+from ordergate.sources.tables import Warehouse
 
 LOAD_LOG = "load_log"
 LOG_SCHEMA = ("entry_id bigint, batch_file string, run_id string, processed_at timestamp_ntz, "
@@ -28,29 +30,28 @@ class IngestHalted(RuntimeError):
 
 
 def stage_inbound(payloads: DataFrame, load_log: DataFrame, landing: str) -> None:
-    """Write unprocessed inbound documents as one Parquet folder per batch file."""
-    todo = payloads.join(load_log.select("batch_file"), "batch_file", "left_anti")
-    todo.repartition("batch_file").write.mode("errorifexists").partitionBy("batch_file").parquet(landing)
+    """Write unprocessed inbound documents to the folder that the stream reads."""
+    payloads.join(load_log.select("batch_file"), "batch_file", "left_anti").write.parquet(landing)
 
 
-def run_ingest_stream(spark: SparkSession, store: TableStore, landing: str, schema, rules,
+def run_ingest_stream(spark: SparkSession, store: Warehouse, landing: str, schema, rules,
                       checkpoint: str, run_id: str | None = None) -> None:
     """Stream the landing folder into the raw table until it drains or a file fails."""
     run_id = run_id or uuid.uuid4().hex
-    store.create_if_absent(LOAD_LOG, spark.createDataFrame([], LOG_SCHEMA).schema)
+    store.create_landing_table(LOAD_LOG, StructType.fromDDL(LOG_SCHEMA))
+    stream_id = hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:12]
 
     def process(batch: DataFrame, batch_id: int) -> None:
         # Everything cached for this micro-batch is released before the next one.
-        done = store.read(LOAD_LOG).where("outcome = 'loaded'").select("batch_file")
-        held = [batch.join(done, "batch_file", "left_anti").persist()]
+        held = [batch.persist()]
         try:
-            first_bad = judge_and_load(held[0], held)
+            first_bad = judge_and_load(held[0], held, f"{stream_id}-{batch_id}")
         finally:
             ingest.release(held)
         if first_bad is not None:
             raise IngestHalted(f"micro-batch {batch_id}: {first_bad} breaks the contract; stream halted")
 
-    def judge_and_load(batch: DataFrame, held: list[DataFrame]) -> str | None:
+    def judge_and_load(batch: DataFrame, held: list[DataFrame], load_id: str) -> str | None:
         """Load the files before the first bad one and log them; that file's name."""
         table_types = {f.name: f.dataType.simpleString() for f in store.schema(ingest.RAW).fields}
         verdicts, new_types = ingest.judge_files(spark, batch, rules, table_types, held)
@@ -70,7 +71,8 @@ def run_ingest_stream(spark: SparkSession, store: TableStore, landing: str, sche
             F.localtimestamp().alias("processed_at"), F.when(F.col("loads"), "loaded").otherwise("rejected").alias("outcome"),
             F.when(F.col("loads"), F.col("document_count")).cast("int").alias("doc_count"),
         )
-        ingest.load_files(store, batch, loaded, added, {LOAD_LOG: log_rows})
+        ingest.load_files(store, batch, loaded, added, load_id)
+        store.append(LOAD_LOG, log_rows, load_id)
         return bad and bad["batch_file"]
 
     # Without a limit on files, all that wait form one micro-batch, so their number never decides what loads.
@@ -88,7 +90,7 @@ def run_ingest_stream(spark: SparkSession, store: TableStore, landing: str, sche
             raise
 
 
-def stream_outcomes(store: TableStore, landing_files: DataFrame) -> DataFrame:
+def stream_outcomes(store: Warehouse, landing_files: DataFrame) -> DataFrame:
     """Per staged batch file: loaded, rejected, or blocked behind a rejected file."""
     latest = store.read(LOAD_LOG).groupBy("batch_file").agg(
         F.max_by("outcome", "processed_at").alias("outcome"), F.max_by("doc_count", "processed_at").alias("n"))

@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from ordergate.functions.times import order_date
 from ordergate.operators import volume
-from ordergate.sources.tables import TableStore
+from ordergate.sources.tables import Warehouse
 
 COUNTS = "volume_counts"
 
 
-def run_volume_stream(spark: SparkSession, store: TableStore, source: str, schema, checkpoint: str,
+def run_volume_stream(spark: SparkSession, store: Warehouse, source: str, schema, checkpoint: str,
                       files_per_batch: int = 128) -> DataFrame:
     """Consume Parquet files of raw rows under ``source`` and return the daily volume series."""
     rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)

@@ -1,6 +1,7 @@
 import os
 import sys
 import tempfile
+import uuid
 
 import pytest
 from pyspark.sql import SparkSession
@@ -20,6 +21,7 @@ def spark():
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
@@ -35,6 +37,18 @@ def scratch():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
 
+@pytest.fixture(scope="session")
+def warehouse(spark, scratch):
+    """Makes new, empty databases."""
+    from ordergate.sources.tables import Warehouse
+
+    def new() -> Warehouse:
+        name = f"test_{uuid.uuid4().hex}"
+        return Warehouse(spark, name, f"{scratch}/{name}")
+
+    return new
+
+
 @pytest.fixture(scope="session")
 def sf001():
     return os.path.join(data_root(), "sf0.01")

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from ordergate.functions.json_items import items_as_text
 from ordergate.operators import contract, drift, volume
 from ordergate.plans import ingest
-from ordergate.sources.tables import TableStore
 from ordergate.streaming import ingest_stream
 
 BASE = {"event_id": "EVT-1", "order_id": "ORD-1", "customer_id": 7, "checkout_type": "guest",
@@ -63,8 +62,8 @@ def test_infer_types_and_collisions(spark):
     assert [tuple(r) for r in drift.lossy_values(bad, {"customer_id": "bigint"}).collect()] == [(0, "customer_id", "true")]
 
 
-def test_gated_ingest_all_or_nothing_per_file(spark, scratch):
-    store = TableStore(spark, os.path.join(scratch, "ingest-a"))
+def test_gated_ingest_all_or_nothing_per_file(spark, warehouse):
+    store = warehouse()
     files = [
         ("a.json", 1, [_doc(), _doc(tip=5)]),
         ("b.json", 2, [_doc(), '{"truncated": ']),        # one bad document rejects the file
@@ -83,8 +82,8 @@ def test_gated_ingest_all_or_nothing_per_file(spark, scratch):
     assert json.loads(items) == BASE["line_items"]
 
 
-def test_volume_alarm_raises_after_writes(spark, scratch):
-    store = TableStore(spark, os.path.join(scratch, "ingest-b"))
+def test_volume_alarm_raises_after_writes(spark, warehouse):
+    store = warehouse()
     docs = [_doc(order_timestamp=f"2026-07-0{d}T00:00:00Z") for d in (1, 2, 3) for _ in range(10)]
     docs.append(_doc(order_timestamp="2026-07-04T00:00:00Z"))
     with pytest.raises(volume.VolumeAlarm):
@@ -94,9 +93,9 @@ def test_volume_alarm_raises_after_writes(spark, scratch):
 
 
 @pytest.mark.parametrize("second_run", ["r1", "r2"])
-def test_stream_halts_at_a_bad_file_and_goes_on_once_it_is_corrected(spark, scratch, second_run):
+def test_stream_halts_at_a_bad_file_and_goes_on_once_it_is_corrected(spark, warehouse, scratch, second_run):
     root = os.path.join(scratch, f"stream-{second_run}")
-    store = TableStore(spark, f"{root}/store")
+    store = warehouse()
     ingest.ensure_raw_table(store, ingest.RAW)
     # Made-up files: b is damaged, c waits behind it and alone carries a new key.
     files = [("a.json", 1, [_doc()]), ("b.json", 2, ["{bad"]), ("c.json", 3, [_doc(tip=1), _doc()])]
@@ -109,18 +108,19 @@ def test_stream_halts_at_a_bad_file_and_goes_on_once_it_is_corrected(spark, scra
     assert outcomes() == {"a.json": ("loaded", 1), "b.json": ("rejected", 0), "c.json": ("blocked", 0)}
     assert store.read(ingest.RAW).count() == 1 and "tip" not in store.read(ingest.RAW).columns
 
-    part, = glob.glob(f"{root}/landing/batch_file=b.json/*.parquet")
-    table = pq.read_table(part, partitioning=None)
-    pq.write_table(table.set_column(table.schema.get_field_index("doc"), "doc", pa.array([_doc()])), part)
-    os.remove(os.path.join(os.path.dirname(part), f".{os.path.basename(part)}.crc"))
+    for part in glob.glob(f"{root}/landing/*.parquet"):
+        table = pq.read_table(part)
+        docs = [_doc() if d == "{bad" else d for d in table["doc"].to_pylist()]
+        pq.write_table(table.set_column(table.schema.get_field_index("doc"), "doc", pa.array(docs, pa.string())), part)
+        os.remove(os.path.join(os.path.dirname(part), f".{os.path.basename(part)}.crc"))
     for run_id in (second_run, "r3"):  # the last run has nothing to do
         run(run_id)
         assert outcomes() == {"a.json": ("loaded", 1), "b.json": ("loaded", 1), "c.json": ("loaded", 2)}
         assert store.read(ingest.RAW).count() == 4 and "tip" in store.read(ingest.RAW).columns
 
 
-def test_numbers_are_stored_as_sent_or_their_file_is_rejected(spark, scratch):
-    store = TableStore(spark, os.path.join(scratch, "ingest-numbers"))
+def test_numbers_are_stored_as_sent_or_their_file_is_rejected(spark, warehouse):
+    store = warehouse()
     price = '"unit_price": 12345678901234567890.50'
     files = [
         ("a.json", 1, [_doc(big=2 ** 63)]),                              # the file would define a column that cannot hold it
