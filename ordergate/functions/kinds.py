@@ -42,11 +42,20 @@ def parse_document(text: Column | str) -> Column:
     """The document as a variant when the text is exactly one JSON value, else null.
 
     White space around the value is allowed; trailing text, a second value,
-    truncation, ``NaN`` and duplicate keys give null.
+    truncation and ``NaN`` give null.
     """
     return unwrap_document(wrap_document(text))
 
 
+def accept_repeated_keys(df: DataFrame) -> DataFrame:
+    """``df``, whose session from now on parses objects that repeat a key; the last value counts.
+
+    Such objects are valid JSON, but Spark refuses them unless told otherwise.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return df
+
+
 def with_document(df: DataFrame, text: str = "doc", out: str = "_v") -> DataFrame:
     """Add the parsed document as ``out``, parsing each text exactly once.
 
@@ -59,7 +68,7 @@ def with_document(df: DataFrame, text: str = "doc", out: str = "_v") -> DataFram
     whole = (f"w IS NOT NULL AND try_variant_get(w, '$[1]', 'string') = '{DOCUMENT_END}' "
              f"AND try_variant_get(w, '$[2]', 'variant') IS NULL")
     parsed = f"element_at(transform(array({wrapped}), w -> CASE WHEN {whole} THEN try_variant_get(w, '$[0]', 'variant') END), 1)"
-    return df.withColumn(out, F.expr(parsed))
+    return accept_repeated_keys(df).withColumn(out, F.expr(parsed))
 
 
 def json_path(path: str, key: str) -> str:

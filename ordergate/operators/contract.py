@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ordergate.functions.json_items import mark_numbers, unmark_numbers
 from ordergate.functions.kinds import (
-    DOCUMENT_END, member, select_where, with_document,
+    DOCUMENT_END, accept_repeated_keys, member, select_where, with_document,
 )
 
 KEYWORDS = {"type", "required", "minItems", "format"}
@@ -310,6 +310,14 @@ class CompiledContract:
         w = names("w")
         return f"filter(concat({', '.join(arrays)}), {w} -> {w} IS NOT NULL)"
 
+    def _check(self, names: _Names, v: str) -> str:
+        return (f"CASE WHEN {v} IS NULL THEN CAST(array({_viol(_lit('$'), 'parse')}) AS array<{VIOLATION}>) "
+                f"ELSE {self._document_rules(names, v)} END")
+
+    def of_parsed(self, value: str = "_v") -> Column:
+        """Violations of a document that is parsed already; null counts as one that does not parse."""
+        return F.expr(self._check(_Names(), f"`{value}`"))
+
     def sql(self, text: str) -> str:
         """SQL for ``array<struct<path, rule, null_value>>`` of every violation of ``text``.
 
@@ -323,9 +331,7 @@ class CompiledContract:
             whole = (f"{w} IS NOT NULL AND try_variant_get({w}, '$[1]', 'string') = {_lit(DOCUMENT_END)} "
                      f"AND try_variant_get({w}, '$[2]', 'variant') IS NULL")
             doc = f"CASE WHEN {whole} THEN try_variant_get({w}, '$[0]', 'variant') END"
-            return _let(names, doc, lambda v: (
-                f"CASE WHEN {v} IS NULL THEN CAST(array({_viol(_lit('$'), 'parse')}) AS array<{VIOLATION}>) "
-                f"ELSE {self._document_rules(names, v)} END"))
+            return _let(names, doc, lambda v: self._check(names, v))
 
         return _let(names, wrapped, on_wrapped)
 
@@ -339,7 +345,7 @@ class CompiledContract:
         """``docs`` plus ``out``, the violations of each document."""
         if text not in self._columns:
             self._columns[text] = self.column(text)
-        return docs.withColumn(out, self._columns[text])
+        return accept_repeated_keys(docs).withColumn(out, self._columns[text])
 
 
 _COMPILED: dict = {}
@@ -430,7 +436,11 @@ def gate_report(payloads: DataFrame, rules: list[tuple[str, str, str]], check_fo
     Each document is judged in place (one scan); only a per-file count is
     shuffled, after a map-side partial aggregate.
     """
-    checked = compiled(rules, check_formats).violations(payloads.select("batch_file", "doc"))
+    return file_report(compiled(rules, check_formats).violations(payloads.select("batch_file", "doc")))
+
+
+def file_report(checked: DataFrame) -> DataFrame:
+    """Documents, invalid documents and the verdict per ``batch_file``, from each document's ``violations``."""
     return (
         checked.select("batch_file", (F.size("violations") > 0).alias("bad"))
         .groupBy("batch_file")

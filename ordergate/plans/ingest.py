@@ -57,9 +57,14 @@ def release(held: list[DataFrame]) -> None:
     held.clear()
 
 
-def judge_files(spark: SparkSession, payloads: DataFrame, rules: list[tuple[str, str, str]],
+def parsed(payloads: DataFrame) -> DataFrame:
+    """The documents with ``_v``, their parsed value.  Judging and loading both read it, so a caller should cache it."""
+    return with_document(payloads.select("payload_id", "batch_file", "received_at", "doc"), "doc", "_v")
+
+
+def judge_files(spark: SparkSession, docs: DataFrame, rules: list[tuple[str, str, str]],
                 table_types: dict[str, str], held: list[DataFrame] | None = None) -> tuple[DataFrame, DataFrame]:
-    """Decide which batch files load.
+    """Decide which batch files load, from their ``parsed`` documents.
 
     Returns ``(verdicts, new_column_types)``: per file ``batch_file, received_at,
     document_count, loaded``; and per new column its type and ``defined_by``, the
@@ -73,14 +78,11 @@ def judge_files(spark: SparkSession, payloads: DataFrame, rules: list[tuple[str,
         held.append(df.persist())
         return held[-1]
 
-    docs = payloads.select("payload_id", "batch_file", "received_at", "doc")
-    # Contract verdicts are reduced to one row per file before anything filters
-    # on them: a filter on the per-document check itself would be pushed down
-    # to the scan and run the check there, ahead of any spreading of the work.
-    broken_contract = contract.gate_report(docs, rules).where(~F.col("passes")).select("batch_file")
-    # The top-level keys feed several checks; what these need of each value is kept rather than
-    # parsed again, and the values themselves, nested items included, are not.
-    values = drift.top_level_values(docs, keep=("payload_id", "batch_file", "received_at"))
+    checked = docs.select("batch_file", contract.compiled(rules).of_parsed().alias("violations"))
+    broken_contract = contract.file_report(checked).where(~F.col("passes")).select("batch_file")
+    # The top-level keys feed several checks; what these need of each value is kept, and the
+    # values themselves, nested items included, are not.
+    values = drift.parsed_values(docs, keep=("payload_id", "batch_file", "received_at"))
     fits = lambda type_name: F.coalesce(drift.fits(type_name), F.lit(False))
     values = keep(values.select(
         "payload_id", "batch_file", "received_at", "key", "column_name", "kind", drift.is_lossy(table_types).alias("lossy"),
@@ -149,26 +151,26 @@ def _lower_key(key, value):
     return F.lower(key)
 
 
-def documents_as_rows(payloads: DataFrame, column_types: dict[str, str]) -> DataFrame:
-    """Each document as a row of the raw table, matched to columns by lower-cased key.
+def documents_as_rows(docs: DataFrame, column_types: dict[str, str]) -> DataFrame:
+    """Each ``parsed`` document as a row of the raw table, matched to columns by lower-cased key.
 
     String columns take strings as sent and other values as JSON text;
     number columns take the exact number; nested values keep every field,
-    nulls included.  ``_ingestion_timestamp`` is the file's arrival time.
+    nulls included.  Of a repeated key the last value counts.
+    ``_ingestion_timestamp`` is the file's arrival time.
     """
-    with_v = with_document(payloads.select("received_at", "doc"), "doc", "_v")
-    # Loaded documents have no two keys equal after lower-casing, so the maps
+    # Loaded documents have no two keys equal after lower-casing, so the map
     # can be re-keyed by lower-cased name once and then looked up per column.
     entries = F.transform_keys(F.try_variant_get(F.col("_v"), "$", "map<string,variant>"), _lower_key)
-    texts = F.transform_keys(F.from_json(mark_numbers(F.col("doc")), "map<string,string>"), _lower_key)
-    df = with_v.select("received_at", entries.alias("_e"), texts.alias("_t"))
+    texts = F.map_entries(F.from_json(mark_numbers(F.col("doc")), "map<string,string>"))
+    df = docs.select("received_at", entries.alias("_e"), texts.alias("_t"))
     cols = []
     for name, type_name in column_types.items():
         if name == drift.LOAD_TIME_COLUMN:
             cols.append(F.col("received_at").cast("timestamp_ntz").alias(name))
             continue
         value = F.try_element_at(F.col("_e"), F.lit(name))
-        text = F.try_element_at(F.col("_t"), F.lit(name))
+        text = F.try_element_at(F.filter("_t", lambda e: F.lower(e["key"]) == name), F.lit(-1))["value"]
         if type_name == "string":
             c = unmark_numbers(text)
         elif type_name == "variant":
@@ -181,17 +183,17 @@ def documents_as_rows(payloads: DataFrame, column_types: dict[str, str]) -> Data
     return df.select(*cols)
 
 
-def load_files(store: Warehouse, payloads: DataFrame, loaded_files: DataFrame,
+def load_files(store: Warehouse, docs: DataFrame, loaded_files: DataFrame,
                added: list[tuple[str, str]], load_id: str | None = None) -> DataFrame:
-    """Add ``added`` columns, then append the documents of ``loaded_files`` to the raw table.
+    """Add ``added`` columns, then append the ``parsed`` documents of ``loaded_files`` to the raw table.
 
     Returns the appended rows as stored.  Repeating a load under its ``load_id`` replaces them.
     """
     if added:
         store.add_columns(RAW, added)
-    docs = payloads.join(loaded_files, "batch_file", "left_semi")
+    loaded = docs.join(loaded_files, "batch_file", "left_semi")
     types = {f.name: f.dataType.simpleString() for f in store.schema(RAW).fields}
-    return store.append(RAW, documents_as_rows(docs, types), load_id)
+    return store.append(RAW, documents_as_rows(loaded, types), load_id)
 
 
 def rebuild_volume(store: Warehouse, check: bool = True) -> DataFrame:
@@ -219,13 +221,14 @@ def gated_ingest(spark: SparkSession, store: Warehouse, payloads: DataFrame, rul
     """
     ensure_raw_table(store, RAW, existing=existing_raw)
     table_types = {f.name: f.dataType.simpleString() for f in store.schema(RAW).fields}
-    held: list[DataFrame] = []
-    verdicts, new_types = judge_files(spark, payloads, rules, table_types, held)
+    docs = parsed(payloads).persist()
+    held = [docs]
+    verdicts, new_types = judge_files(spark, docs, rules, table_types, held)
     verdicts = verdicts.persist()
     verdicts.count()  # one row per file; cached in full before its inputs are released
     added = [(r["column_name"], r["data_type"]) for r in new_types.orderBy("column_name").collect()]
+    appended = load_files(store, docs, verdicts.where("loaded").select("batch_file"), added)
     release(held)
-    appended = load_files(store, payloads, verdicts.where("loaded").select("batch_file"), added)
     outcomes = verdicts.select(
         "batch_file",
         F.when(F.col("loaded"), "loaded").otherwise("rejected").alias("outcome"),

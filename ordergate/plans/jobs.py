@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ordergate.operators import audits, contract, drift
 from ordergate.operators import history as hist
 from ordergate.operators import fulfilment, repair, sales, shred, transitions, volume
-from ordergate.plans import ingest
+from ordergate.plans import daily_run, ingest
 from ordergate.sources.tables import Warehouse, ensure_raw_table as _ensure_raw_table
 from ordergate.sources.tables import ingestion_stamp as _ingestion_stamp
 from ordergate.sources.tables import read_table, spread_scan, table_scan, work_dir
@@ -395,6 +395,14 @@ def append_by_name(spark: SparkSession, folder: str) -> DataFrame:
     return result.appended.select(*base)
 
 
+def catch_up_days(spark: SparkSession, folder: str) -> DataFrame:
+    """One complete daily run per arrival date, each on the tables that the run before it left."""
+    store = store_for(spark, folder)
+    _ensure_raw_table(store, ingest.RAW, existing=os.path.join(folder, "raw_orders.parquet"))
+    store.create_landing_table(daily_run.HISTORY, existing=os.path.join(folder, "line_item_history.parquet"))
+    return daily_run.catch_up(spark, store, _payloads(spark, folder), _rules(spark, folder))
+
+
 # --- audits -------------------------------------------------------------------
 
 def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -430,6 +438,25 @@ def daily_volume_stream(spark: SparkSession, folder: str) -> DataFrame:
     return store.replace("daily_volume_stream", series)
 
 
+def item_history_stream(spark: SparkSession, folder: str, parts: int = 4) -> DataFrame:
+    """Line-item history kept while raw rows arrive: ``parts`` runs of the stream, each with the next loads."""
+    from ordergate.streaming import history_stream
+
+    store = store_for(spark, folder)
+    raw = _raw(spark, folder).select("_ingestion_timestamp", "event_id", "order_id", "order_timestamp", "line_items")
+    landing = f"{store.folder}/landing/raw_orders"
+    # The bounds are a few days, whatever the table's size; rows of one load time stay together.
+    day = F.unix_date(F.to_date("_ingestion_timestamp"))
+    bounds = sorted(set(raw.select(day.alias("day")).approxQuantile("day", [i / parts for i in range(1, parts)], 0.01)))
+    part = F.lit(0)
+    for bound in bounds:
+        part = part + (day > int(bound)).cast("int")
+    for i in range(len(bounds) + 1):
+        raw.where(part == i).write.mode("append").parquet(landing)
+        history = history_stream.follow_orders(spark, store, landing, raw.schema, f"{store.folder}/checkpoints/history")
+    return history
+
+
 def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Resume ingestion after a stopped run: stream unprocessed inbound files into the raw table."""
     from ordergate.streaming import ingest_stream
