@@ -5,15 +5,16 @@ else is cut.  Pieces are dealt at random into shards of about ``SHARD`` pieces.
 Each shard starts from best fit and then searches: it takes the emptiest
 sequence and moves a document out, or exchanges one for one, two for one or one
 for two, always towards a fuller sequence, so that the sum of squared fills
-grows, until sequences run empty.  What is still underfull then meets the same of
-the other shards, in ever fewer shards, so that no sequence stays open only
-because its partners were elsewhere.
+grows, until sequences run empty or no such exchange is left.  What is still
+underfull then meets the same of the other shards, dealt anew for as long as that
+saves sequences.
 """
 
 from __future__ import annotations
 
 import math
 import os
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -28,8 +29,6 @@ SHARD = 4096
 END_ID = 1
 #: Sequences filled less than this share meet those of other shards.
 OPEN_BELOW = 0.99
-#: Pairs of documents in a sequence are looked for at most so many places apart, in order of length.
-PAIR_REACH = 32
 
 
 def tokenise(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE) -> DataFrame:
@@ -82,60 +81,82 @@ def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
     return of
 
 
-def _offers(lengths: np.ndarray, of: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Single documents and pairs from one bin, among ``places`` (sorted by bin, then length): total length, first, second (or -1)."""
-    size, one, two = [lengths[places]], [places], [np.full(len(places), -1)]
-    for lag in range(1, min(PAIR_REACH, len(places) - 1) + 1):
+def _offers(lengths: np.ndarray, of: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """What bins can hand over, among ``places``: total length, bin, first document, second one (or -1).
+
+    Documents of one length are as good as each other, so two of each length are
+    enough; a bin then has few pairs, however many documents are in it.
+    """
+    places = places[np.lexsort((lengths[places], of[places]))]
+    keys = of[places] * (lengths.max() + 1) + lengths[places]
+    places = places[np.append([True, True], keys[2:] != keys[:-2])[:len(places)]]
+    found = [np.stack([lengths[places], of[places], places, np.full(len(places), -1)])]
+    for lag in range(1, len(places)):
         a, b = places[:-lag], places[lag:]
         same = of[a] == of[b]
         if not same.any():
             break
-        size.append((lengths[a] + lengths[b])[same])
-        one.append(a[same])
-        two.append(b[same])
-    return np.concatenate(size), np.concatenate(one), np.concatenate(two)
+        found.append(np.stack([lengths[a] + lengths[b], of[a], a, b])[:, same])
+    return np.concatenate(found, axis=1)
+
+
+def _best_exchange(give: np.ndarray, back: np.ndarray, fill: np.ndarray, capacity: int) -> tuple[int, np.ndarray, np.ndarray] | None:
+    """The exchange that moves most from the bins of ``give`` to those of ``back``, always to a fuller bin than there was.
+
+    One of the two sides must be a single bin.  Two documents never go for two.
+    """
+    best = None
+    for gives, backs in ((give, back[:, back[3] < 0]), (give[:, give[3] < 0], back[:, back[3] >= 0])):
+        if not gives.shape[1] or not backs.shape[1]:
+            continue
+        if (gives[1] == gives[1, 0]).all():  # for each offer back, the longest that fits
+            gives = gives[:, np.argsort(gives[0], kind="stable")]
+            at = np.searchsorted(gives[0], backs[0] + capacity - fill[backs[1]], "right") - 1
+            gives, backs = gives[:, at[at >= 0]], backs[:, at >= 0]
+        else:  # for each offer, the shortest back that makes room
+            backs = backs[:, np.argsort(backs[0], kind="stable")]
+            at = np.searchsorted(backs[0], gives[0] - capacity + fill[backs[1, 0]])
+            gives, backs = gives[:, at < backs.shape[1]], backs[:, at[at < backs.shape[1]]]
+        gain = gives[0] - backs[0]
+        gain = np.where((gain > 0) & (gain + fill[backs[1]] > fill[gives[1]]), gain, 0)
+        if len(gain) and gain.max() > (best[0] if best else 0):
+            i = int(np.argmax(gain))
+            best = int(gain[i]), gives[:, i], backs[:, i]
+    return best
 
 
 def search(lengths: np.ndarray, of: np.ndarray, capacity: int) -> np.ndarray:
-    """Exchange documents between underfull bins while squared fill grows; bins that run empty are gone."""
+    """Exchange documents between underfull bins while squared fill grows; bins that run empty are gone.
+
+    A bin that has no exchange with any other one waits until it takes part in
+    one, as only that can bring it a new one; in the end none is left.
+    """
     of = of.copy()
     fill = np.bincount(of, lengths).astype(np.int64)
-    stuck = fill >= capacity
+    waits = fill >= capacity
     while True:
-        givers = np.flatnonzero(~stuck & (fill > 0))
-        if not len(givers):
+        open_ = (fill > 0) & (fill < capacity)
+        asking = np.flatnonzero(open_ & ~waits)
+        if not len(asking):
             return of
-        giver = givers[np.argmin(fill[givers])]
-        underfull = np.flatnonzero(fill[of] < capacity)
-        underfull = underfull[np.lexsort((lengths[underfull], of[underfull]))]
-        own = of[underfull] == giver
-        give, give1, give2 = _offers(lengths, of, underfull[own])
-        back, back1, back2 = _offers(lengths, of, underfull[~own])
-        others = np.flatnonzero((fill > 0) & (fill < capacity))
-        others = others[others != giver]
+        bin_ = asking[np.argmin(fill[asking])]
+        offers = _offers(lengths, of, np.flatnonzero(open_[of]))
         # A bin may also hand nothing back: the document just moves.
-        back = np.concatenate([back, np.zeros(len(others), np.int64)])
-        to = np.concatenate([of[back1], others])
-        back1, back2 = (np.concatenate([x, np.full(len(others), -1)]) for x in (back1, back2))
-        order = np.argsort(give, kind="stable")
-        at = np.searchsorted(give[order], back + capacity - fill[to], "right") - 1
-        gain = np.where(at >= 0, give[order][np.maximum(at, 0)] - back, 0) if len(to) else np.zeros(0, np.int64)
-        two_for_two = (give2[order][np.maximum(at, 0)] >= 0) & (back2 >= 0) if len(to) else np.zeros(0, bool)
-        gain = np.where((gain > 0) & (gain + fill[to] > fill[giver]) & ~two_for_two, gain, 0)
-        if not len(gain) or not gain.max():
-            stuck[giver] = True
+        bins = np.flatnonzero(open_)
+        nothing = np.stack([np.zeros(len(bins), np.int64), bins, np.full(len(bins), -1), np.full(len(bins), -1)])
+        backs = np.concatenate([offers, nothing], axis=1)
+        own, own_back = offers[1] == bin_, backs[1] == bin_
+        best = _best_exchange(offers[:, own], backs[:, ~own_back], fill, capacity) or _best_exchange(offers[:, ~own], backs[:, own_back], fill, capacity)
+        if best is None:
+            waits[bin_] = True
             continue
-        best = int(np.argmax(gain))
-        given, bin_ = order[at[best]], to[best]
-        for i in (give1[given], give2[given]):
-            if i >= 0:
-                of[i] = bin_
-        for i in (back1[best], back2[best]):
-            if i >= 0:
-                of[i] = giver
-        fill[bin_] += gain[best]
-        fill[giver] -= gain[best]
-        stuck[bin_] = fill[bin_] >= capacity
+        gain, given, back = best
+        giver, taker = given[1], back[1]
+        of[given[2:][given[2:] >= 0]] = taker
+        of[back[2:][back[2:] >= 0]] = giver
+        fill[taker] += gain
+        fill[giver] -= gain
+        waits[[giver, taker]] = False
 
 
 def _pack_shard(capacity: int):
@@ -166,19 +187,23 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE) -> DataFrame:
     pieces = checkpointed(pieces.drop("sequence_id", "offset"))
     pieces = pieces.withColumn("_row", F.monotonically_increasing_id())
     waiting = pieces.select(F.col("_row").alias("row"), F.col("length").cast("long").alias("length"))
-    placed, n, before = None, pieces.count(), math.inf
+    settled, kept, n, sequences = [], None, pieces.count(), math.inf
     while n:
         shards = math.ceil(n / SHARD)
-        dealt = waiting.withColumn("shard", F.pmod(F.xxhash64("row", F.lit(shards)), F.lit(shards)))
+        dealt = waiting.withColumn("shard", F.pmod(F.xxhash64("row", F.lit(len(settled))), F.lit(shards)))
         packed = checkpointed(dealt.groupBy("shard").applyInPandas(
             _pack_shard(capacity), "row long, length long, sequence_id long, offset long, open boolean"))
-        n_open = packed.filter("open").count() if shards > 1 else 0
-        last = n_open == 0 or n_open > 0.7 * n or n > 0.9 * before  # or lengths that fill no sequence
-        settled = packed if last else packed.filter("not open")
-        placed = settled if placed is None else placed.unionAll(settled)
-        if last:
+        used, n_open, n = packed.agg(F.expr("count_if(offset = 0)"), F.expr("count_if(open and offset = 0)"), F.count_if("open")).first()
+        if used >= sequences:  # dealing them anew saved nothing
+            settled.append(kept)
+            break
+        if shards == 1:
+            settled.append(packed)
             break
-        waiting, n, before = packed.filter("open").select("row", "length"), n_open, n
+        settled.append(packed.filter("not open"))
+        kept, sequences = packed.filter("open"), n_open
+        waiting = kept.select("row", "length")
+    placed = reduce(DataFrame.unionAll, settled) if settled else None
     if placed is None:
         return pieces.drop("_row").withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")})
     placed = placed.select(F.col("row").alias("_row"), "sequence_id", "offset")

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordergate.llm import components
@@ -50,12 +50,16 @@ def _fingerprint_rows(batches):
             bits = np.unpackbits(np.concatenate([hashes[i] for i in some]).astype(">u8").view(np.uint8).reshape(-1, 8), axis=1)
             set_ = np.add.reduceat(bits, np.cumsum(sizes[some]) - sizes[some], axis=0, dtype=np.int32)
             prints[some] = np.packbits(2 * set_ > sizes[some, None], axis=1).view(">i8").ravel()
-        yield pd.DataFrame({"doc_id": rows["doc_id"].astype("Int64").to_numpy(), "fingerprint": prints})
+        yield pd.DataFrame({"doc_id": rows["doc_id"].astype("Int64").to_numpy(), "hash": rows["hash"], "fingerprint": prints})
+
+
+def text_hash() -> Column:
+    return F.xxhash64("text")
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:
-    """doc_id and 64-bit fingerprint of each row; without words it is zero."""
-    return docs.select("doc_id", "text").mapInPandas(_fingerprint_rows, "doc_id long, fingerprint long")
+    """doc_id, hash of the text and 64-bit fingerprint of each row; without words it is zero."""
+    return docs.select("doc_id", "text", text_hash().alias("hash")).mapInPandas(_fingerprint_rows, "doc_id long, hash long, fingerprint long")
 
 
 def trie_pairs(keys: np.ndarray, tries: np.ndarray, max_bits: int = MAX_BITS, depth: int = BLOCK_BITS) -> tuple[np.ndarray, np.ndarray]:
@@ -147,7 +151,7 @@ def links(prints: DataFrame) -> DataFrame:
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
-    """doc_id, fingerprint (16 hex digits) and component_id, the least doc_id reachable, of each row.
+    """doc_id, hash of the text, fingerprint (16 hex digits) and component_id, the least doc_id reachable, of each row.
 
     Rows without an id get the component of their fingerprint, null if no row there has an id.
     """
@@ -157,18 +161,20 @@ def near_copies(docs: DataFrame) -> DataFrame:
     rooted = prints.join(roots, prints["fingerprint"] == roots["node"], "left").select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
     least = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     named = rooted.join(least, "root").select("fingerprint", "component_id")
-    return rows.join(named, "fingerprint").select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+    return rows.join(named, "fingerprint").select("doc_id", "hash", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is the least of its component; rows that share an id stay or go together.
+    """The rows of ``docs`` but near copies of a text with a smaller doc_id.
 
-    Rows without an id can't be told apart and stay.
+    Of different texts that share an id, each stays or goes by itself.  Rows
+    without an id stay.
     """
-    gone = near_copies(docs).filter("doc_id <> component_id").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    gone = near_copies(docs).filter("doc_id <> component_id").select(F.col("doc_id").alias("_id"), F.col("hash").alias("_hash")).distinct()
+    same = (docs["doc_id"] == F.col("_id")) & (text_hash().eqNullSafe(F.col("_hash")))
+    return docs.join(gone, same, "left_anti").select(*docs.columns)
 
 
 def find_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The component of near copies that each document belongs to."""
-    return near_copies(documents(spark, folder))
+    return near_copies(documents(spark, folder)).drop("hash")

@@ -1,6 +1,7 @@
 """Each text operator against a plain reading of small made-up rows, odd ones included."""
 
 import collections
+import itertools
 import os
 import re
 import struct
@@ -184,11 +185,32 @@ def test_search_empties_bins():
         assert len(set(of)) <= -(-lengths.sum() // 100) + 1
 
 
+def test_search_leaves_no_exchange():
+    def exchange(lengths, of, capacity):
+        """An exchange of up to two documents, but not two for two, towards the fuller of two underfull bins."""
+        bins = {b: lengths[of == b].tolist() for b in set(of.tolist())}
+        offers = {b: [(0, 0)] + [(x, 1) for x in own] + [(x + y, 2) for x, y in itertools.combinations(own, 2)] for b, own in bins.items()}
+        fill = {b: sum(own) for b, own in bins.items()}
+        for giver, taker in itertools.permutations((b for b in bins if fill[b] < capacity), 2):
+            for (give, n), (back, m) in itertools.product(offers[giver], offers[taker]):
+                if n and n + m < 4 and 0 < give - back <= capacity - fill[taker] and give - back + fill[taker] > fill[giver]:
+                    return giver, taker, give, back
+
+    draw = np.random.default_rng(8)
+    for i in range(300):
+        capacity = int(draw.integers(5, 60))
+        lengths = draw.integers(1, draw.integers(2, capacity + 2), draw.integers(1, 30))
+        start = packing.best_fit(lengths, capacity) if i % 2 else np.arange(len(lengths))
+        assert exchange(lengths, packing.search(lengths, start, capacity), capacity) is None, (lengths, capacity)
+
+
 def test_packing_joins_what_shards_leave(spark, monkeypatch):
     monkeypatch.setattr(packing, "SHARD", 20)
     lengths = np.random.default_rng(3).integers(1, 40, 400)
     placed = packing.pack(spark.createDataFrame([(int(n),) for n in lengths], "length long"), 100)
     assert placed.select("sequence_id").distinct().count() <= -(-lengths.sum() // 100) + 1
+    halves = packing.pack(spark.createDataFrame([(51 + i % 9,) for i in range(90)], "length long"), 100)  # no two fit together
+    assert halves.select("sequence_id").distinct().count() == halves.count() == 90
 
 
 def test_budget_goes_to_siblings_first(spark):
