@@ -132,8 +132,8 @@ def judge_files(spark: SparkSession, docs: DataFrame, rules: list[tuple[str, str
         # A file rejected for a clash never defines a column; repeat until the
         # rejected set is stable.  Each pass fixes the fate of at least the
         # earliest undecided file, so the loop ends; without clashes it is one pass.
-        stable = clash.join(rejected, "batch_file", "left_anti").isEmpty() and \
-            rejected.join(clash, "batch_file", "left_anti").isEmpty()
+        changed = clash.unionByName(rejected).groupBy("batch_file").count().where("count = 1")
+        stable = changed.isEmpty()
         rejected = clash
         if stable:
             break
