@@ -30,12 +30,14 @@ class WordIds:
     def _clear(self) -> None:
         self._index: defaultdict[bytes, int] = defaultdict()
         self._index.default_factory = self._index.__len__  # an unseen word gets the next number
+        self.words: list[bytes] = []  # by number
         self._ids = np.empty(1 << 16, np.int32)
         self._starts = np.zeros(1 << 14, np.int64)
 
     def _learn(self, first: int) -> None:
         """Encode the words numbered from ``first`` on."""
         words = list(islice(reversed(self._index), len(self._index) - first))[::-1]
+        self.words += words
         lists = self._encode([w.decode("utf-8", "replace") for w in words])
         lengths = np.fromiter(map(len, lists), np.int64, len(lists))
         need = int(self._starts[first] + lengths.sum())
@@ -46,16 +48,35 @@ class WordIds:
         self._ids[self._starts[first]:need] = np.fromiter(chain.from_iterable(lists), np.int32, int(lengths.sum()))
         self._starts[first + 1:first + len(words) + 1] = self._starts[first] + np.cumsum(lengths)
 
-    def __call__(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the words in order, and the number of ids of each word."""
-        if not words:
-            return np.empty(0, np.int32), np.empty(0, np.int64)
-        if len(self._index) > CACHE_WORDS:
-            self._clear()
+    def numbers(self, words: list[bytes]) -> np.ndarray:
+        """A number for each word, the same for equal words until ``room`` makes room."""
         known = len(self._index)
         at = np.fromiter(map(self._index.__getitem__, words), np.int64, len(words))
         if len(self._index) > known:
             self._learn(known)
+        return at
+
+    def full(self) -> bool:
+        return len(self.words) > CACHE_WORDS
+
+    def room(self) -> None:
+        """Forget all words if they are too many."""
+        if self.full():
+            self._clear()
+
+    def ends(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First and last id of the numbered words."""
+        return self._ids[self._starts[at]], self._ids[self._starts[at + 1] - 1]
+
+    def __call__(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the words in order, and the number of ids of each word."""
+        self.room()
+        return self.ids(self.numbers(words))
+
+    def ids(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the numbered words in order, and the number of ids of each."""
+        if not len(at):
+            return np.empty(0, np.int32), np.empty(0, np.int64)
         lengths = self._starts[at + 1] - self._starts[at]
         ends = np.cumsum(lengths)
         inside = np.arange(int(ends[-1])) - np.repeat(ends - lengths, lengths)

@@ -3,11 +3,13 @@
 import collections
 import itertools
 import os
+import random
 import re
 import struct
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -374,49 +376,77 @@ def test_word_ids_are_the_tokenizers(monkeypatch):
         assert words([b"w%d" % i, b"dddd", b"x%d" % i])[1].tolist() == [2, 4, 2]
 
 
+def plain_ids(texts, encode):
+    """The ids of the texts and their followers, counted pair by pair."""
+    pairs = collections.Counter()
+    for text in texts:
+        last = lm_scoring.START
+        for word in text.split():
+            for i, id_ in enumerate(encode([word])[0].tolist()):
+                pairs[last, id_, i == 0] += 1
+                last = id_
+        pairs[last, lm_scoring.END, True] += 1
+    ids = lm_scoring.Ids(pd.DataFrame([(b, begins, n) for (_, b, begins), n in pairs.items() if b != lm_scoring.END], columns=["id", "begins", "n"]))
+    class_ = lambda i: ids.edge if i < 0 else ids.classes[np.searchsorted(ids.seen, i)]
+    table = collections.Counter()
+    for (a, b, _), n in pairs.items():
+        table[class_(a), class_(b)] += n
+    return ids, ids.followers(pd.DataFrame([(*k, n) for k, n in table.items()], columns=["last", "next", "n"]))
+
+
 def test_words_and_the_end_add_up_to_one(monkeypatch):
     """Over words of two letters, a and b, whose first letter has other ids than those inside."""
     encode = subwords.WordIds(lambda words: [[2 * (i > 0) + (c == "b") for i, c in enumerate(w)] for w in words])
     monkeypatch.setattr(subwords, "ranked_words", lambda vocabulary: encode)
     monkeypatch.setattr(lm_scoring, "STEPS", 60)
-    model = lm_scoring.Model("", [(b"a ab b ba", True), (b"b a aab b", True), (b"", True)] * 20)
+    monkeypatch.setattr(lm_scoring, "FOLLOWED", 2)  # so that two ids share a class
+    spans = [(b"a ab b ba", True), (b"b a aab b", True), (b"", True), (b"ab a", False)] * 20
+    model = lm_scoring.Model("", *plain_ids([text for text, _ in spans], encode), spans)
     words = [bytes(97 + (i >> k & 1) for k in range(n)) for n in range(1, 13) for i in range(1 << n)]
+    score = lambda texts: model.log10(encode([w for t in texts for w in t]), [len(t) for t in texts])
     for before in ([], [b"ab"]):
-        after = model.log10([[*before, w] for w in words]).reshape(len(words), -1)[:, len(before)]
-        total = (10 ** after).sum() + 10 ** model.log10([before])[-1]
+        after = score([[*before, w] for w in words]).reshape(len(words), -1)[:, len(before)]
+        total = (10 ** after).sum() + 10 ** score([before])[-1]
         assert 0.97 < total < 1.001
 
 
 def test_the_model_learns_from_texts_outside_the_sample(spark, monkeypatch):
-    """The first fit sees no words of the other script, so what the model knows of them comes from reading all texts in the tasks."""
-    monkeypatch.setattr(lm_scoring, "RATE", 0.02)
+    """The fit sees no words of the other script, so what the model knows of them comes from counting all texts."""
     monkeypatch.setattr(lm_scoring, "STEPS", 60)
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    docs = spark.createDataFrame([(f"{prose(i, 3)} " + "漢字 naïve " * 60,) for i in range(90)], "text string").repartition(3)
-    model = lm_scoring.Model(vocabulary, [(prose(i, 60).encode(), True) for i in range(20)], lm_scoring.id_counts(lm_scoring.word_counts(docs), vocabulary))
-    ids, _ = subwords.ranked_words(vocabulary)(["漢字".encode(), "naïve".encode()])
-    assert np.isin(ids, model.seen).all()
-    text = [["漢字".encode(), "naïve".encode()] * 20]
-    before = model.log10(text).sum()
-    model.learn(docs)
-    assert model.log10(text).sum() > before + 10
-    assert np.allclose(model.net.emit.sum(0), 1, atol=1e-4)
-
-
-def test_added_readings_weigh_every_text_alike():
-    draw = np.random.default_rng(4)
-    windows = [attention.windows(draw.integers(0, 5, 64), np.array([64]), 5) for _ in range(3)]
-    model = attention.Attention(6)
-    sums = sum(model.read([w], 0.0) for w in windows)
-    assert sums[0] == 3 * 64 and np.allclose(sums, model.read(windows, 0.0), rtol=1e-3, atol=1e-3)
-    counts = model.take(sums)
-    seen = np.bincount(np.concatenate([t[t >= 0] for _, t in windows]), minlength=6)
-    assert np.allclose(counts.sum(1), seen, atol=1e-2)
+    encode = subwords.ranked_words(vocabulary)
+    texts = [f"{prose(i, 3)} " + "漢字 naïve " * 60 for i in range(90)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+    ids, followers = lm_scoring.learned_ids(lm_scoring.id_pairs(lm_scoring.text_counts(docs, vocabulary), vocabulary))
+    plain, plain_followers = plain_ids([t.lower().encode() for t in texts], encode)
+    assert (ids.seen == plain.seen).all() and (ids.begins == plain.begins).all() and np.allclose(followers.table, plain_followers.table)
+
+    words = ["漢字".encode(), "naïve".encode()] * 20
+    spans = [(prose(i, 60).encode(), True) for i in range(20)]
+    unordered = ids.followers(pd.DataFrame({"last": [], "next": [], "n": []}))
+    known, less = (lm_scoring.Model(vocabulary, ids, f, spans).log10(encode(words), [40]).sum() for f in (followers, unordered))
+    assert known > less + 10
+
+
+def test_scores_tell_the_order_of_words_whatever_the_partitions(spark, monkeypatch):
+    """Held-out texts that repeat passages of training texts, and the same texts with their words shuffled."""
+    monkeypatch.setattr(lm_scoring, "STEPS", 60)
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    draw = random.Random(3)
+    learned = [prose(i, 120).split() for i in range(60)]
+    held = [x[20:100] for x in learned[:20]]
+    rows = [(i, " ".join(x)) for i, x in enumerate([*learned, *held, *(draw.sample(x, len(x)) for x in held)])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [sorted(lm_scoring.score(docs.repartition(n), vocabulary, F.col("doc_id") < 60).select("doc_id", "score").collect()) for n in (1, 5)]
+    assert np.allclose([r["score"] for r in got[0]], [r["score"] for r in got[1]], atol=1e-3)
+    in_order, shuffled = (np.array([r["score"] for r in got[0][a:a + 20]]) for a in (60, 80))
+    assert (in_order > shuffled + 8).all()
 
 
 def test_scores_match_a_plain_reading_of_the_base(spark, docs, rows, empty, monkeypatch):
     monkeypatch.setattr(lm_scoring, "STEPS", 30)
     monkeypatch.setattr(lm_scoring, "FREQUENT", 2e-3)
+    monkeypatch.setattr(lm_scoring, "RARE", 2)
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     low = {i: i + 32 for i in range(65, 91)}
     words = [WORD.findall((r[1] or "").translate(low)) for r in rows]
