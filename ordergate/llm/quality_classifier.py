@@ -4,7 +4,8 @@ A logistic classifier reads a document's words.  Each site, and each section of
 a site, has a share of good documents; a site with few documents tells little,
 so its share is drawn towards that of all documents, and a section's towards its
 site's.  How strongly follows from how much the groups really differ (empirical
-Bayes).  A document's odds are the classifier's, moved by its section's share.
+Bayes).  A document's odds are the classifier's, moved by the share that its
+section has without it, so that its own words count once.
 
 The classifier is fitted on at most about ``LABELLED`` labelled documents; the
 shares are computed over all documents.
@@ -72,14 +73,14 @@ class Classifier:
 
 
 def fit(labelled: DataFrame) -> Classifier:
-    """From rows with text and good (0 or 1); others than 0 and 1 are left out."""
+    """From rows with doc_id, text and good (0 or 1); others than 0 and 1 are left out."""
     def found(batches):
         for rows in slices(batches, "text"):
             yield pd.DataFrame({"found": [sorted(features(t)) for t in rows["text"]], "good": rows["good"]})
 
     rows = labelled.filter("good in (0, 1)")
     n = rows.count()
-    part = F.pmod(F.xxhash64("text", F.lit("fit")), F.lit(1 << 40)) < F.lit(int((1 << 40) * min(1.0, LABELLED / max(1, n))))
+    part = F.pmod(F.xxhash64("doc_id", F.lit("fit")), F.lit(1 << 40)) < F.lit(int((1 << 40) * min(1.0, LABELLED / max(1, n))))
     known = rows.filter(part).select("text", F.col("good").cast("int").alias("good")).mapInPandas(found, "found array<string>, good int").toArrow()
     lists = pa.concat_arrays(known["found"].chunks) if known.num_rows else pa.array([], pa.list_(pa.string()))
     words = lists.flatten().dictionary_encode()
@@ -87,19 +88,25 @@ def fit(labelled: DataFrame) -> Classifier:
                       words.indices.to_numpy(), words.dictionary.to_numpy(zero_copy_only=False))
 
 
-def _shrunk(groups: DataFrame, parent: str, name: str) -> DataFrame:
-    """``groups`` (n, mean) with ``name``: each mean drawn towards the column ``parent``."""
+def _strength(groups: DataFrame, parent: str) -> float:
+    """How many documents the share ``parent`` weighs, from how far the means of ``groups`` (n, mean) lie from it."""
     spread = F.col(parent) * (1 - F.col(parent))
     real = groups.agg(  # variance between groups beyond what chance gives groups of their size
         (F.sum(F.col("n") * F.pow(F.col("mean") - F.col(parent), 2)) - F.sum(spread)).alias("above"), F.sum("n").alias("n"), F.avg(spread).alias("spread")).first()
     between = max(1e-6, (real["above"] or 0.0) / (real["n"] or 1))
-    pseudo = max(1.0, (real["spread"] or 0.25) / between - 1)
-    return groups.withColumn(name, (F.col("n") * F.col("mean") + pseudo * F.col(parent)) / (F.col("n") + pseudo))
+    return max(1.0, (real["spread"] or 0.25) / between - 1)
+
+
+def _drawn(n: str, mean: str, parent: Column, strength: float, without: Column | None = None) -> Column:
+    """A group's mean drawn towards ``parent``; ``without`` is the chance of one of its documents, to be left out."""
+    left, gone = (F.lit(0.0), 0) if without is None else (without, 1)
+    return (F.col(n) * F.col(mean) - left + strength * parent) / (F.col(n) - gone + strength)
 
 
 def judge(docs: DataFrame, classifier: Classifier, site: Column, section: Column) -> DataFrame:
     """doc_id, evidence (the classifier's log odds), site_share, section_share, quality (0 to 1) and kept of each row.
 
+    The two shares are those of all other rows of the site and the section.
     A null text is empty; null sites and sections are groups of their own.
     Repeated rows are judged each.
     """
@@ -118,12 +125,17 @@ def judge(docs: DataFrame, classifier: Classifier, site: Column, section: Column
     total = sections.agg(F.sum(F.col("n") * F.col("mean")) / F.sum("n")).first()[0]
     total = min(0.999, max(0.001, 0.5 if total is None else total))
     sites = sections.groupBy("site").agg((F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("mean"), F.sum("n").alias("n")).withColumn("all", F.lit(total))
-    sites = _shrunk(sites, "all", "site_share").select("site", "site_share")
-    known = checkpointed(_shrunk(sections.join(sites, "site"), "site_share", "section_share").select("site", "section", "site_share", "section_share"))
-    share = F.least(F.lit(0.999), F.greatest(F.lit(0.001), F.col("section_share")))
+    by_all = _strength(sites, "all")
+    sites = sites.select("site", F.col("n").alias("site_n"), F.col("mean").alias("site_mean"), _drawn("n", "mean", F.col("all"), by_all).alias("site_share"))
+    known = checkpointed(sections.join(sites, "site"))
+    by_site = _strength(known, "site_share")
+    site_share = _drawn("site_n", "site_mean", F.lit(total), by_all, chance)
+    section_share = _drawn("n", "mean", site_share, by_site, chance)
+    share = F.least(F.lit(0.999), F.greatest(F.lit(0.001), section_share))
     odds = F.col("evidence") + F.log(share / (1 - share)) - F.lit(float(np.log(total / (1 - total))))
     quality = 1 / (1 + F.exp(-odds))
-    return rows.join(known, ["site", "section"]).select("doc_id", "site", "section", "evidence", "site_share", "section_share", quality.alias("quality"), (quality >= 0.5).alias("kept"))
+    return rows.join(known.drop("site_share"), ["site", "section"]).select(
+        "doc_id", "site", "section", "evidence", site_share.alias("site_share"), section_share.alias("section_share"), quality.alias("quality"), (quality >= 0.5).alias("kept"))
 
 
 def classify_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,6 +31,8 @@ DICTIONARY_MAGIC = struct.pack("<I", 0x184D2A5D)
 EMPTY_FRAME = "P*M\x18\x00\x00\x00\x00"
 #: Payloads of fewer bytes are always written whole.
 REVISIT_BYTES = 1000
+#: Payload of one archive file, about; readers take a file whole, and none of 2 GB.
+FILE_BYTES = 1 << 30
 SAMPLE_PAGES, SAMPLE_CHARS, DICTIONARY_BYTES = 400, 20_000, 65_536
 #: Record ids carry the page's id in their lower 64 bits; those of pages without an id are of another UUID version.
 _RECORDS = 0x6F72_6465_7267_4174 << 64
@@ -95,7 +97,7 @@ def write(pages: DataFrame, folder: str) -> None:
     payloads = checkpointed(known.filter("digest IS NOT NULL").select("page_id", "digest"))
     last = payloads.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).filter("n > 1").drop("n")
     revisits = payloads.join(last, "digest").filter("page_id <> refers_to").select("page_id", "digest", "refers_to").distinct()
-    n = pages.count()
+    n, size = pages.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("html").cast("long")), F.lit(0))).first()
     date = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     sample = pages.sample(min(1.0, SAMPLE_PAGES / max(1, n)), seed=0).select("page_id", "url", F.substring("html", 1, SAMPLE_CHARS)).collect()
     dictionary = train([record(i, url, text.encode("utf-8", "surrogatepass"), None, date) for i, url, text in sample])
@@ -114,7 +116,8 @@ def write(pages: DataFrame, folder: str) -> None:
                 begun = True
             yield pd.DataFrame({"frame": out})
 
-    placed = known.join(revisits, ["page_id", "digest"], "left").drop("digest").unionByName(pages.filter("page_id IS NULL").withColumn("refers_to", F.lit(None).cast("long")))
+    files = max(-(-size // FILE_BYTES), pages.sparkSession.sparkContext.defaultParallelism)
+    placed = known.repartition(files, "page_id", "digest").join(revisits, ["page_id", "digest"], "left").drop("digest").unionByName(pages.filter("page_id IS NULL").withColumn("refers_to", F.lit(None).cast("long")))
     # As text, since pandas turns a column of numbers with nulls into floats, which can't hold every id.
     archived = placed.withColumns({c: F.col(c).cast("string") for c in ("page_id", "refers_to")}).mapInPandas(frames, "frame binary")
     archived.select(F.col("frame").cast("string")).write.option("lineSep", EMPTY_FRAME).text(folder)

@@ -298,6 +298,40 @@ def test_quality_classifier(spark, docs, empty):
     assert quality_classifier.judge(empty, quality_classifier.fit(labelled.limit(0)), F.col("source"), F.col("lang")).count() == 0
 
 
+def test_site_shares_leave_out_the_document_itself(spark):
+    """Shares against a plain reading; the classifier knows one made-up word."""
+    model = quality_classifier.fit(spark.createDataFrame([], "doc_id long, text string, good int"))
+    model.weights = {"zorg": -2.0}
+    rows = [(i, "zorg" if i % 3 == 0 or i % 5 == 0 and i > 20 else "fine", f"s{i % 7 // 2}", f"p{i % 2}") for i in range(60)] + [(99, "zorg", "alone", "p0")]
+    got = quality_classifier.judge(spark.createDataFrame(rows, "doc_id long, text string, site string, section string"), model, F.col("site"), F.col("section")).collect()
+    chance = {i: 1 / (1 + np.exp(2.0 * (text == "zorg") - model.bias)) for i, text, _, _ in rows}
+    total = np.mean(list(chance.values()))
+
+    def strength(groups):
+        above = sum(len(g) * (np.mean(g) - parent) ** 2 - parent * (1 - parent) for g, parent in groups)
+        spread = np.mean([parent * (1 - parent) for _, parent in groups])
+        return max(1.0, spread / max(1e-6, above / sum(len(g) for g, _ in groups)) - 1)
+
+    of = lambda *key: [chance[r[0]] for r in rows if r[2:2 + len(key)] == key]
+    by_all = strength([(of(s), total) for s in {r[2] for r in rows}])
+    whole = {s: (sum(of(s)) + by_all * total) / (len(of(s)) + by_all) for s in {r[2] for r in rows}}
+    by_site = strength([(of(*k), whole[k[0]]) for k in {r[2:] for r in rows}])
+    for r in got:
+        own, site, section = chance[r["doc_id"]], of(r["site"]), of(r["site"], r["section"])
+        share = (sum(site) - own + by_all * total) / (len(site) - 1 + by_all)
+        assert np.isclose(r["site_share"], share)
+        assert np.isclose(r["section_share"], (sum(section) - own + by_site * share) / (len(section) - 1 + by_site))
+    assert np.isclose(next(r for r in got if r["doc_id"] == 99)["section_share"], total)
+
+
+def test_archives_are_cut_by_size(spark, scratch, monkeypatch):
+    monkeypatch.setattr(warc, "FILE_BYTES", 2_000)
+    pages = spark.createDataFrame([(i, "u", prose(i, 40)) for i in range(600)], "page_id long, url string, html string").coalesce(1)
+    warc.write(pages, f"{scratch}/cut")
+    assert sum(f.startswith("part-") for f in os.listdir(f"{scratch}/cut")) > 30
+    assert warc.read(spark, f"{scratch}/cut").count() == 600
+
+
 def test_archives_round_trip(spark, scratch, empty):
     import hashlib
 
