@@ -20,12 +20,16 @@ RULES = {
     "symbols": "10 * n_symbols > n_words",
     "duplicate_lines": "10 * n_dup_lines > 3 * n_lines",
     "word_length": "word_chars < 2 * n_words or word_chars > 15 * n_words",
+    "few_letters": "10 * n_letter_words < 7 * n_words",
+    "cut_off_lines": "10 * n_cut_lines > 3 * n_lines",
+    "bullet_lines": "10 * n_bullet_lines > 9 * n_lines",
 }
 
 #: Policies by name and version; later versions never change earlier ones.
 POLICIES = {
     "base-1": ("too_few_words", "repeated_passages"),
     "web-1": ("too_few_words", "repeated_passages", "symbols", "duplicate_lines", "word_length"),
+    "web-2": ("too_few_words", "repeated_passages", "symbols", "duplicate_lines", "word_length", "few_letters", "cut_off_lines", "bullet_lines"),
 }
 
 WINDOW = 5
@@ -59,7 +63,9 @@ def _with(value: Column, use) -> Column:
 
 
 def ledger(docs: DataFrame) -> DataFrame:
-    """``docs`` with n_words, word_chars, n_symbols, n_lines, n_dup_lines, n_repeat_words and failed_rules.
+    """``docs`` with n_words, word_chars, n_letter_words, n_symbols, n_lines, n_dup_lines, n_cut_lines, n_bullet_lines, n_repeat_words and failed_rules.
+
+    Lines are those with a word.  Cut lines end in an ellipsis, bullet lines begin with a bullet.
 
     A null or empty text has no words, so it fails the first rule.  Columns of
     ``docs`` with these names are replaced; repeated rows are judged each.
@@ -71,13 +77,18 @@ def ledger(docs: DataFrame) -> DataFrame:
     measured = docs.withColumn("_m", _with(words, lambda w: F.struct(
         F.size(w).cast("long").alias("n_words"),
         F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
+        F.size(F.filter(w, lambda x: x.rlike(r"\p{L}"))).cast("long").alias("n_letter_words"),
         F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
-        _with(lines, lambda x: F.struct(F.size(x).cast("long").alias("n"), (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("dup"))).alias("lines"),
+        _with(lines, lambda x: F.struct(
+            F.size(x).cast("long").alias("n"), (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("dup"),
+            F.size(F.filter(x, lambda line: line.rlike(r"(?:\.\.\.|…)[\x20\x09-\x0D]*\z"))).cast("long").alias("cut"),
+            F.size(F.filter(x, lambda line: line.rlike(r"\A[\x20\x09-\x0D]*[-*•‣◦]"))).cast("long").alias("bullet"))).alias("lines"),
         _repeat_words(w).cast("long").alias("n_repeat_words"),
     )))
     measured = measured.withColumns({
         "n_words": F.col("_m.n_words"), "word_chars": F.col("_m.word_chars"), "n_symbols": F.col("_m.n_symbols"),
-        "n_lines": F.col("_m.lines.n"), "n_dup_lines": F.col("_m.lines.dup"), "n_repeat_words": F.col("_m.n_repeat_words"),
+        "n_letter_words": F.col("_m.n_letter_words"), "n_lines": F.col("_m.lines.n"), "n_dup_lines": F.col("_m.lines.dup"),
+        "n_cut_lines": F.col("_m.lines.cut"), "n_bullet_lines": F.col("_m.lines.bullet"), "n_repeat_words": F.col("_m.n_repeat_words"),
     }).drop("_m")
     bits = [F.when(F.expr(condition), F.lit(1 << bit)).otherwise(0) for bit, condition in enumerate(RULES.values())]
     failed = bits[0]
@@ -108,3 +119,8 @@ def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
     return ledger(documents(spark, folder).select("doc_id", "text")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         (~passes("base-1")).alias("base_failed"), passes("web-1").alias("kept"), "failed_rules")
+
+
+def ablate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """What each rule of the latest web policy removes from the documents, and what it alone removes."""
+    return ablation(ledger(documents(spark, folder).select("text")), "web-2")

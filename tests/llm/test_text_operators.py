@@ -67,6 +67,24 @@ def test_quality_rules_match_a_plain_reading(docs, rows, empty):
     assert quality_rules.ledger(empty).count() == 0
 
 
+def test_line_rules_and_ablation_match_a_plain_reading(spark, docs, rows):
+    odd = ["- a\n* b\n • c\n", "one two three...\nfour five… \nsix ... seven\n...", "1 2 3 4 5 6 7 8 9 ten 11 12", "...\n" * 12, None, ""]
+    texts = [r[1] for r in rows] + odd
+    ledger = quality_rules.ledger(docs.select("text").union(spark.createDataFrame([(t,) for t in odd], "text string")))
+
+    def measure(text):
+        words, lines = WORD.findall(text or ""), [x for x in (text or "").split("\n") if WORD.search(x)]
+        return (sum(any(c.isalpha() for c in w) for w in words), sum(x.strip().endswith(("...", "…")) for x in lines), sum(x.strip()[0] in "-*•‣◦" for x in lines))
+
+    columns = ["n_letter_words", "n_cut_lines", "n_bullet_lines"]
+    got = ledger.select(*columns, "failed_rules").collect()
+    assert sorted(tuple(r)[:3] for r in got) == sorted(map(measure, texts))
+    bits = {rule: quality_rules.mask((rule,)) for rule in quality_rules.POLICIES["web-2"]}
+    want = {(rule, sum(r["failed_rules"] & bit > 0 for r in got), sum(r["failed_rules"] == bit for r in got)) for rule, bit in bits.items()}
+    assert set(map(tuple, quality_rules.ablation(ledger, "web-2").collect())) == want
+    assert all(any(r["failed_rules"] & bits[rule] for r in got) for rule in ("few_letters", "cut_off_lines", "bullet_lines"))
+
+
 def test_exact_copies(docs, rows, empty, monkeypatch):
     monkeypatch.setattr(exact_dedup, "COUNTERS", 3)
     size = collections.Counter(r[1] or "" for r in rows)
