@@ -17,7 +17,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordergate.operators import audits, contract, drift
+from ordergate.operators import audits, contract, customers, drift
 from ordergate.operators import history as hist
 from ordergate.operators import fulfilment, repair, sales, shred, transitions, volume
 from ordergate.plans import daily_run, ingest
@@ -148,6 +148,11 @@ def daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     return store_for(spark, folder).replace("daily_sales", sales.daily_sales(_raw_for_items(spark, folder)))
 
 
+def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which acquisition channels bring customers who order again."""
+    return customers.customer_cohorts(_raw(spark, folder))
+
+
 # --- history ------------------------------------------------------------------
 
 def scd2_new_keys(spark: SparkSession, folder: str) -> DataFrame:

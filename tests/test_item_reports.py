@@ -6,7 +6,7 @@ import random
 import pytest
 from comparing import same_as_sql
 
-from ordergate.operators import fulfilment, history, repair, sales
+from ordergate.operators import customers, fulfilment, history, repair, sales
 from ordergate.plans import jobs
 from ordergate.operators.history import HISTORY_COLUMNS
 
@@ -75,3 +75,19 @@ def test_a_sale_stays_on_its_first_day_and_counts_once(spark, sf001):
     raw = spark.createDataFrame(rows, "event_id string, order_id string, order_timestamp string, line_items string").selectExpr("*", "TIMESTAMP_NTZ'2026-07-10 00:00:00' AS _ingestion_timestamp")
     got = sorted((tuple(map(str, r)) for r in sales.daily_sales(raw).collect()))
     assert got == [("2026-07-01", "c", "sent", "2", "1", "4", "0.01"), ("None", "c", "sent", "1", "1", "0", "0.00")]
+
+
+@pytest.mark.parametrize("table", ["sf001", "odd"])
+def test_customer_cohorts(spark, request, table):
+    folder = request.getfixturevalue(table)
+    same_as_sql(jobs.customer_cohorts(spark, folder), folder, customers.CUSTOMER_COHORTS_SQL)
+
+
+def test_re_sent_orders_are_no_returns(spark):
+    rows = [(1, "a", "2026-01-31T10:00:00Z", 2, "web"), (1, "a", "2026-03-01T10:00:00Z", 1, "app"), (1, "b", "2026-02-01T00:00:00Z", 3, "web"),
+            (1, "c", "soon", 0, "shop"), (2, "b", None, 4, "mail"), (None, "d", "2026-02-01T00:00:00Z", 1, "web"), (3, None, "2026-02-01T00:00:00Z", 1, "web")]
+    raw = spark.createDataFrame(rows, "customer_id long, order_id string, order_timestamp string, at int, acquisition_channel string") \
+        .selectExpr("*", "timestampadd(DAY, at, TIMESTAMP_NTZ'2026-04-01 00:00:00') AS _ingestion_timestamp")
+    got = sorted(tuple(map(str, r)) for r in customers.customer_cohorts(raw).collect())
+    # The first customer's channel is that of the row of order a that was loaded first.
+    assert got == [("2026-01-01", "app", "0", "1", "1"), ("2026-01-01", "app", "1", "1", "1"), ("2026-02-01", "mail", "0", "1", "1")]
