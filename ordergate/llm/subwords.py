@@ -56,12 +56,12 @@ class WordIds:
             self._learn(known)
         return at
 
-    def full(self) -> bool:
-        return len(self.words) > CACHE_WORDS
+    def full(self, limit: int | None = None) -> bool:
+        return len(self.words) > (CACHE_WORDS if limit is None else limit)
 
-    def room(self) -> None:
-        """Forget all words if they are too many."""
-        if self.full():
+    def room(self, limit: int | None = None) -> None:
+        """Forget all words if there are more than ``limit``, or than one worker should remember."""
+        if self.full(limit):
             self._clear()
 
     def ends(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
