@@ -81,7 +81,7 @@ def typed_item_casts(raw: DataFrame) -> DataFrame:
                         whole_quantity("quantity_text").alias("quantity"))
 
 
-def _recency(ts: str = "order_timestamp") -> list:
+def recency(ts: str = "order_timestamp") -> list:
     # Greatest order time as text (a null ranks above all), then latest load,
     # then greatest event id, then latest array position.
     return [F.col(ts).isNull().alias("_ts_null"), F.col(ts).alias("_ts"),
@@ -94,7 +94,7 @@ def latest_records_per_item(raw: DataFrame) -> DataFrame:
     elems = item_elements(raw)
     best = (
         elems.groupBy(F.col("item.line_item_id").alias("line_item_id"))
-        .agg(F.max(F.struct(*_recency())).alias("w"), F.count(F.lit(1)).alias("records"))
+        .agg(F.max(F.struct(*recency())).alias("w"), F.count(F.lit(1)).alias("records"))
     )
     return best.select(
         "line_item_id", F.col("w._event").alias("event_id"), F.col("w._loaded").alias("_ingestion_timestamp"),
@@ -123,7 +123,7 @@ def ranked_record() -> Column:
     Over ``item_elements`` rows; the fields after the ranking are the order id
     and the typed item fields.
     """
-    return F.struct(*_recency(), F.col("order_id"), *typed_item_fields())
+    return F.struct(*recency(), F.col("order_id"), *typed_item_fields())
 
 
 def state_columns(record: str) -> list[Column]:

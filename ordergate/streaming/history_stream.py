@@ -4,53 +4,54 @@ The stream keeps the latest record of every item as its state.  Whenever newly
 loaded rows change a tracked column of it, a version opens at their load time,
 which also ends the version before it.  Versions are only ever appended, so a
 restarted stream changes none that is stored.
+
+Each micro-batch handles all of its items at once, in joins and windows over the
+items.  It reads the state that the one before it left beside the stream's progress
+and writes its own, so a repeated micro-batch finds what it found the first time.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
-from itertools import groupby
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordergate.functions.json_items import ITEM_FIELDS, price, whole_quantity
-from ordergate.operators.history import HISTORY_COLUMNS, KEY, TRACKED, version_id
-from ordergate.operators.shred import item_elements
+from ordergate.operators.history import HISTORY_COLUMNS, KEY, TRACKED, differs, version_id
+from ordergate.operators.shred import item_elements, recency
 from ordergate.sources.tables import Warehouse
 
 VERSIONS = "line_item_versions"
-# An item's record as text.  The first four decide which record is the latest (see shred.current_line_items).
-RECORD = ("order_timestamp", "loaded", "event_id", "pos", "order_id") + ITEM_FIELDS
-RECORD_SCHEMA = ", ".join(f"{c} {'int' if c == 'pos' else 'string'}" for c in RECORD)
-
-
-def _recency(record: tuple) -> tuple:
-    time, loaded, event, pos = record[:4]
-    return time is None, time or "", loaded, event or "", pos
+STORED = {"unit_price": price, "quantity": whole_quantity}
 
 
-def _tracked(record: tuple) -> list:
-    return [record[RECORD.index(c)] for c, _ in TRACKED]
+def latest_per_load(raw: DataFrame) -> DataFrame:
+    """Per item and load time its latest record: ``loaded``, ``state`` (its recency, then the tracked fields) and ``record``.
 
-
-def open_versions(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Versions of one item that its newly loaded records open, as records with ``valid_from``."""
-    loaded = RECORD.index("loaded")
-    records = sorted((r for chunk in chunks for r in chunk[list(RECORD)].itertuples(index=False, name=None)), key=lambda r: r[loaded])
-    current = tuple(state.get) if state.exists else None
-    opened = []
-    for at, together in groupby(records, key=lambda r: r[loaded]):
-        latest = max(together, key=_recency)
-        if current is not None and _recency(latest) <= _recency(current):
-            continue
-        if current is None or _tracked(latest) != _tracked(current):
-            opened.append((*latest, at))
-        current = latest
-    state.update(current)
-    yield pd.DataFrame(opened, columns=[*RECORD, "valid_from"])
+    Rows without a load time belong to no load.
+    """
+    items = item_elements(raw).where(F.col("item.line_item_id").isNotNull() & F.col("_ingestion_timestamp").isNotNull())
+    best = items.groupBy(F.col("item.line_item_id").alias(KEY), F.col("_ingestion_timestamp").alias("loaded")).agg(
+        F.max(F.struct(*recency(), "order_id", "item")).alias("w"))
+    ranking = [F.col(f"w.{c}").alias(c) for c in ("_ts_null", "_ts", "_loaded", "_event", "_pos")]
+    return best.select(KEY, "loaded", F.struct(*ranking, *[F.col(f"w.item.{c}").alias(c) for c, _ in TRACKED]).alias("state"),
+                       F.struct(F.col("w._ts").alias("order_timestamp"), "w.order_id", "w.item").alias("record"))
+
+
+def opened_versions(loads: DataFrame, before: DataFrame | None) -> DataFrame:
+    """Versions that the ``latest_per_load`` records open, given each item's ``state`` from before them."""
+    if before is not None:
+        loads = loads.unionByName(before, allowMissingColumns=True)
+    # The state from before has no load time, so it comes first.
+    earlier = Window.partitionBy(KEY).orderBy(F.col("loaded").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    changed = F.lit(False)
+    for c, _ in TRACKED:
+        changed = changed | differs(F.col(f"state.{c}"), F.col(f"held.{c}"))
+    opens = F.col("held").isNull() | ((F.col("state") > F.col("held")) & changed)
+    opened = loads.withColumn("held", F.max("state").over(earlier)).where(F.col("loaded").isNotNull() & opens)
+    fields = [STORED.get(f, F.col)(f"record.item.{f}").alias(f) for f in ITEM_FIELDS]
+    return opened.select("record.order_timestamp", "record.order_id", *fields, F.col("loaded").alias("valid_from"))
 
 
 def follow_orders(spark: SparkSession, store: Warehouse, landing: str, schema, checkpoint: str) -> DataFrame:
@@ -61,18 +62,19 @@ def follow_orders(spark: SparkSession, store: Warehouse, landing: str, schema, c
     """
     stream_id = hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:12]
     raw = spark.readStream.schema(schema).parquet(landing)
-    items = item_elements(raw).where(F.col("item.line_item_id").isNotNull()).select(
-        F.col("_ingestion_timestamp").cast("string").alias("loaded"), "order_timestamp", "event_id", "pos", "order_id", "item.*")
-    versions = items.groupBy(KEY).applyInPandasWithState(open_versions, f"{RECORD_SCHEMA}, valid_from string", RECORD_SCHEMA, "append", "NoTimeout")
-    stored = {"unit_price": price("unit_price"), "quantity": whole_quantity("quantity"), "valid_from": F.col("valid_from").cast("timestamp_ntz")}
-    versions = versions.withColumns(stored).drop("loaded", "event_id", "pos")
-    store.create_landing_table(VERSIONS, versions.schema)
-    query = (
-        versions.writeStream.foreachBatch(lambda batch, batch_id: store.append(VERSIONS, batch, f"{stream_id}-{batch_id}"))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    store.create_landing_table(VERSIONS, opened_versions(latest_per_load(spark.createDataFrame([], raw.schema)), None).schema)
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        state = lambda of: f"{checkpoint}/items/{of}"
+        loads = latest_per_load(batch).persist()
+        before = batch.sparkSession.read.parquet(state(batch_id - 1)) if batch_id else None
+        store.append(VERSIONS, opened_versions(loads, before), f"{stream_id}-{batch_id}")
+        states = loads.select(KEY, "state")
+        states = states if before is None else states.unionByName(before)
+        states.groupBy(KEY).agg(F.max("state").alias("state")).write.mode("overwrite").parquet(state(batch_id))
+        loads.unpersist()
+
+    query = raw.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     return stream_history(store)
 

@@ -161,3 +161,34 @@ def test_history_of_a_stream_matches_a_plain_replay(spark, warehouse, tmp_path):
     assert sorted(((r["line_item_id"], r["item_status"], r["valid_from"]) for r in got.collect()), key=order_of) == sorted(want, key=order_of)
     assert history.history_integrity(got).count() == 0 and got.where("valid_to IS NULL").count() == len(latest)
     assert got.select("scd_id").distinct().count() == len(want)
+
+
+def test_a_repeated_micro_batch_of_the_history_changes_nothing(spark, warehouse, tmp_path, monkeypatch):
+    """Made-up rows: two loads, of which the second is interrupted after its versions are stored."""
+    schema = "_ingestion_timestamp timestamp_ntz, event_id string, order_id string, order_timestamp string, line_items string"
+    store, writer = warehouse(), type(spark.range(1).write)
+    parquet = writer.parquet
+
+    def load(day, status):
+        items = json.dumps([{"line_item_id": i, "item_status": status if i == "a" else "new", "unit_price": 1, "quantity": 1} for i in "ab"])
+        rows = spark.createDataFrame([(dt.datetime(2026, 7, day), f"e{day}", "o", f"2026-07-0{day}", items)], schema)
+        rows.write.mode("append").parquet(f"{tmp_path}/landing")
+
+    def follow():
+        got = history_stream.follow_orders(spark, store, f"{tmp_path}/landing", spark.createDataFrame([], schema).schema, f"{tmp_path}/progress")
+        return sorted((r["line_item_id"], r["item_status"], r["valid_from"].day, r["valid_to"] and r["valid_to"].day) for r in got.collect())
+
+    def stop_at_the_state(self, path, *rest, **options):
+        if "/items/" in path:
+            raise OSError("lost the connection")
+        return parquet(self, path, *rest, **options)
+
+    load(1, "new")
+    assert follow() == [("a", "new", 1, None), ("b", "new", 1, None)]
+    load(2, "sent")
+    monkeypatch.setattr(writer, "parquet", stop_at_the_state)
+    with pytest.raises(Exception, match="lost the connection"):
+        follow()
+    monkeypatch.undo()
+    for _ in range(2):
+        assert follow() == [("a", "new", 1, 2), ("a", "sent", 2, None), ("b", "new", 1, None)]
