@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from ordergate.operators import contract, history
+from ordergate.operators import contract, history, shred
 from ordergate.plans import daily_run, folder_load, ingest
 from ordergate.streaming import history_stream, landing_stream
 
@@ -110,7 +110,7 @@ def test_a_repeated_run_stores_its_files_once(spark, warehouse, tmp_path, monkey
     assert store.read(ingest.RAW).count() == 2 and store.read(landing_stream.LOG).count() == 1
 
 
-def test_days_are_caught_up_one_after_the_other(spark, warehouse):
+def test_days_are_caught_up_one_after_the_other(spark, warehouse, monkeypatch):
     """Made-up orders: an item changes its status on the second day, one stays, and one comes on the third."""
     item = lambda i, status: [{"line_item_id": i, "item_status": status, "unit_price": 1, "quantity": 1}]
     day = lambda d: f"2026-07-0{d}T10:00:00Z"
@@ -124,12 +124,15 @@ def test_days_are_caught_up_one_after_the_other(spark, warehouse):
                                     "supplier string, unit_price decimal(38,10), quantity int, fulfillment_center string, shipping_carrier string, item_status string, "
                                     "promo_code_applied string, return_reason string"), "2026-07-01 00:00:00")
     store.replace(daily_run.HISTORY, empty)
+    parsed, ranked_items = [], shred.ranked_items
+    monkeypatch.setattr(shred, "ranked_items", lambda raw: parsed.append(raw.count()) or ranked_items(raw))
     rows = daily_run.catch_up(spark, store, payloads, contract.rules_from_schema(SCHEMA)).orderBy("run_date").collect()
     assert [(r["run_date"].day, *r[1:]) for r in rows] == [
         (1, 1, 1, 2, False, 2, 0, 2), (2, 1, 0, 1, False, 1, 1, 2), (4, 1, 0, 1, False, 1, 0, 3)]
     versions = sorted((r["line_item_id"], r["item_status"], r["valid_from"].day, r["valid_to"] and r["valid_to"].day) for r in store.read(daily_run.HISTORY).collect())
     assert versions == [("x", "new", 2, 3), ("x", "sent", 3, None), ("y", "new", 2, None), ("z", "new", 5, None)]
     assert store.read(daily_run.TRANSITIONS).count() == 4 and store.read(ingest.VOLUME).count() == 3
+    assert parsed == [2, 1, 1]  # each run parses the items of its own rows alone
 
 
 def test_history_of_a_stream_matches_a_plain_replay(spark, warehouse, tmp_path):
