@@ -5,6 +5,8 @@ import pyarrow.parquet as pq
 import pytest
 from contract_reference import violations as reference_violations
 
+from pyspark.sql import functions as F
+
 from ordergate.operators import contract
 from ordergate.sources.tables import spread_scan
 
@@ -166,3 +168,24 @@ def test_select_where_keeps_selected_rows_with_null_outputs(spark):
     got = select_where(df, F.col("k") != 2, F.col("k"), F.col("v").alias("value"))
     assert got.columns == ["k", "value"]
     assert sorted(map(tuple, got.collect()), key=str) == [(1, None), (3, None)]
+
+
+def test_kinds_of_nested_values(spark):
+    """Made-up documents with every kind of value where an object and an array of objects belong."""
+    from ordergate.functions.kinds import kind
+
+    rules = contract.rules_from_schema({"type": "object", "properties": {
+        "a": {"type": "object", "required": ["none"], "properties": {"none": {"type": "boolean"}}},
+        "b": {"type": "array", "minItems": 2, "items": {"type": "object", "properties": {"k": {"type": "string"}}}}}})
+    values = {"{}": "object", '{"none": 1}': "object", "[]": "array", "[5, null]": "array", '[{"k": "x"}, {"k": null}]': "array",
+              "null": "null", "true": "boolean", '"{}"': "string", "2.0": "integer", "2.5": "fraction"}
+    docs = spark.createDataFrame([(i, f'{{"a": {v}, "b": {v}}}', v) for i, v in enumerate(values)], "payload_id bigint, doc string, v string")
+    assert {r["v"]: r["k"] for r in docs.select("v", kind(F.parse_json("v")).alias("k")).collect()} == values
+    got = {v: set() for v in values}
+    for r in contract.contract_violations(docs, rules).join(docs, "payload_id").collect():
+        got[r["v"]].add((r["path"], r["rule"]))
+    neither = {("$.a", "type"), ("$.b", "type")}
+    assert got == dict.fromkeys(values, neither) | {
+        "{}": {("$.a.none", "required"), ("$.b", "type")}, '{"none": 1}': {("$.a.none", "type"), ("$.b", "type")},
+        "[]": {("$.a", "type"), ("$.b", "minItems")}, "[5, null]": {("$.a", "type"), ("$.b[0]", "type"), ("$.b[1]", "type")},
+        '[{"k": "x"}, {"k": null}]': {("$.a", "type"), ("$.b[1].k", "type")}}
