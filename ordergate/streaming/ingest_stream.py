@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordergate.plans import ingest
-from ordergate.sources.tables import Warehouse
+from ordergate.sources.tables import Warehouse, spread_scan
 
 LOAD_LOG = "load_log"
 LOG_SCHEMA = ("entry_id bigint, batch_file string, run_id string, processed_at timestamp_ntz, "
@@ -43,7 +43,7 @@ def run_ingest_stream(spark: SparkSession, store: Warehouse, landing: str, schem
 
     def process(batch: DataFrame, batch_id: int) -> None:
         # Everything cached for this micro-batch is released before the next one.
-        held = [ingest.parsed(batch).persist()]
+        held = [ingest.parsed(spread_scan(batch)).persist()]
         try:
             first_bad = judge_and_load(held[0], held, f"{stream_id}-{batch_id}")
         finally:
