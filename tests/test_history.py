@@ -226,3 +226,13 @@ def test_history_by_load_day_matches_a_merge_after_every_day(spark):
     assert ("L3", "lost", "2026-04-04 00:00:00", "None") in versions
     assert [v for v in versions if v[0] == "L2"] == [("L2", "placed", "2026-04-03 00:00:00", "None")]
     assert len([v for v in versions if v[0] == "L4"]) == 2
+
+
+def test_tasks_that_pick_latest_records_follow_the_rows(spark, sf001, monkeypatch):
+    """However few tasks the session gives a shuffle."""
+    from ordergate.sources import tables
+
+    raw = spark.read.parquet(f"{sf001}/raw_orders.parquet")
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", raw.count() // 50)
+    for rows in (shred.current_line_items(raw), shred.latest_records_per_item(raw), hist.history_by_load_day(raw)):
+        assert rows.rdd.getNumPartitions() >= 50
