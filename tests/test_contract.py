@@ -189,3 +189,14 @@ def test_kinds_of_nested_values(spark):
         "{}": {("$.a.none", "required"), ("$.b", "type")}, '{"none": 1}': {("$.a.none", "type"), ("$.b", "type")},
         "[]": {("$.a", "type"), ("$.b", "minItems")}, "[5, null]": {("$.a", "type"), ("$.b[0]", "type"), ("$.b[1]", "type")},
         '[{"k": "x"}, {"k": null}]': {("$.a", "type"), ("$.b[1].k", "type")}}
+
+
+def test_null_violations_match_those_of_the_whole_contract(spark):
+    """Also where the document, an element or a nested object is null itself."""
+    rules = _rules(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.01")
+    texts = [d for d, _ in CASES] + ["null", "[null]", _doc(line_items=None), _doc(line_items=[None, {"line_item_id": None}]), _doc(shipping_address={"city": None}), "{", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "payload_id bigint, doc string")
+    whole = contract.violation_rows(docs, rules).where("rule = 'type' AND null_value").select("payload_id", "path", "rule")
+    nulls = contract.nullable_violations(docs, rules)
+    assert sorted(nulls.collect()) == sorted(whole.collect()) and whole.count() > 6
+    assert "schema_of_variant" not in nulls._jdf.queryExecution().toString().lower()  # kinds cost most of the whole check
