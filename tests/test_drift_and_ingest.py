@@ -148,3 +148,22 @@ def test_order_time_with_a_line_break_is_invalid_and_huge_numbers_are_integers(s
     assert [r[0] for r in contract.datetime_format_violations(files).collect()] == [0]
     big = _payloads(spark, [("f", 1, [_doc().replace('"customer_id": 7', '"customer_id": 1e40')])])
     assert contract.contract_violations(big, _rules(spark)).count() == 0
+
+
+def test_loading_shuffles_no_documents(spark):
+    """Even where Spark would not broadcast the names of the loaded files by itself."""
+    from types import SimpleNamespace
+
+    from ordergate.sources.tables import raw_table_schema
+
+    store = SimpleNamespace(schema=lambda name: raw_table_schema(), append=lambda name, rows, load_id: rows)
+    payloads = spark.createDataFrame([(i, f, '{"event_id": "%s"}' % f) for i, f in enumerate("aabc")], "payload_id bigint, batch_file string, doc string")
+    files = spark.createDataFrame([("a",), ("c",)], "batch_file string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = ingest.load_files(store, ingest.parsed(payloads.selectExpr("*", "timestamp_ntz'2026-07-01 00:00:00' AS received_at")), files, [])
+        assert sorted(r["event_id"] for r in rows.collect()) == ["a", "a", "c"]
+        assert "SortMergeJoin" not in rows._jdf.queryExecution().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
