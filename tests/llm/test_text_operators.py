@@ -480,6 +480,20 @@ def test_the_model_learns_from_texts_outside_the_sample(spark, monkeypatch):
     assert known > less + 10
 
 
+def test_attention_learns_from_every_whole_text(spark, monkeypatch):
+    """What the experts are expected to have given is that of all texts, long ones and those without an id included."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    texts = [prose(i, 40) for i in range(30)] + [prose(50, 2000), "", None]
+    ids, followers = plain_ids([(t or "").encode() for t in texts], subwords.ranked_words(vocabulary))
+    model = lm_scoring.Model(vocabulary, ids, followers, [])
+    monkeypatch.setattr(lm_scoring, "TURNS", 1)
+    want, before = model.gradients([(t or "").encode().split() for t in texts]), model.net.p["query"].copy()
+    assert want["n"] == ids.counts.sum() + len(texts)
+    model.learn(spark.createDataFrame([(i if i % 7 else None, t) for i, t in enumerate(texts)], "doc_id long, text string").repartition(4))
+    assert np.allclose(model.learner.expected, want["experts"] / want["n"], atol=1e-6)
+    assert not np.allclose(model.net.p["query"], before)
+
+
 def test_scores_tell_the_order_of_words_whatever_the_partitions(spark, monkeypatch):
     """Held-out texts that repeat passages of training texts, and the same texts with their words shuffled."""
     monkeypatch.setattr(lm_scoring, "STEPS", 60)
