@@ -43,7 +43,7 @@ def run_ingest_stream(spark: SparkSession, store: Warehouse, landing: str, schem
 
     def process(batch: DataFrame, batch_id: int) -> None:
         # Everything cached for this micro-batch is released before the next one.
-        held = [ingest.parsed(spread_scan(batch)).persist()]
+        held = [ingest.parsed(spread_scan(batch, rows_per_task=ingest.DOCUMENTS_PER_TASK)).persist()]
         try:
             first_bad = judge_and_load(held[0], held, f"{stream_id}-{batch_id}")
         finally:

@@ -150,6 +150,16 @@ def test_order_time_with_a_line_break_is_invalid_and_huge_numbers_are_integers(s
     assert contract.contract_violations(big, _rules(spark)).count() == 0
 
 
+def test_no_task_parses_more_documents_as_their_number_grows(spark, tmp_path, monkeypatch):
+    from ordergate.plans import jobs
+
+    n = 40 * spark.sparkContext.defaultParallelism
+    spark.range(n).selectExpr("id AS payload_id", "'{}' AS doc").coalesce(1).write.parquet(f"{tmp_path}/order_payloads.parquet")
+    monkeypatch.setattr(ingest, "DOCUMENTS_PER_TASK", 10)
+    sizes = jobs._payloads(spark, str(tmp_path)).rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    assert sum(sizes) == n and max(sizes) <= 15  # dealt round-robin, so nearly even
+
+
 def test_loading_shuffles_no_documents(spark):
     """Even where Spark would not broadcast the names of the loaded files by itself."""
     from types import SimpleNamespace
