@@ -4,9 +4,11 @@ import os
 import tempfile
 
 import pytest
+from pyspark import TaskContext
 
 from ordergate.operators import contract
 from ordergate.sources.batch_files import read_batch_files
+from ordergate.streaming import landing_stream
 
 SCHEMA = {
     "$schema": "http://json-schema.org/draft-07/schema#", "type": "object", "required": ["order_id", "items"],
@@ -49,3 +51,23 @@ def test_schema_keywords_without_a_rule_are_refused():
     for schema in ({"maxItems": 3}, {"additionalProperties": False}, {"properties": {"a": {"enum": [1]}}}, {"items": [{"type": "string"}]}):
         with pytest.raises(contract.ContractError):
             contract.rules_from_schema(schema)
+
+
+def test_stream_lists_many_folders_in_a_task(spark, warehouse):
+    """Made-up files, each in a folder of its own."""
+    landing, progress = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    cores = spark.sparkContext.defaultParallelism
+    n = 5 * cores + 33  # more than Spark lists without tasks
+    for i in range(n):
+        os.mkdir(f"{landing}/{i}")
+        with open(f"{landing}/{i}/orders.json", "w") as f:
+            f.write("[]")
+    store, setting = warehouse(), "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before, tracker = spark.conf.get(setting), spark.sparkContext.statusTracker()
+    first = spark.sparkContext.parallelize([0], 1).mapPartitions(lambda _: [TaskContext.get().stageId()]).first()
+    landing_stream.load_new_files(spark, store, landing, [], progress, "2026-01-02 03:04:05")
+    last = spark.sparkContext.parallelize([0], 1).mapPartitions(lambda _: [TaskContext.get().stageId()]).first()
+    listings = [s.numTasks for s in map(tracker.getStageInfo, range(first + 1, last)) if s is not None]
+    assert 4 * cores in listings and max(listings) < n
+    assert store.read(landing_stream.LOG).where("outcome = 'loaded'").count() == n
+    assert spark.conf.get(setting) == before
