@@ -71,3 +71,18 @@ def test_stream_lists_many_folders_in_a_task(spark, warehouse):
     assert 4 * cores in listings and max(listings) < n
     assert store.read(landing_stream.LOG).where("outcome = 'loaded'").count() == n
     assert spark.conf.get(setting) == before
+
+
+def test_stream_reads_many_small_files_in_a_task(spark, warehouse):
+    """Made-up files, twice as many as Spark would give to one task on each core."""
+    landing, progress = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    cores = spark.sparkContext.defaultParallelism
+    n = 64 * cores
+    for i in range(n):
+        with open(f"{landing}/{i}.json", "w") as f:
+            f.write("[]")
+    store = warehouse()
+    landing_stream.load_new_files(spark, store, landing, [], progress, "2026-01-02 03:04:05")
+    log = store.read(landing_stream.LOG)
+    assert log.where("outcome = 'loaded'").count() == n
+    assert len(log.inputFiles()) <= cores + 1  # each task writes one
